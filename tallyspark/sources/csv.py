@@ -34,21 +34,29 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType,
-             multi_line: bool = False) -> DataFrame:
+             multi_line: bool = False, optional: tuple[str, ...] = ("received_at",)
+             ) -> DataFrame:
     """Read a CSV folder as text, bind columns by header name, cast to ``schema``.
 
     Extra columns pass through as text after the declared ones.  ``multi_line``
     allows quoted fields with line breaks at the cost of splitting files.
+    Columns named in ``optional`` (by default ``received_at``, which files
+    produced before arrival times were recorded lack) may be absent and are
+    then NULL.
     """
     raw = (spark.read.option("header", "true").option("quote", '"').option("escape", '"')
            .option("multiLine", str(multi_line).lower()).option("mode", "FAILFAST")
            .option("inferSchema", "false").csv(path))
     present = set(raw.columns)
-    missing = [f.name for f in schema.fields if f.name not in present]
+    missing = [f.name for f in schema.fields
+               if f.name not in present and f.name not in optional]
     if missing:
         raise ValueError(f"CSV header lacks columns: {missing}")
     cols = []
     for f in schema.fields:
+        if f.name not in present:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+            continue
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, TimestampType):
             cols.append(F.to_timestamp(c, TIMESTAMP_FORMAT).alias(f.name))
