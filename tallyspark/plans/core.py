@@ -35,6 +35,8 @@ rec AS (
 
 RECONCILED_CLAIMS_SQL = RECONCILED_CTE + "SELECT * FROM rec"
 
+CLAIMS_TABLE_SQL = "SELECT * FROM claims"
+
 INVOICE_TOTALS_SQL = """
 SELECT claim_id,
        CAST(COALESCE(SUM(transaction_value), 0) AS DECIMAL(28,2)) AS total_transaction_value
