@@ -10,6 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import history as hs
+from tallyspark.operators import timeline as tl
 from tallyspark.plans.storage import output_folder, replace_table
 from tallyspark.sources.tables import Tables
 
@@ -157,3 +158,52 @@ def reconciliation_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return hs.status_transitions(Tables(spark, data_dir).claim_updates)
+
+
+CLAIM_RUNNING_BALANCE_SQL = """
+WITH single AS (SELECT claim_id, MIN(benefit_amount) AS benefit_amount FROM claims
+                WHERE claim_id IS NOT NULL GROUP BY claim_id HAVING COUNT(*) = 1),
+r AS (
+  SELECT i.claim_id, i.invoice_id, i.invoice_date, i.received_at, i.transaction_value,
+         s.benefit_amount,
+         CAST(COALESCE(SUM(i.transaction_value) OVER (
+             PARTITION BY i.claim_id
+             ORDER BY i.invoice_date NULLS LAST, i.received_at, i.invoice_id
+             RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS DECIMAL(28,2))
+           AS running_total
+  FROM invoices i JOIN single s ON i.claim_id = s.claim_id)
+SELECT claim_id, invoice_id, invoice_date, received_at, transaction_value, running_total,
+       CASE WHEN running_total = benefit_amount THEN 'BALANCED'
+            WHEN running_total > benefit_amount THEN 'OVERPAID' ELSE 'UNDERPAID' END
+         AS status_after
+FROM r
+"""
+
+FIRST_OVERPAYMENT_DATE_SQL = """
+WITH single AS (SELECT claim_id, MIN(benefit_amount) AS benefit_amount FROM claims
+                WHERE claim_id IS NOT NULL GROUP BY claim_id
+                HAVING COUNT(*) = 1 AND MIN(benefit_amount) IS NOT NULL),
+daily AS (SELECT claim_id, invoice_date, COALESCE(SUM(transaction_value), 0) AS d
+          FROM invoices WHERE claim_id IN (SELECT claim_id FROM single)
+          GROUP BY claim_id, invoice_date),
+cum AS (SELECT claim_id, invoice_date,
+               SUM(d) OVER (PARTITION BY claim_id ORDER BY invoice_date
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS c
+        FROM daily WHERE invoice_date IS NOT NULL)
+SELECT s.claim_id, s.benefit_amount,
+       (SELECT MIN(invoice_date) FROM cum WHERE cum.claim_id = s.claim_id
+          AND cum.c > s.benefit_amount) AS first_overpaid_on,
+       CAST(COALESCE((SELECT SUM(d) FROM daily WHERE daily.claim_id = s.claim_id), 0)
+            AS DECIMAL(28,2)) AS final_total
+FROM single s
+"""
+
+
+def claim_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return tl.claim_running_balance(t.claims, t.invoices)
+
+
+def first_overpayment_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return tl.first_overpayment_date(t.claims, t.invoices)

@@ -11,7 +11,8 @@ from tallyspark.plans import history as hp
 from tests.conftest import assert_same_rows, data_dir, duck, rows_of_spark
 
 NAMES = ["apply_claim_updates", "reconcile_after_updates", "reconcile_as_of",
-         "status_transitions", "claim_history_versions", "reconciliation_diff"]
+         "status_transitions", "claim_history_versions", "reconciliation_diff",
+         "claim_running_balance", "first_overpayment_date"]
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
