@@ -105,40 +105,84 @@ def reconciliation_diff(claims: DataFrame, updates: DataFrame, invoices: DataFra
 def claim_history_versions(claims: DataFrame, updates: DataFrame) -> DataFrame:
     """Version 0 (the claim row) and one version per update, with validity intervals.
 
-    Values carry forward with ``last(..., ignorenulls)`` over the claim's
-    ordered updates; only single-row claims have a well-defined history.
+    Values carry forward (``last(..., ignorenulls)``) along each claim's
+    ordered updates; only single-row claims have a well-defined history.  A
+    claim's versions are cut into blocks by day of change, so a claim with a
+    large share of the feed is spread over many window partitions; a window
+    over the small per-claim block table supplies each block's starting
+    version number, the next block's first change and the values carried in
+    from earlier blocks.
     """
     single = single_row_claims(claims).select("claim_id", "claim_status", "benefit_amount")
     is_update = F.col("change_type") == "UPDATE"
+    origin = F.to_date(F.lit("0001-01-01"))
     base = single.select(
-        "claim_id", F.lit(0).alias("version"), F.lit(None).cast("timestamp").alias("valid_from"),
+        "claim_id", F.lit(0).alias("_ord"), origin.alias("_day"),
+        F.lit(None).cast("timestamp").alias("valid_from"),
         F.lit(None).cast("bigint").alias("update_id"),
         F.col("claim_status").alias("_status"), F.col("benefit_amount").alias("_benefit"),
         F.lit(False).alias("is_deleted"))
     ups = (updates.join(single.select("claim_id"), on="claim_id", how="left_semi")
-           .select("claim_id", F.lit(1).alias("version"), F.col("changed_at").alias("valid_from"),
-                   "update_id",
+           .select("claim_id", F.lit(1).alias("_ord"), F.to_date("changed_at").alias("_day"),
+                   F.col("changed_at").alias("valid_from"), "update_id",
                    F.when(is_update, F.col("new_claim_status")).alias("_status"),
                    F.when(is_update, F.col("new_benefit_amount")).alias("_benefit"),
                    (F.col("change_type") == "DELETE").alias("is_deleted")))
-    both = base.unionByName(ups)
-    order = [F.col("version"), F.col("valid_from"), F.col("update_id")]
-    w = Window.partitionBy("claim_id").orderBy(*order)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return both.select(
+    rows = base.unionByName(ups)
+    block = ["claim_id", "_ord", "_day"]
+    w_in = Window.partitionBy(*block).orderBy("valid_from", "update_id")
+    upto = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inner = rows.select(
+        *block, "valid_from", "is_deleted",
+        F.row_number().over(w_in).alias("_rn"),
+        F.lead("valid_from").over(w_in).alias("_next_in"),
+        F.last("_status", ignorenulls=True).over(upto).alias("_status_in"),
+        F.last("_benefit", ignorenulls=True).over(upto).alias("_benefit_in"))
+    order = F.struct("valid_from", "update_id")
+    blocks = rows.groupBy(*block).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min(order)["valid_from"].alias("_first_from"),
+        F.max_by("_status", F.when(F.col("_status").isNotNull(), order)).alias("_last_status"),
+        F.max_by("_benefit", F.when(F.col("_benefit").isNotNull(), order)).alias("_last_benefit"))
+    w_b = Window.partitionBy("claim_id").orderBy("_ord", "_day")
+    before = w_b.rowsBetween(Window.unboundedPreceding, -1)
+    stitched = blocks.select(
+        *block,
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        F.lead("_first_from").over(w_b).alias("_next_block"),
+        F.last("_last_status", ignorenulls=True).over(before).alias("_status_before"),
+        F.last("_last_benefit", ignorenulls=True).over(before).alias("_benefit_before"))
+    return inner.join(stitched, on=block).select(
         "claim_id",
-        (F.row_number().over(w) - 1).cast("int").alias("version"),
+        (F.col("_offset") + F.col("_rn") - 1).cast("int").alias("version"),
         "valid_from",
-        F.lead("valid_from").over(w).alias("valid_to"),
-        F.last("_status", ignorenulls=True).over(upto).alias("claim_status"),
-        F.last("_benefit", ignorenulls=True).over(upto).alias("benefit_amount"),
+        F.when(F.col("_next_in").isNotNull(), F.col("_next_in"))
+        .otherwise(F.col("_next_block")).alias("valid_to"),
+        F.coalesce("_status_in", "_status_before").alias("claim_status"),
+        F.coalesce("_benefit_in", "_benefit_before").alias("benefit_amount"),
         "is_deleted")
 
 
 def status_transitions(updates: DataFrame) -> DataFrame:
-    """Counts of (previous status, new status) pairs along each claim's feed."""
-    w = Window.partitionBy("claim_id").orderBy("changed_at", "update_id")
-    steps = (updates.where(F.col("new_claim_status").isNotNull())
-             .select(F.lag("new_claim_status").over(w).alias("from_status"),
-                     F.col("new_claim_status").alias("to_status")))
+    """Counts of (previous status, new status) pairs along each claim's feed.
+
+    The previous status is found inside day blocks of each claim's feed; the
+    first change of a block takes the last status of the claim's preceding
+    block, from a window over the small block table.
+    """
+    rows = (updates.where(F.col("new_claim_status").isNotNull())
+            .select("claim_id", "changed_at", "update_id", "new_claim_status",
+                    F.to_date("changed_at").alias("_day")))
+    w_in = Window.partitionBy("claim_id", "_day").orderBy("changed_at", "update_id")
+    inner = rows.select("claim_id", "_day", "new_claim_status",
+                        F.lag("new_claim_status").over(w_in).alias("_prev_in"),
+                        (F.row_number().over(w_in) == 1).alias("_first"))
+    blocks = rows.groupBy("claim_id", "_day").agg(
+        F.max_by("new_claim_status", F.struct("changed_at", "update_id")).alias("_last"))
+    w_b = Window.partitionBy("claim_id").orderBy("_day")
+    stitched = blocks.select("claim_id", "_day", F.lag("_last").over(w_b).alias("_prev_block"))
+    steps = inner.join(stitched, on=["claim_id", "_day"]).select(
+        F.when(F.col("_first"), F.col("_prev_block")).otherwise(F.col("_prev_in"))
+        .alias("from_status"),
+        F.col("new_claim_status").alias("to_status"))
     return steps.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))

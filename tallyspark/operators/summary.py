@@ -128,41 +128,88 @@ def insurer_variance(rec: DataFrame) -> DataFrame:
         "insurance_company", "count", "total_variance", "avg_variance")
 
 
-def statistics(rec: DataFrame, claims_for_status: DataFrame | None = None) -> DataFrame:
+def statistics(rec: DataFrame) -> DataFrame:
     """All statistics as one nested row.
 
     The nine summary fields, a map of each non-null claim status to its count
     (maps cannot hold a NULL key), the top five providers and the full insurer
-    table as arrays of structs in rank order.
+    table as arrays of structs in rank order.  The reconciliation is read
+    once into a small pre-aggregate by (provider, insurer, status, claim
+    status); every part is derived from that, so the join runs once.
     """
-    summary = executive_summary(rec)
-    status_src = rec if claims_for_status is None else claims_for_status
-    status_map = (claim_status_counts(status_src)
-                  .where(F.col("claim_status").isNotNull())
+    status = F.col("reconciliation_status")
+    cube = rec.groupBy("provider_name", "insurance_company", "reconciliation_status",
+                       "claim_status").agg(F.count(F.lit(1)).alias("_n"),
+                                           F.sum("variance").alias("_v"),
+                                           F.count("variance").alias("_nv"))
+    total = F.sum("_n")
+    counts = cube.agg(
+        total.alias("total_claims"),
+        F.coalesce(F.sum(F.when(status == BALANCED, F.col("_n"))), F.lit(0)).alias("balanced"),
+        F.coalesce(F.sum(F.when(status == OVERPAID, F.col("_n"))), F.lit(0)).alias("overpaid"),
+        F.coalesce(F.sum(F.when(status == UNDERPAID, F.col("_n"))), F.lit(0)).alias("underpaid"),
+        F.sum(F.when(status == OVERPAID, F.col("_v"))).alias("_over"),
+        F.sum(F.when(status == UNDERPAID, F.col("_v"))).alias("_under"))
+    t = F.coalesce(F.col("total_claims"), F.lit(0))
+    summary = counts.select(
+        t.cast("bigint").alias("total_claims"),
+        F.col("balanced").cast("bigint").alias("balanced"),
+        _pct(F.col("balanced"), t).alias("balanced_pct"),
+        F.col("overpaid").cast("bigint").alias("overpaid"),
+        _pct(F.col("overpaid"), t).alias("overpaid_pct"),
+        F.col("underpaid").cast("bigint").alias("underpaid"),
+        _pct(F.col("underpaid"), t).alias("underpaid_pct"),
+        F.coalesce(F.col("_over"), zero()).cast(SUM_OF_TOTALS).alias("total_overpaid_amount"),
+        F.abs(F.coalesce(F.col("_under"), zero())).cast(SUM_OF_TOTALS)
+        .alias("total_underpaid_amount"))
+    status_map = (cube.where(F.col("claim_status").isNotNull()).groupBy("claim_status")
+                  .agg(F.sum("_n").alias("count"))
                   .agg(F.map_from_entries(F.collect_list(F.struct("claim_status", "count")))
                        .alias("claim_status_counts")))
-    tops = top_providers(rec).agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("rank", "provider_name", "count",
-                                                 "total_variance"))),
-            lambda s: F.struct(s["provider_name"].alias("provider_name"),
-                               s["count"].alias("count"),
-                               s["total_variance"].alias("total_variance")))
-        .alias("top_providers"))
-    insurers = insurer_variance(rec).agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("rank", "insurance_company", "count",
-                                                 "total_variance", "avg_variance"))),
-            lambda s: F.struct(s["insurance_company"].alias("insurance_company"),
-                               s["count"].alias("count"),
-                               s["total_variance"].alias("total_variance"),
-                               s["avg_variance"].alias("avg_variance")))
-        .alias("insurance_stats"))
+    providers = (cube.groupBy("provider_name")
+                 .agg(F.sum("_n").alias("count"),
+                      F.coalesce(F.sum("_v"), zero()).cast(SUM_OF_TOTALS).alias("total_variance"))
+                 .orderBy(*_ranking("provider_name")).limit(5))
+    tops = providers.agg(F.collect_list(F.struct(
+        "total_variance", "provider_name", "count")).alias("_l"))
+    insurers = (cube.groupBy("insurance_company")
+                .agg(F.sum("_n").alias("count"),
+                     F.coalesce(F.sum("_v"), zero()).cast(SUM_OF_TOTALS).alias("total_variance"),
+                     F.sum("_nv").alias("_nv"))
+                .withColumn("avg_variance", F.try_divide(F.col("total_variance").cast("double"),
+                                                         F.col("_nv").cast("double"))))
+    ins_list = insurers.agg(F.collect_list(F.struct(
+        "total_variance", "insurance_company", "count", "avg_variance")).alias("_l"))
     empty_map = F.create_map().cast("map<string,bigint>")
-    return (one_row(summary, status_map, tops, insurers)
+    ranked_tops = F.transform(
+        F.array_sort(F.col("_tops"), _compare("provider_name")),
+        lambda s: F.struct(s["provider_name"].alias("provider_name"),
+                           s["count"].cast("bigint").alias("count"),
+                           s["total_variance"].alias("total_variance")))
+    ranked_ins = F.transform(
+        F.array_sort(F.col("_ins"), _compare("insurance_company")),
+        lambda s: F.struct(s["insurance_company"].alias("insurance_company"),
+                           s["count"].cast("bigint").alias("count"),
+                           s["total_variance"].alias("total_variance"),
+                           s["avg_variance"].alias("avg_variance")))
+    return (one_row(summary, status_map, tops.withColumnRenamed("_l", "_tops"),
+                    ins_list.withColumnRenamed("_l", "_ins"))
             .select(*SUMMARY_COLUMNS,
                     F.coalesce("claim_status_counts", empty_map).alias("claim_status_counts"),
-                    "top_providers", "insurance_stats"))
+                    F.coalesce(ranked_tops, F.array()).alias("top_providers"),
+                    F.coalesce(ranked_ins, F.array()).alias("insurance_stats")))
+
+
+def _compare(name: str):
+    """Comparator: total_variance descending, then ``name`` ascending, NULL last."""
+    def cmp(left, right):
+        lv, rv = left["total_variance"], right["total_variance"]
+        ln, rn = left[name], right[name]
+        return (F.when(lv > rv, F.lit(-1)).when(lv < rv, F.lit(1))
+                .when(ln.isNull() & rn.isNull(), F.lit(0))
+                .when(ln.isNull(), F.lit(1)).when(rn.isNull(), F.lit(-1))
+                .when(ln < rn, F.lit(-1)).when(ln > rn, F.lit(1)).otherwise(F.lit(0)))
+    return cmp
 
 
 def one_row(*parts: DataFrame) -> DataFrame:

@@ -32,3 +32,22 @@ def test_matches_reference_sql(spark, name, sql, sf):
     folder = data_dir(sf)
     df = getattr(core, name)(spark, folder)
     assert_same_rows(df, duck(folder), sql)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_statistics_agree_with_parts(spark, sf):
+    folder = data_dir(sf)
+    row = core.reconciliation_statistics(spark, folder).collect()[0]
+    con = duck(folder)
+    summary = con.execute(core.EXECUTIVE_SUMMARY_SQL).fetchall()[0]
+    assert tuple(row)[:9] == tuple(summary)
+    status = dict(con.execute(core.CLAIM_STATUS_COUNTS_SQL).fetchall())
+    status.pop(None, None)
+    assert row.claim_status_counts == status
+    tops = con.execute(core.TOP_PROVIDERS_SQL + " ORDER BY rank").fetchall()
+    assert [tuple(p) for p in row.top_providers] == [t[1:] for t in tops]
+    ins = con.execute(core.INSURER_VARIANCE_SQL + " ORDER BY rank").fetchall()
+    got = [tuple(i) for i in row.insurance_stats]
+    assert [g[:3] for g in got] == [i[1:4] for i in ins]
+    for g, i in zip(got, ins):
+        assert (g[3] is None and i[4] is None) or abs(g[3] - i[4]) < 1e-9
