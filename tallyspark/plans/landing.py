@@ -52,23 +52,28 @@ def load_delivered(spark: SparkSession, lines: DataFrame, kind: str, state_dir:
     loaded_path = f"{state_dir}/loaded_{kind}"
     quarantine_path = f"{state_dir}/quarantine_{kind}"
 
-    rows = ld.typed_rows(pending, kind).withColumn("batch_id", F.lit(batch))
+    parsed = ld.ParsedLines(pending).persist()
+    rows = parsed.typed_rows(kind).withColumn("batch_id", F.lit(batch))
     rows.write.mode("append").partitionBy("batch_id").parquet(loaded_path)
 
-    bad = ld.bad_lines(pending)
-    text = ld.distinct_lines(pending).select("file_name", "line_no", "line")
+    bad = parsed.bad_lines().persist()
+    text = parsed.checked.select("file_name", "line_no", "line").unionByName(
+        parsed.known.where(F.col("line_no") == 1).select("file_name", "line_no", "line"))
     (bad.join(text, on=["file_name", "line_no"], how="left")
      .withColumn("batch_id", F.lit(batch))
      .write.mode("append").partitionBy("batch_id").parquet(quarantine_path))
 
     rejected = bad.select("file_name").distinct().withColumn("_rejected", F.lit(True))
-    files = (pending.select("file_name").distinct()
+    files = (parsed.headers.select("file_name")
+             .unionByName(parsed.checked.select("file_name")).distinct()
              .join(rejected, on="file_name", how="left")
              .select("file_name", F.lit(kind).alias("kind"),
                      F.when(F.col("_rejected"), F.lit("rejected")).otherwise(F.lit("loaded"))
                      .alias("status"),
                      F.lit(batch).alias("batch_id")))
     files.write.mode("append").parquet(f"{state_dir}/ledger")
+    bad.unpersist()
+    parsed.unpersist()
     return committed_rows(spark, state_dir, kind)
 
 

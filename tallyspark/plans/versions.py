@@ -42,9 +42,12 @@ def current(spark: SparkSession, state_dir: str, key: str, upto=None) -> DataFra
     versions = spark.read.parquet(f"{state_dir}/versions")
     if upto is not None:
         versions = versions.where(F.col(key) <= F.lit(upto))
-    both = base.withColumn(key, F.col(key).cast(versions.schema[key].dataType)
-                           ).unionByName(versions)
+    base = base.withColumn(key, F.col(key).cast(versions.schema[key].dataType))
+    # Rows without a claim key never match an invoice, so they keep their base
+    # version and stay out of the per-claim window.
+    keyed = base.where(F.col("claim_id").isNotNull()).unionByName(versions)
     latest = F.dense_rank().over(
         Window.partitionBy("claim_id").orderBy(F.col(key).desc_nulls_last()))
-    return both.withColumn("_rank", latest).where(F.col("_rank") == 1).select(
-        *RECONCILED_COLUMNS)
+    current_rows = keyed.withColumn("_rank", latest).where(F.col("_rank") == 1)
+    return (current_rows.select(*RECONCILED_COLUMNS)
+            .unionByName(base.where(F.col("claim_id").isNull()).select(*RECONCILED_COLUMNS)))

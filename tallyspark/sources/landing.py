@@ -108,45 +108,89 @@ def _line_reason(kind: Column, header: Column, fields: Column) -> Column:
     return F.when(kind == "claims", per_kind["claims"]).otherwise(per_kind["invoices"])
 
 
-def checked_lines(lines: DataFrame) -> DataFrame:
-    """Known-kind data lines with their file's header, fields and first broken rule.
-
-    ``header_missing`` marks files whose header lacks a required column (or
-    that have no header line); their lines carry no line-level reason.
+class ParsedLines:
+    """The distinct lines of claims and invoices files, parsed once.
+
+    ``headers`` holds each file's header fields; ``checked`` holds every
+    non-empty data line with its fields, its file's header and the first
+    rule it breaks.  Bad lines, typed rows and per-file status are all
+    derived from these two frames, so a loader can persist them and parse
+    each line a single time.
     """
-    known = distinct_lines(lines).where(F.col("kind") != "other")
-    headers = (known.where(F.col("line_no") == 1)
-               .select("file_name", _unquoted_fields(F.col("line")).alias("header")))
-    body = (known.where((F.col("line_no") > 1) & (F.col("line") != ""))
-            .select("file_name", "line_no", "kind", "line",
-                    _unquoted_fields(F.col("line")).alias("fields")))
-    joined = body.join(headers, on="file_name", how="left")
-    missing = _missing_column(F.col("kind"), F.col("header"))
-    return joined.select(
-        "*", missing.alias("header_missing"),
-        F.when(~missing, _line_reason(F.col("kind"), F.col("header"), F.col("fields")))
-        .alias("reason"))
 
+    def __init__(self, lines: DataFrame):
+        known = distinct_lines(lines).where(F.col("kind") != "other")
+        self.known = known
+        self.headers = (known.where(F.col("line_no") == 1)
+                        .select("file_name", "kind",
+                                _unquoted_fields(F.col("line")).alias("header")))
+        body = (known.where((F.col("line_no") > 1) & (F.col("line") != ""))
+                .select("file_name", "line_no", "kind", "line",
+                        _unquoted_fields(F.col("line")).alias("fields")))
+        joined = body.join(self.headers.drop("kind"), on="file_name", how="left")
+        missing = _missing_column(F.col("kind"), F.col("header"))
+        self.checked = joined.select(
+            "*", missing.alias("header_missing"),
+            F.when(~missing, _line_reason(F.col("kind"), F.col("header"), F.col("fields")))
+            .alias("reason"))
+
+    def persist(self) -> "ParsedLines":
+        self.headers = self.headers.persist()
+        self.checked = self.checked.persist()
+        return self
+
+    def unpersist(self) -> None:
+        self.headers.unpersist()
+        self.checked.unpersist()
+
+    def bad_lines(self) -> DataFrame:
+        """Every bad line with the first rule it breaks.
+
+        A header lacking a required column reports line 1 as
+        ``missing_column`` and nothing else for that file.
+        """
+        header_bad = (self.headers.where(_missing_column(F.col("kind"), F.col("header")))
+                      .select("file_name", F.lit(1).alias("line_no"),
+                              F.lit("missing_column").alias("reason")))
+        headerless = (self.checked.where(F.col("header").isNull()).select("file_name")
+                      .distinct().select("file_name", F.lit(1).alias("line_no"),
+                                         F.lit("missing_column").alias("reason")))
+        line_bad = (self.checked.where(F.col("reason").isNotNull())
+                    .select("file_name", "line_no", "reason"))
+        return header_bad.unionByName(headerless).unionByName(line_bad)
+
+    def typed_rows(self, kind: str) -> DataFrame:
+        """Typed rows of every accepted file of ``kind`` with file_name and line_no.
+
+        A file is rejected when any of its lines breaks a rule; the check is
+        a window over the file's own lines (a file holds at most a few
+        thousand), so no second pass or join is needed.
+        """
+        mine = self.checked.where(F.col("kind") == kind)
+        broken = F.max(F.when(F.col("header_missing") | F.col("reason").isNotNull(),
+                              F.lit(1))).over(Window.partitionBy("file_name"))
+        parsed = mine.withColumn("_broken", broken).where(F.col("_broken").isNull())
+        header, fields = F.col("header"), F.col("fields")
+        cols = []
+        for f in SCHEMAS[kind].fields:
+            if f.name == "received_at":
+                continue
+            v = _field(header, fields, f.name)
+            if f.name in AMOUNT_COLUMNS[kind]:
+                v = _to_money(v)
+            elif f.name in DATE_COLUMNS[kind]:
+                v = F.try_to_date(F.trim(v), "yyyy-MM-dd")
+            cols.append(v.cast(f.dataType).alias(f.name))
+        return parsed.select(*cols, "file_name", F.col("line_no").cast("int").alias("line_no"))
 
-def bad_lines(lines: DataFrame) -> DataFrame:
-    """Every bad line of claims and invoices files with the first rule it breaks.
 
-    A header lacking a required column reports line 1 as ``missing_column``
-    and nothing else for that file.
-    """
-    known = distinct_lines(lines).where(F.col("kind") != "other")
-    headers = (known.where(F.col("line_no") == 1)
-               .select("file_name", "kind", _unquoted_fields(F.col("line")).alias("header")))
-    header_bad = (headers.where(_missing_column(F.col("kind"), F.col("header")))
-                  .select("file_name", F.lit(1).alias("line_no"),
-                          F.lit("missing_column").alias("reason")))
-    checked = checked_lines(lines)
-    headerless = (checked.where(F.col("header").isNull()).select("file_name").distinct()
-                  .select("file_name", F.lit(1).alias("line_no"),
-                          F.lit("missing_column").alias("reason")))
-    line_bad = (checked.where(F.col("reason").isNotNull())
-                .select("file_name", "line_no", "reason"))
-    return header_bad.unionByName(headerless).unionByName(line_bad)
+def checked_lines(lines: DataFrame) -> DataFrame:
+    return ParsedLines(lines).checked
+
+
+def bad_lines(lines: DataFrame) -> DataFrame:
+    """Every bad line of claims and invoices files with the first rule it breaks."""
+    return ParsedLines(lines).bad_lines()
 
 
 def inventory(lines: DataFrame) -> DataFrame:
@@ -182,26 +226,6 @@ def inventory(lines: DataFrame) -> DataFrame:
 
 
 def typed_rows(lines: DataFrame, kind: str) -> DataFrame:
-    """Typed rows of every accepted file of ``kind`` with file_name and line_no.
-
-    A file is rejected when any of its lines breaks a rule; the check is a
-    window over the file's own lines (a file holds at most a few thousand),
-    so no second pass or join is needed.
-    """
+    """Typed rows of every accepted file of ``kind`` with file_name and line_no."""
     prefix = CLAIMS_PREFIX if kind == "claims" else INVOICES_PREFIX
-    checked = checked_lines(lines.where(F.col("file_name").startswith(prefix)))
-    broken = F.max(F.when(F.col("header_missing") | F.col("reason").isNotNull(), F.lit(1))
-                   ).over(Window.partitionBy("file_name"))
-    parsed = checked.withColumn("_broken", broken).where(F.col("_broken").isNull())
-    header, fields = F.col("header"), F.col("fields")
-    cols = []
-    for f in SCHEMAS[kind].fields:
-        if f.name == "received_at":
-            continue
-        v = _field(header, fields, f.name)
-        if f.name in AMOUNT_COLUMNS[kind]:
-            v = _to_money(v)
-        elif f.name in DATE_COLUMNS[kind]:
-            v = F.try_to_date(F.trim(v), "yyyy-MM-dd")
-        cols.append(v.cast(f.dataType).alias(f.name))
-    return parsed.select(*cols, "file_name", F.col("line_no").cast("int").alias("line_no"))
+    return ParsedLines(lines.where(F.col("file_name").startswith(prefix))).typed_rows(kind)
