@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.sources.schemas import (
-    CLAIM_COLUMNS,
+    CLAIMS,
     MONEY,
     RECONCILED_COLUMNS,
     TOTAL,
@@ -80,9 +80,14 @@ def classify(with_totals: DataFrame, total: str = "total_transaction_value",
 
 
 def reconcile(claims: DataFrame, invoices: DataFrame) -> DataFrame:
-    """One row per claims row: eight claim columns, total, variance, status."""
-    return classify(claims_with_totals(claims.select(*CLAIM_COLUMNS), invoices)
-                    ).select(*RECONCILED_COLUMNS)
+    """One row per claims row: eight claim columns, total, variance, status.
+
+    Claim columns are cast to their declared types, so a benefit passed as a
+    double is compared as an exact decimal too.
+    """
+    typed_claims = claims.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
+                                   for f in CLAIMS.fields])
+    return classify(claims_with_totals(typed_claims, invoices)).select(*RECONCILED_COLUMNS)
 
 
 def overpaid(rec: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tallyspark.operators import reconcile as rc
 from tallyspark.plans.storage import output_folder, replace_table
 from tallyspark.sources import landing as ld
+from tallyspark.sources.schemas import LANDING_LINES
 from tallyspark.sources.tables import Tables
 
 LEDGER_SCHEMA = "file_name string, kind string, status string, batch_id string"
@@ -82,7 +83,7 @@ def committed_rows(spark: SparkSession, state_dir: str, kind: str) -> DataFrame:
     path = f"{state_dir}/loaded_{kind}"
     ledger = _ledger(spark, state_dir).where(F.col("kind") == kind).select("batch_id").distinct()
     if not _exists(spark, path):
-        return ld.typed_rows(spark.createDataFrame([], ld.LANDING_LINES), kind)
+        return ld.typed_rows(spark.createDataFrame([], LANDING_LINES), kind)
     loaded = spark.read.parquet(path)
     return loaded.join(ledger, on="batch_id", how="left_semi").drop("batch_id")
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.sources.schemas import CLAIMS, INVOICES, LANDING_LINES, MONEY
+from tallyspark.sources.schemas import CLAIMS, INVOICES, MONEY
 
 CLAIMS_PREFIX = "incoming/claims_"
 INVOICES_PREFIX = "incoming/invoices_"

@@ -8,6 +8,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyspark.operators import reconcile as rc
@@ -217,3 +218,33 @@ def test_csv_round_trip(spark, sf, tmp_path):
         got = Counter(tuple(None if v == "" else v for v in r) for r in back[name].collect())
         want = Counter(tuple(None if v == "" else v for v in r) for r in want.elements())
         assert got == want, name
+
+
+def test_double_amounts_reconcile_exactly(spark):
+    # Made-up amounts passed as doubles: 0.1 + 0.2 must still equal 0.3.
+    claims = spark.createDataFrame(
+        [("K1", "P1", None, 1.0, 0.3, "Approved", "A", "I")],
+        "claim_id string, patient_id string, date_of_service date, charges_amount double, "
+        "benefit_amount double, claim_status string, provider_name string, "
+        "insurance_company string")
+    invoices = spark.createDataFrame([("K1", 0.1), ("K1", 0.2)],
+                                     "claim_id string, transaction_value double")
+    row = rc.reconcile(claims, invoices).collect()[0]
+    assert row.reconciliation_status == "BALANCED"
+    assert row.variance == D("0.00")
+
+
+def test_duplicate_and_null_keys(spark):
+    claims = spark.createDataFrame(
+        [("K1", D("100.00")), ("K1", D("60.00")), (None, D("10.00"))],
+        "claim_id string, benefit_amount decimal(18,2)")
+    for c in ("patient_id", "claim_status", "provider_name", "insurance_company"):
+        claims = claims.withColumn(c, F.lit(None).cast("string"))
+    claims = (claims.withColumn("date_of_service", F.lit(None).cast("date"))
+              .withColumn("charges_amount", F.lit(None).cast("decimal(18,2)")))
+    invoices = spark.createDataFrame([("K1", D("50.00")), ("K1", D("50.00")), (None, D("10.00"))],
+                                     "claim_id string, transaction_value decimal(18,2)")
+    got = sorted((r.claim_id or "", r.total_transaction_value, r.reconciliation_status)
+                 for r in rc.reconcile(claims, invoices).collect())
+    assert got == [("", D("0.00"), "UNDERPAID"), ("K1", D("100.00"), "BALANCED"),
+                   ("K1", D("100.00"), "OVERPAID")]
