@@ -19,6 +19,20 @@ from tallyspark.plans import versions as vs
 from tallyspark.sources.schemas import CLAIM_COLUMNS, TOTAL
 
 BATCH = "batch_id"
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep aggregation state in RocksDB unless the session chose a provider.
+
+    The state of these jobs is one entry per claim (or per day); RocksDB keeps
+    it on local disk with changelog checkpoints instead of in executor heap.
+    A query keeps the provider recorded in its checkpoint, so this only
+    affects new checkpoints.
+    """
+    if spark.conf.get(STATE_STORE_KEY, None) in (None, ""):
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
 
 
 def _run(query_builder, checkpoint: str, trigger_once: bool = True):
@@ -38,6 +52,7 @@ def reconcile_stream(spark: SparkSession, claims: DataFrame, invoice_stream: Dat
     batch emits the touched claims' new totals, which are joined to their
     claims rows, classified and written as that batch's versions.
     """
+    use_rocksdb_state(spark)
     claims = claims.select(*CLAIM_COLUMNS)
     if not vs.exists(spark, f"{out_dir}/base"):
         vs.write_base(classify(claims.withColumn("total_transaction_value", zero())), out_dir)
@@ -65,6 +80,7 @@ def daily_receipts_stream(invoice_stream: DataFrame, out_dir: str, trigger_once:
     No watermark: the state is one row per day, and every batch rewrites the
     complete day table.
     """
+    use_rocksdb_state(invoice_stream.sparkSession)
     daily = (invoice_stream.groupBy(F.window("received_at", "1 day").alias("w"))
              .agg(F.count(F.lit(1)).alias("invoices"),
                   F.coalesce(F.sum("transaction_value"), zero()).cast(TOTAL)
@@ -87,6 +103,7 @@ def watermarked_totals_stream(invoice_stream: DataFrame, out_dir: str,
     their day has been closed (older than the latest seen date minus the
     lateness allowance) are discarded, and each closed day is emitted once.
     """
+    use_rocksdb_state(invoice_stream.sparkSession)
     events = (invoice_stream.where(F.col("invoice_date").isNotNull())
               .withColumn("event_time", F.to_timestamp("invoice_date"))
               .withWatermark("event_time", lateness))
@@ -114,6 +131,7 @@ def update_merge_stream(spark: SparkSession, claims: DataFrame, update_stream: D
     late, older update cannot override a newer one and a re-delivered update
     changes nothing.  Each batch writes the touched claims' merged rows.
     """
+    use_rocksdb_state(spark)
     claims = claims.select(*CLAIM_COLUMNS)
     if not vs.exists(spark, f"{out_dir}/claims_base"):
         claims.write.mode("overwrite").parquet(f"{out_dir}/claims_base")
