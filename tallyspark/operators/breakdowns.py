@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.operators.reconcile import OVERPAID, UNDERPAID, zero
+from tallyspark.operators.reconcile import OVERPAID, UNDERPAID, reconcile, zero
 from tallyspark.sources.schemas import SUM_OF_TOTALS, TOTAL
 
 
@@ -322,3 +322,57 @@ def audit_findings_by_provider(audits: DataFrame, claims: DataFrame) -> DataFram
         "hit_rate", (F.col("overpayment") + F.col("underpayment")).cast("double")
         / F.col("audits").cast("double"))
 
+
+
+# The reconciliation status each audit finding asserts.
+FINDING_STATUS = {"overpayment": "OVERPAID", "underpayment": "UNDERPAID", "no_issue": "BALANCED"}
+
+
+def audit_finding_agreement(audits: DataFrame, rec: DataFrame) -> DataFrame:
+    """Per auditor: how often a finding agrees with the claim's arithmetic.
+
+    An audit agrees when some reconciled row of its claim has the status its
+    finding asserts.  Inconclusive findings and audits of unknown claims are
+    counted but never agree; the rate is over the decisive, matched audits.
+    """
+    statuses = (rec.where(F.col("claim_id").isNotNull())
+                .select("claim_id", "reconciliation_status").distinct())
+    asserted = F.lit(None).cast("string")
+    for finding, status in FINDING_STATUS.items():
+        asserted = F.when(F.col("finding") == finding, F.lit(status)).otherwise(asserted)
+    per_audit = (audits.select("audit_id", "auditor", "claim_id", "finding",
+                               asserted.alias("_asserted"))
+                 .join(statuses, on="claim_id", how="left")
+                 .groupBy("audit_id", "auditor", "finding")
+                 .agg(F.max(F.col("reconciliation_status").isNotNull().cast("int")).alias("_known"),
+                      F.max((F.col("reconciliation_status") == F.col("_asserted")).cast("int"))
+                      .alias("_agree")))
+    decisive = (F.col("_known") == 1) & (F.col("finding") != "inconclusive")
+    out = (per_audit.groupBy("auditor")
+           .agg(_n().alias("audits"),
+                _count_if(F.col("_known") == 1).alias("matched_audits"),
+                _count_if(F.col("finding") == "inconclusive").alias("inconclusive"),
+                _count_if(decisive).alias("_decisive"),
+                _count_if(F.coalesce(F.col("_agree") == 1, F.lit(False))).alias("agreeing")))
+    return out.select("auditor", "audits", "matched_audits", "inconclusive", "agreeing",
+                      F.try_divide(F.col("agreeing").cast("double"),
+                                   F.col("_decisive").cast("double")).alias("agreement_rate"))
+
+
+def settled_reconciliation(claims: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Reconcile against settled ('Paid') transactions only, with what is still open.
+
+    The standard reconciliation counts pending and overdue transactions as
+    paid; this view shows where a claim stands on money actually settled,
+    and how much of its recorded total is not yet settled.
+    """
+    paid = F.col("payment_status") == "Paid"
+    settled = invoices.where(paid)
+    open_value = (invoices.where(~paid | F.col("payment_status").isNull())
+                  .where(F.col("claim_id").isNotNull())
+                  .groupBy("claim_id")
+                  .agg(F.coalesce(F.sum("transaction_value"), zero(TOTAL)).alias("_open")))
+    rec = reconcile(claims, settled)
+    return (rec.join(open_value, on="claim_id", how="left")
+            .withColumn("unsettled_value", F.coalesce(F.col("_open"), zero(TOTAL)).cast(TOTAL))
+            .drop("_open"))

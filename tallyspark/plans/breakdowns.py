@@ -263,3 +263,53 @@ def invoice_aging(spark: SparkSession, data_dir: str,
 def audit_findings_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return bd.audit_findings_by_provider(t.claim_audits, t.claims)
+
+
+AUDIT_FINDING_AGREEMENT_SQL = RECONCILED_CTE + """,
+s AS (SELECT DISTINCT claim_id, reconciliation_status FROM rec WHERE claim_id IS NOT NULL),
+a AS (SELECT audit_id, auditor, finding,
+             MAX(CASE WHEN s.claim_id IS NOT NULL THEN 1 ELSE 0 END) AS known,
+             MAX(CASE WHEN s.reconciliation_status = CASE finding
+                      WHEN 'overpayment' THEN 'OVERPAID' WHEN 'underpayment' THEN 'UNDERPAID'
+                      WHEN 'no_issue' THEN 'BALANCED' END THEN 1 ELSE 0 END) AS agree
+      FROM claim_audits c LEFT JOIN s ON c.claim_id = s.claim_id
+      GROUP BY audit_id, auditor, finding)
+SELECT auditor, CAST(COUNT(*) AS BIGINT) AS audits,
+       CAST(COUNT(*) FILTER (WHERE known = 1) AS BIGINT) AS matched_audits,
+       CAST(COUNT(*) FILTER (WHERE finding = 'inconclusive') AS BIGINT) AS inconclusive,
+       CAST(COUNT(*) FILTER (WHERE agree = 1) AS BIGINT) AS agreeing,
+       CAST(COUNT(*) FILTER (WHERE agree = 1) AS DOUBLE)
+         / NULLIF(COUNT(*) FILTER (WHERE known = 1 AND finding <> 'inconclusive'), 0)
+         AS agreement_rate
+FROM a GROUP BY auditor"""
+
+SETTLED_RECONCILIATION_SQL = """
+WITH totals AS (
+  SELECT claim_id, CAST(COALESCE(SUM(transaction_value), 0) AS DECIMAL(28,2)) AS tv
+  FROM invoices WHERE payment_status = 'Paid' GROUP BY claim_id),
+open AS (
+  SELECT claim_id, COALESCE(SUM(transaction_value), 0) AS ov FROM invoices
+  WHERE claim_id IS NOT NULL AND (payment_status <> 'Paid' OR payment_status IS NULL)
+  GROUP BY claim_id),
+j AS (SELECT c.*, CAST(COALESCE(t.tv, 0) AS DECIMAL(28,2)) AS tv,
+             CAST(COALESCE(o.ov, 0) AS DECIMAL(28,2)) AS ov
+      FROM claims c LEFT JOIN totals t ON c.claim_id = t.claim_id
+      LEFT JOIN open o ON c.claim_id = o.claim_id)
+SELECT claim_id, patient_id, date_of_service, charges_amount, benefit_amount, claim_status,
+       provider_name, insurance_company, tv AS total_transaction_value,
+       CAST(tv - benefit_amount AS DECIMAL(29,2)) AS variance,
+       CASE WHEN tv = benefit_amount THEN 'BALANCED' WHEN tv > benefit_amount THEN 'OVERPAID'
+            ELSE 'UNDERPAID' END AS reconciliation_status,
+       ov AS unsettled_value
+FROM j
+"""
+
+
+def audit_finding_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return bd.audit_finding_agreement(t.claim_audits, reconciled(spark, data_dir))
+
+
+def settled_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return bd.settled_reconciliation(t.claims, t.invoices)

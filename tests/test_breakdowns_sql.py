@@ -11,7 +11,8 @@ NAMES = ["patient_reconciliation", "state_plan_variance", "provider_insurer_roll
          "claim_status_crosstab", "monthly_variance_trend", "payment_method_mix",
          "bill_type_breakdown", "invoice_lag_stats", "daily_claim_calendar",
          "top_overpaid_claims", "fanout_histogram", "variance_histogram", "column_profile",
-         "late_invoices", "invoice_aging", "audit_findings_by_provider"]
+         "late_invoices", "invoice_aging", "audit_findings_by_provider",
+         "audit_finding_agreement", "settled_reconciliation"]
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
