@@ -4,15 +4,17 @@ Each batch is one calendar day of ``received_at``.  A run processes every
 day after the last one recorded in the batch ledger, in day order: per claim
 and day it sums the new transactions, adds them to the claim's total as of
 the previous batch, and writes new versions of just the touched claims,
-keyed by day.  Only then are the days appended to the ledger, so a stopped
-run resumes after the last recorded day and rewrites (never duplicates) any
-day it had started.  Many pending days are processed together in one job,
-which keeps catch-up fast while every day's state stays readable.
+keyed by day, into the run's own folder.  Only then are the days appended to
+the ledger with the run id, and readers only read runs the ledger names, so
+a stopped run is ignored and its days are redone by the next run: nothing is
+counted twice.  Many pending days are processed together in one job, which
+keeps catch-up fast while every day's state stays readable.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,11 +28,22 @@ from tallyspark.sources.tables import Tables
 KEY = "batch_day"
 
 
-def processed_through(spark: SparkSession, state_dir: str) -> dt.date | None:
+def ledger(spark: SparkSession, state_dir: str) -> DataFrame | None:
     path = f"{state_dir}/batches"
-    if not vs.exists(spark, path):
-        return None
-    return spark.read.parquet(path).agg(F.max(KEY)).collect()[0][0]
+    return spark.read.parquet(path) if vs.exists(spark, path) else None
+
+
+def processed_through(spark: SparkSession, state_dir: str) -> dt.date | None:
+    done = ledger(spark, state_dir)
+    return None if done is None else done.agg(F.max(KEY)).collect()[0][0]
+
+
+def current(spark: SparkSession, state_dir: str, upto: dt.date | None = None) -> DataFrame:
+    """The stored table after the last committed day (or after day ``upto``)."""
+    done = ledger(spark, state_dir)
+    if done is None:
+        return vs.current(spark, state_dir, KEY, upto)
+    return vs.current(spark, state_dir, KEY, upto, committed=done)
 
 
 def process(spark: SparkSession, claims: DataFrame, invoices: DataFrame, state_dir: str,
@@ -51,7 +64,7 @@ def process(spark: SparkSession, claims: DataFrame, invoices: DataFrame, state_d
     deltas = (pending.join(keys, on="claim_id", how="left_semi")
               .groupBy("claim_id", KEY)
               .agg(F.coalesce(F.sum("transaction_value"), zero()).alias("_delta")))
-    before = (vs.current(spark, state_dir, KEY)
+    before = (current(spark, state_dir)
               .select("claim_id", "total_transaction_value").dropDuplicates(["claim_id"])
               .withColumnRenamed("total_transaction_value", "_before"))
     upto = (Window.partitionBy("claim_id").orderBy(KEY)
@@ -61,8 +74,10 @@ def process(spark: SparkSession, claims: DataFrame, invoices: DataFrame, state_d
                       (F.coalesce("_before", zero()) + F.sum("_delta").over(upto))
                       .cast(TOTAL).alias("total_transaction_value")))
     rows = classify(claims.join(totals, on="claim_id", how="inner"))
-    vs.write_versions(rows, state_dir, KEY)
-    (pending.select(KEY).distinct().write.mode("append").parquet(f"{state_dir}/batches"))
+    run = uuid.uuid4().hex
+    vs.write_versions(rows, state_dir, KEY, run)
+    (pending.select(KEY).distinct().withColumn("run", F.lit(run))
+     .write.mode("append").parquet(f"{state_dir}/batches"))
 
 
 def incremental_reconcile(spark: SparkSession, data_dir: str,
@@ -71,4 +86,4 @@ def incremental_reconcile(spark: SparkSession, data_dir: str,
     t = Tables(spark, data_dir)
     state = output_folder(spark, "incremental_reconcile", state_dir)
     process(spark, t.claims, t.invoices, state)
-    return vs.current(spark, state, KEY)
+    return current(spark, state)

@@ -118,10 +118,16 @@ def duplicate_claim_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split_write(checked: DataFrame, out: str) -> None:
-    """Passing rows to ``clean``, failing rows with their issues to ``quarantine``."""
+    """Passing rows to ``clean``, failing rows with their issues to ``quarantine``.
+
+    The checked rows are persisted for the two writes so the checks (and
+    their joins) run once.
+    """
+    checked = checked.persist()
     checked.where(F.size("issues") == 0).drop("issues").write.mode("overwrite").parquet(
         f"{out}/clean")
     checked.where(F.size("issues") > 0).write.mode("overwrite").parquet(f"{out}/quarantine")
+    checked.unpersist()
 
 
 def claim_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

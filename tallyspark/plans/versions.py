@@ -2,10 +2,11 @@
 
 The stored table is a ``base`` (every claim, as first reconciled) plus
 ``versions``: for each processed batch, the full reconciled rows of only the
-claims that batch touched, partitioned by batch key.  The current table is,
-per claim_id, the rows of its latest version (or the base when it has none).
-Writing a batch overwrites only that batch's partition, so re-running a
-batch after a stop replaces what it wrote instead of adding to it.
+claims that batch touched, tagged with the batch key and written in one
+folder per run.  The current table is, per claim_id, the rows of its latest
+version (or the base when it has none).  A run's folder is only read once
+the caller has committed the run (readers pass the committed run ids), so a
+run stopped half-way is ignored and simply redone.
 """
 
 from __future__ import annotations
@@ -27,19 +28,27 @@ def write_base(rec: DataFrame, state_dir: str) -> None:
     rec.select(*RECONCILED_COLUMNS).write.mode("overwrite").parquet(f"{state_dir}/base")
 
 
-def write_versions(rows: DataFrame, state_dir: str, key: str) -> None:
-    """Write changed claims' rows for the batch keys present in ``rows``."""
+def write_versions(rows: DataFrame, state_dir: str, key: str, run) -> None:
+    """Write changed claims' rows (tagged with their batch ``key``) as run ``run``."""
     (rows.select(*RECONCILED_COLUMNS, key).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(key)
-     .parquet(f"{state_dir}/versions"))
+     .parquet(f"{state_dir}/versions/run={run}"))
 
 
-def current(spark: SparkSession, state_dir: str, key: str, upto=None) -> DataFrame:
-    """The table as of the latest batch (or batch key ``upto``)."""
+def current(spark: SparkSession, state_dir: str, key: str, upto=None,
+            committed: DataFrame | None = None) -> DataFrame:
+    """The table as of the latest batch (or batch key ``upto``).
+
+    ``committed`` is a frame with a ``run`` column naming the runs to read;
+    without it every run folder is read.
+    """
     base = spark.read.parquet(f"{state_dir}/base").withColumn(key, F.lit(None))
     if not exists(spark, f"{state_dir}/versions"):
         return base.drop(key)
     versions = spark.read.parquet(f"{state_dir}/versions")
+    if committed is not None:
+        runs = committed.select(F.col("run").cast(versions.schema["run"].dataType)).distinct()
+        versions = versions.join(runs, on="run", how="left_semi")
+    versions = versions.drop("run")
     if upto is not None:
         versions = versions.where(F.col(key) <= F.lit(upto))
     base = base.withColumn(key, F.col(key).cast(versions.schema[key].dataType))

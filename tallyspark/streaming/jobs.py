@@ -64,7 +64,7 @@ def reconcile_stream(spark: SparkSession, claims: DataFrame, invoice_stream: Dat
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = classify(claims.join(batch, on="claim_id", how="inner"))
-        vs.write_versions(rows.withColumn(BATCH, F.lit(batch_id)), out_dir, BATCH)
+        vs.write_versions(rows.withColumn(BATCH, F.lit(batch_id)), out_dir, BATCH, batch_id)
 
     return _run(totals.writeStream.outputMode("update").foreachBatch(upsert),
                 f"{out_dir}/checkpoint", trigger_once)

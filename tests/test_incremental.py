@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators.reconcile import reconcile
 from tallyspark.plans import incremental as inc
-from tallyspark.plans import versions as vs
 from tallyspark.sources.tables import Tables
 from tests.conftest import data_dir, rows_of_spark
 
@@ -22,11 +21,11 @@ def test_state_matches_full_reconciliation_each_step(spark, tmp_path):
         inc.process(spark, claims, invoices, state, through)
         cutoff = invoices if through is None else invoices.where(
             F.to_date("received_at") <= F.lit(through))
-        got = Counter(rows_of_spark(vs.current(spark, state, inc.KEY)))
+        got = Counter(rows_of_spark(inc.current(spark, state)))
         assert got == Counter(rows_of_spark(reconcile(claims, cutoff))), through
     # Rerunning after the last batch changes nothing.
     inc.process(spark, claims, invoices, state)
-    got = Counter(rows_of_spark(vs.current(spark, state, inc.KEY)))
+    got = Counter(rows_of_spark(inc.current(spark, state)))
     assert got == Counter(rows_of_spark(reconcile(claims, invoices)))
 
 
@@ -36,5 +35,20 @@ def test_earlier_day_state_is_readable(spark, tmp_path):
     inc.process(spark, t.claims, t.invoices, state)
     day = dt.date(2025, 1, 15)
     cutoff = t.invoices.where(F.to_date("received_at") <= F.lit(day))
-    got = Counter(rows_of_spark(vs.current(spark, state, inc.KEY, upto=day)))
+    got = Counter(rows_of_spark(inc.current(spark, state, upto=day)))
     assert got == Counter(rows_of_spark(reconcile(t.claims, cutoff)))
+
+
+def test_stopped_run_is_ignored(spark, tmp_path):
+    t = Tables(spark, data_dir("odd"))
+    state = str(tmp_path / "state")
+    inc.process(spark, t.claims, t.invoices, state, dt.date(2024, 12, 31))
+    # A run that wrote versions but stopped before recording its days.
+    from tallyspark.operators.reconcile import classify
+    from tallyspark.plans import versions as vs
+    bogus = classify(t.claims.withColumn("total_transaction_value", F.lit(999).cast(
+        "decimal(28,2)"))).withColumn(inc.KEY, F.lit(dt.date(2025, 6, 1)))
+    vs.write_versions(bogus, state, inc.KEY, "stopped")
+    inc.process(spark, t.claims, t.invoices, state)
+    got = Counter(rows_of_spark(inc.current(spark, state)))
+    assert got == Counter(rows_of_spark(reconcile(t.claims, t.invoices)))
