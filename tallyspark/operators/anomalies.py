@@ -8,7 +8,7 @@ merged across tasks, so even a claim with a tenth of all transactions is
 summarised without gathering its rows.  A transaction is flagged when either
 score exceeds the threshold (3.5, a common cut-off for robust z-scores);
 a score is only computed for groups of at least ``min_group`` transactions,
-since a MAD over a handful of values is too unstable to judge by.
+since a MAD over a handful of values is too unstable to rely on.
 """
 
 from __future__ import annotations

@@ -25,12 +25,41 @@ def _order() -> Column:
 
 def latest_changes(updates: DataFrame) -> DataFrame:
     """Per claim_id: last change type and latest non-null new status and benefit."""
+    return finish_changes(reduce_changes(updates))
+
+
+def reduce_changes(updates: DataFrame) -> DataFrame:
+    """Mergeable per-claim state: the latest change and latest non-null values.
+
+    Each field is the maximum of a struct led by ``(changed_at, update_id)``,
+    so states of separate batches combine with ``merge_changes`` in any order
+    and a re-delivered update leaves the state as it was.
+    """
     status, benefit = F.col("new_claim_status"), F.col("new_benefit_amount")
     return (updates.groupBy("claim_id")
-            .agg(F.max_by("change_type", _order()).alias("last_change"),
-                 F.max_by(status, F.when(status.isNotNull(), _order())).alias("latest_status"),
-                 F.max_by(benefit, F.when(benefit.isNotNull(), _order()))
-                 .alias("latest_benefit")))
+            .agg(F.max(F.struct("changed_at", "update_id", "change_type")).alias("_change"),
+                 F.max(F.when(status.isNotNull(),
+                              F.struct("changed_at", "update_id", status.alias("value"))))
+                 .alias("_status"),
+                 F.max(F.when(benefit.isNotNull(),
+                              F.struct("changed_at", "update_id", benefit.alias("value"))))
+                 .alias("_benefit")))
+
+
+def merge_changes(*states: DataFrame) -> DataFrame:
+    """Combine reduced states; the result equals reducing all updates at once."""
+    both = states[0]
+    for s in states[1:]:
+        both = both.unionByName(s)
+    return both.groupBy("claim_id").agg(F.max("_change").alias("_change"),
+                                        F.max("_status").alias("_status"),
+                                        F.max("_benefit").alias("_benefit"))
+
+
+def finish_changes(state: DataFrame) -> DataFrame:
+    return state.select("claim_id", F.col("_change.change_type").alias("last_change"),
+                        F.col("_status.value").alias("latest_status"),
+                        F.col("_benefit.value").alias("latest_benefit"))
 
 
 def apply_latest(claims: DataFrame, latest: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ shape of its invoices (count, negative and zero transactions, spread of
 dates and arrival).  Audit columns are used only for the label.  A claim is
 labelled when it was audited: 1 when any audit found an overpayment, else 0.
 Audited claims whose id ends in '0' or '1' are held out of training so the
-model can be judged on them.
+model can be evaluated on them.
 Training and scoring are Spark ML jobs over the per-claim feature table.
 """
 

@@ -6,12 +6,16 @@ The ``*_SQL`` constants give each result in portable SQL over the tables.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyspark.operators import history as hs
 from tallyspark.operators import timeline as tl
+from tallyspark.plans import versions as vs
 from tallyspark.plans.storage import output_folder, replace_table
+from tallyspark.sources.schemas import CLAIM_COLUMNS
 from tallyspark.sources.tables import Tables
 
 LATEST_CTE = """
@@ -120,17 +124,46 @@ WHERE a.claim_id IS NULL
 """
 
 
+def merge_updates(spark: SparkSession, claims: DataFrame, updates: DataFrame,
+                  store: str) -> DataFrame:
+    """Merge a batch of updates into the claims table stored under ``store``.
+
+    The store keeps the claims as first loaded (``base``), the reduced change
+    state of every update merged so far and the merged claims table
+    (``claims``).  A batch's updates are reduced and merged into the latest
+    committed state, written as a new state version, committed by appending
+    it to ``changes_log``, and the claims table is rewritten from base and
+    state.  A run stopped before its commit leaves the committed state as it
+    was.  Because the state keeps each field's latest value by
+    ``(changed_at, update_id)``, batches may arrive in any order, a
+    re-delivered batch changes nothing, and a claim withdrawn and later
+    updated again comes back.
+    """
+    if not vs.exists(spark, f"{store}/base"):
+        claims.select(*CLAIM_COLUMNS).write.mode("overwrite").parquet(f"{store}/base")
+    log_path = f"{store}/changes_log"
+    state = hs.reduce_changes(updates)
+    seq = 0
+    if vs.exists(spark, log_path):
+        last = spark.read.parquet(log_path).orderBy(F.col("seq").desc()).first()
+        seq = last["seq"]
+        state = hs.merge_changes(spark.read.parquet(f"{store}/changes/{last['version']}"),
+                                 state)
+    version = uuid.uuid4().hex
+    state.write.parquet(f"{store}/changes/{version}")
+    (spark.createDataFrame([(version, seq + 1)], "version string, seq bigint")
+     .write.mode("append").parquet(log_path))
+    base = spark.read.parquet(f"{store}/base")
+    current = spark.read.parquet(f"{store}/changes/{version}")
+    return replace_table(hs.apply_latest(base, hs.finish_changes(current)), f"{store}/claims")
+
+
 def apply_claim_updates(spark: SparkSession, data_dir: str,
                         out_dir: str | None = None) -> DataFrame:
-    """Merge the feed into the claims and store the merged claims table.
-
-    The merge is computed from the claims and every update by its own
-    ordering, so rerunning with the same (or re-delivered, or reordered)
-    updates writes the same table.
-    """
+    """Merge the update feed into the stored claims table and return it."""
     t = Tables(spark, data_dir)
     out = output_folder(spark, "apply_claim_updates", out_dir)
-    return replace_table(hs.apply_claim_updates(t.claims, t.claim_updates), f"{out}/claims")
+    return merge_updates(spark, t.claims, t.claim_updates, out)
 
 
 def claim_history_versions(spark: SparkSession, data_dir: str,

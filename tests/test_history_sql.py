@@ -38,3 +38,19 @@ def test_update_order_does_not_matter(spark):
     a = rows_of_spark(hs.apply_claim_updates(t.claims, shuffled))
     b = rows_of_spark(hs.apply_claim_updates(t.claims, t.claim_updates))
     assert Counter(a) == Counter(b)
+
+
+def test_merge_in_batches_any_order(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from tallyspark.operators import history as hs
+    from tallyspark.sources.tables import Tables
+    t = Tables(spark, data_dir("odd"))
+    store = str(tmp_path / "store")
+    cut = t.claim_updates.agg(F.percentile_approx("update_id", 0.5)).collect()[0][0]
+    newer = t.claim_updates.where(F.col("update_id") > cut)
+    older = t.claim_updates.where(F.col("update_id") <= cut)
+    hp.merge_updates(spark, t.claims, newer, store)
+    hp.merge_updates(spark, t.claims, older, store)
+    again = hp.merge_updates(spark, t.claims, older, store)
+    want = hs.apply_claim_updates(t.claims, t.claim_updates)
+    assert Counter(rows_of_spark(again)) == Counter(rows_of_spark(want))
