@@ -102,7 +102,7 @@ def train(features: DataFrame, labelled: DataFrame, reg: float = 0.2) -> Pipelin
         VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True),
         LogisticRegression(labelCol="label", featuresCol="features", regParam=reg,
-                           elasticNetParam=0.0, maxIter=100),
+                           elasticNetParam=0.0, maxIter=30, tol=1e-5),
     ])
     return pipeline.fit(data)
 
