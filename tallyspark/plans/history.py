@@ -15,7 +15,7 @@ from tallyspark.operators import history as hs
 from tallyspark.operators import timeline as tl
 from tallyspark.plans import versions as vs
 from tallyspark.plans.storage import output_folder, replace_table
-from tallyspark.sources.schemas import CLAIM_COLUMNS
+from tallyspark.sources.schemas import CLAIM_COLUMNS, CLAIM_UPDATES
 from tallyspark.sources.tables import Tables
 
 LATEST_CTE = """
@@ -166,11 +166,64 @@ def apply_claim_updates(spark: SparkSession, data_dir: str,
     return merge_updates(spark, t.claims, t.claim_updates, out)
 
 
+def _committed(spark: SparkSession, log_path: str) -> DataFrame | None:
+    return spark.read.parquet(log_path) if vs.exists(spark, log_path) else None
+
+
+def append_history(spark: SparkSession, claims: DataFrame, updates: DataFrame,
+                   store: str) -> DataFrame:
+    """Append a batch of updates to the version history stored under ``store``.
+
+    Only claims the batch touches get new rows: their histories are rebuilt
+    from the stored claim row and every update seen for them so far (so an
+    update arriving late still lands in its place, and the version it follows
+    is closed at its ``valid_from``), written as a new run and committed by
+    appending the run to ``history_log``.  The first batch also records every
+    single-row claim's version 0.  Re-delivered updates are recognised by
+    ``update_id`` and change nothing.
+    """
+    log_path = f"{store}/history_log"
+    log = _committed(spark, log_path)
+    if not vs.exists(spark, f"{store}/base"):
+        hs.single_row_claims(claims).select(*CLAIM_COLUMNS).write.mode("overwrite").parquet(
+            f"{store}/base")
+    base = spark.read.parquet(f"{store}/base")
+    seq = 0 if log is None else log.agg(F.max("seq")).collect()[0][0]
+    run = uuid.uuid4().hex
+    batch = updates.select(*[f.name for f in CLAIM_UPDATES.fields])
+    if log is None:
+        affected_claims = base
+        seen = batch
+    else:
+        stored = (spark.read.parquet(f"{store}/updates")
+                  .join(log.select("run"), on="run", how="left_semi").drop("run"))
+        touched = batch.select("claim_id").distinct()
+        affected_claims = base.join(touched, on="claim_id", how="left_semi")
+        seen = stored.join(touched, on="claim_id", how="left_semi").unionByName(batch)
+    seen = seen.dropDuplicates(["update_id"])
+    history = hs.claim_history_versions(affected_claims, seen).withColumn("seq", F.lit(seq + 1))
+    batch.write.parquet(f"{store}/updates/run={run}")
+    history.write.parquet(f"{store}/history/run={run}")
+    (spark.createDataFrame([(run, seq + 1)], "run string, seq bigint")
+     .write.mode("append").parquet(log_path))
+    return current_history(spark, store)
+
+
+def current_history(spark: SparkSession, store: str) -> DataFrame:
+    """Each claim's rows from the latest committed run that rebuilt it."""
+    log = _committed(spark, f"{store}/history_log")
+    rows = (spark.read.parquet(f"{store}/history")
+            .join(log.select("run"), on="run", how="left_semi").drop("run"))
+    latest = rows.groupBy("claim_id").agg(F.max("seq").alias("seq"))
+    return rows.join(latest, on=["claim_id", "seq"], how="left_semi").drop("seq")
+
+
 def claim_history_versions(spark: SparkSession, data_dir: str,
                            out_dir: str | None = None) -> DataFrame:
+    """Build (or extend) the stored version history from the update feed."""
     t = Tables(spark, data_dir)
     out = output_folder(spark, "claim_history_versions", out_dir)
-    return replace_table(hs.claim_history_versions(t.claims, t.claim_updates), f"{out}/history")
+    return append_history(spark, t.claims, t.claim_updates, out)
 
 
 def reconcile_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:

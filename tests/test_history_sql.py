@@ -54,3 +54,19 @@ def test_merge_in_batches_any_order(spark, tmp_path):
     again = hp.merge_updates(spark, t.claims, older, store)
     want = hs.apply_claim_updates(t.claims, t.claim_updates)
     assert Counter(rows_of_spark(again)) == Counter(rows_of_spark(want))
+
+
+def test_history_appends_batches_in_any_order(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from tallyspark.operators import history as hs
+    from tallyspark.sources.tables import Tables
+    t = Tables(spark, data_dir("odd"))
+    store = str(tmp_path / "hist")
+    cut = t.claim_updates.agg(F.percentile_approx("changed_at", 0.5)).collect()[0][0]
+    later = t.claim_updates.where(F.col("changed_at") > cut)
+    earlier = t.claim_updates.where(F.col("changed_at") <= cut)
+    hp.append_history(spark, t.claims, later, store)
+    hp.append_history(spark, t.claims, earlier, store)
+    got = hp.append_history(spark, t.claims, earlier.limit(20), store)
+    want = hs.claim_history_versions(t.claims, t.claim_updates)
+    assert Counter(rows_of_spark(got)) == Counter(rows_of_spark(want))
