@@ -18,22 +18,16 @@ from pyspark.sql import functions as F
 from tallyspark.operators import reconcile as rc
 from tallyspark.plans.storage import output_folder, replace_table
 from tallyspark.sources import landing as ld
+from tallyspark.sources.paths import exists
 from tallyspark.sources.schemas import LANDING_LINES
 from tallyspark.sources.tables import Tables
 
 LEDGER_SCHEMA = "file_name string, kind string, status string, batch_id string"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def _ledger(spark: SparkSession, state_dir: str) -> DataFrame:
     path = f"{state_dir}/ledger"
-    if _exists(spark, path):
+    if exists(spark, path):
         return spark.read.parquet(path)
     return spark.createDataFrame([], LEDGER_SCHEMA)
 
@@ -82,7 +76,7 @@ def committed_rows(spark: SparkSession, state_dir: str, kind: str) -> DataFrame:
     """Rows of every batch the ledger names, without the batch column."""
     path = f"{state_dir}/loaded_{kind}"
     ledger = _ledger(spark, state_dir).where(F.col("kind") == kind).select("batch_id").distinct()
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return ld.typed_rows(spark.createDataFrame([], LANDING_LINES), kind)
     loaded = spark.read.parquet(path)
     return loaded.join(ledger, on="batch_id", how="left_semi").drop("batch_id")

@@ -77,7 +77,7 @@ def reconciliation_report(spark: SparkSession, data_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """The whole report job over the tables in ``data_dir``."""
     out = output_folder(spark, "reconciliation_report", out_dir)
-    return run_report(spark, table_path(data_dir, "claims"), table_path(data_dir, "invoices"),
+    return run_report(spark, table_path(data_dir, "claims", spark), table_path(data_dir, "invoices", spark),
                       out)
 
 

@@ -19,7 +19,7 @@ from tallyspark.streaming.feeds import read_stream
 def streaming_reconciliation(spark: SparkSession, data_dir: str,
                              out_dir: str | None = None) -> DataFrame:
     out = output_folder(spark, "streaming_reconciliation", out_dir)
-    stream = read_stream(spark, table_path(data_dir, "invoices"), INVOICES)
+    stream = read_stream(spark, table_path(data_dir, "invoices", spark), INVOICES)
     jobs.reconcile_stream(spark, Tables(spark, data_dir).claims, stream, out)
     return jobs.current_reconciliation(spark, out)
 
@@ -27,7 +27,7 @@ def streaming_reconciliation(spark: SparkSession, data_dir: str,
 def streaming_daily_receipts(spark: SparkSession, data_dir: str,
                              out_dir: str | None = None) -> DataFrame:
     out = output_folder(spark, "streaming_daily_receipts", out_dir)
-    stream = read_stream(spark, table_path(data_dir, "invoices"), INVOICES)
+    stream = read_stream(spark, table_path(data_dir, "invoices", spark), INVOICES)
     jobs.daily_receipts_stream(stream, out)
     return spark.read.parquet(f"{out}/receipts")
 
@@ -35,7 +35,7 @@ def streaming_daily_receipts(spark: SparkSession, data_dir: str,
 def streaming_watermarked_totals(spark: SparkSession, data_dir: str,
                                  out_dir: str | None = None) -> DataFrame:
     out = output_folder(spark, "streaming_watermarked_totals", out_dir)
-    stream = read_stream(spark, table_path(data_dir, "invoices"), INVOICES)
+    stream = read_stream(spark, table_path(data_dir, "invoices", spark), INVOICES)
     jobs.watermarked_totals_stream(stream, out)
     path = f"{out}/closed_days"
     if not exists(spark, path):
@@ -48,7 +48,7 @@ def streaming_watermarked_totals(spark: SparkSession, data_dir: str,
 def streaming_update_merge(spark: SparkSession, data_dir: str,
                            out_dir: str | None = None) -> DataFrame:
     out = output_folder(spark, "streaming_update_merge", out_dir)
-    stream = read_stream(spark, table_path(data_dir, "claim_updates"), CLAIM_UPDATES)
+    stream = read_stream(spark, table_path(data_dir, "claim_updates", spark), CLAIM_UPDATES)
     jobs.update_merge_stream(spark, Tables(spark, data_dir).claims, stream, out)
     return jobs.merged_claims(spark, out)
 

@@ -14,14 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyspark.sources.paths import exists
 from tallyspark.sources.schemas import RECONCILED_COLUMNS
 
-
-def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+__all__ = ["exists", "write_base", "write_versions", "current"]
 
 
 def write_base(rec: DataFrame, state_dir: str) -> None:

@@ -8,12 +8,11 @@ and prunes the rest at the scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyspark.sources.paths import exists
 from tallyspark.sources.schemas import TABLES
 
 
@@ -27,18 +26,21 @@ def typed(df: DataFrame, schema: StructType) -> DataFrame:
                       for f in schema.fields])
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Location of table ``name`` in ``data_dir``: a parquet file or folder."""
+def table_path(data_dir: str, name: str, spark: SparkSession | None = None) -> str:
+    """Location of table ``name`` in ``data_dir``: ``<name>.parquet`` (a file or
+    folder) when present, else the folder ``<name>``."""
     base = data_dir.rstrip("/")
     single = f"{base}/{name}.parquet"
-    if "://" in base or os.path.exists(single):
+    if spark is None:
+        spark = SparkSession.getActiveSession()
+    if spark is None or exists(spark, single):
         return single
     return f"{base}/{name}"
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its declared schema."""
-    return typed(spark.read.parquet(table_path(data_dir, name)), TABLES[name])
+    return typed(spark.read.parquet(table_path(data_dir, name, spark)), TABLES[name])
 
 
 class Tables:

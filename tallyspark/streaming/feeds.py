@@ -6,11 +6,10 @@ parquet file is streamed from its folder with a file-name filter.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyspark.sources.paths import is_file, split
 from tallyspark.sources.tables import typed
 
 
@@ -20,8 +19,8 @@ def read_stream(spark: SparkSession, path: str, schema: StructType,
     reader = spark.readStream.schema(stored)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet") and "://" not in path and os.path.isfile(path):
-        folder, name = os.path.split(path)
+    if is_file(spark, path):
+        folder, name = split(path)
         reader = reader.option("pathGlobFilter", name)
         path = folder
     return typed(reader.parquet(path), schema)
