@@ -73,7 +73,7 @@ def _amount_ok(v: Column) -> Column:
 
 def _to_money(v: Column) -> Column:
     """Trimmed text to cents, rounding half away from zero."""
-    return F.round(F.trim(v).try_cast("decimal(38,10)"), 2).try_cast(MONEY)
+    return F.round(F.trim(v).try_cast("decimal(38,18)"), 2).try_cast(MONEY)
 
 
 def _date_ok(v: Column) -> Column:
