@@ -8,6 +8,7 @@ sub-folder so concurrent or repeated runs never touch each other's files.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,12 +41,16 @@ def build_session(app_name: str = "tallyspark", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: writing job state to a machine-local
-    folder would not survive the loss of an executor on a cluster.
+    On a cluster, raises when the session names none: job state in a
+    machine-local folder would not survive the loss of an executor.  A
+    local-mode session (one machine, nothing to lose) gets a fresh temporary
+    folder, recorded in the session so later jobs share it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tallyspark-checkpoints-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "

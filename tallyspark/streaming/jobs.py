@@ -31,7 +31,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     A query keeps the provider recorded in its checkpoint, so this only
     affects new checkpoints.
     """
-    if spark.conf.get(STATE_STORE_KEY, None) in (None, ""):
+    if spark.conf.get(STATE_STORE_KEY, "") == "":
         spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
 
 

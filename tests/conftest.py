@@ -42,11 +42,11 @@ def spark():
                .config("spark.ui.enabled", "false"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="tallyspark-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-    if session.sparkContext.getCheckpointDir() is None:
-        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    sc = session.sparkContext
+    if sc.getCheckpointDir() is None:
+        # Use the folder the session names, or a fresh one for the tests.
+        sc.setCheckpointDir(sc.getConf().get("spark.checkpoint.dir", None)
+                            or tempfile.mkdtemp(prefix="tallyspark-ckpt-"))
     yield session
 
 
