@@ -376,3 +376,25 @@ def settled_reconciliation(claims: DataFrame, invoices: DataFrame) -> DataFrame:
     return (rec.join(open_value, on="claim_id", how="left")
             .withColumn("unsettled_value", F.coalesce(F.col("_open"), zero(TOTAL)).cast(TOTAL))
             .drop("_open"))
+
+
+def provider_overpayment_trend(rec: DataFrame) -> DataFrame:
+    """Monthly share of each provider's claims that are overpaid, with the change.
+
+    Per (provider, service month): claims, overpaid claims, their share and
+    the change in share from the provider's previous month with claims
+    (NULL when that is not the immediately preceding month).  The window
+    runs over the aggregated months, never over claims.
+    """
+    status = F.col("reconciliation_status")
+    monthly = (rec.where(F.col("date_of_service").isNotNull())
+               .groupBy("provider_name", F.trunc("date_of_service", "month").alias("month"))
+               .agg(_n().alias("claims"), _count_if(status == OVERPAID).alias("overpaid")))
+    share = (F.col("overpaid").cast("double") / F.col("claims").cast("double"))
+    w = Window.partitionBy("provider_name").orderBy("month")
+    with_share = monthly.withColumn("overpaid_share", share)
+    prev_month = F.lag("month").over(w)
+    change = F.when(prev_month == F.add_months(F.col("month"), -1),
+                    F.col("overpaid_share") - F.lag("overpaid_share").over(w))
+    return with_share.select("provider_name", "month", "claims", "overpaid", "overpaid_share",
+                             change.alias("share_change"))

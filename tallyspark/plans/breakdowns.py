@@ -313,3 +313,20 @@ def audit_finding_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def settled_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return bd.settled_reconciliation(t.claims, t.invoices)
+
+
+PROVIDER_OVERPAYMENT_TREND_SQL = RECONCILED_CTE + """,
+m AS (SELECT provider_name, CAST(date_trunc('month', date_of_service) AS DATE) AS month,
+             CAST(COUNT(*) AS BIGINT) AS claims,
+             CAST(COUNT(*) FILTER (WHERE reconciliation_status = 'OVERPAID') AS BIGINT) AS overpaid
+      FROM rec WHERE date_of_service IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT *, CAST(overpaid AS DOUBLE) / claims AS overpaid_share FROM m)
+SELECT a.provider_name, a.month, a.claims, a.overpaid, a.overpaid_share,
+       a.overpaid_share - b.overpaid_share AS share_change
+FROM s a LEFT JOIN s b
+  ON a.provider_name IS NOT DISTINCT FROM b.provider_name
+ AND b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)"""
+
+
+def provider_overpayment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bd.provider_overpayment_trend(reconciled(spark, data_dir))

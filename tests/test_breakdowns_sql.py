@@ -12,7 +12,7 @@ NAMES = ["patient_reconciliation", "state_plan_variance", "provider_insurer_roll
          "bill_type_breakdown", "invoice_lag_stats", "daily_claim_calendar",
          "top_overpaid_claims", "fanout_histogram", "variance_histogram", "column_profile",
          "late_invoices", "invoice_aging", "audit_findings_by_provider",
-         "audit_finding_agreement", "settled_reconciliation"]
+         "audit_finding_agreement", "settled_reconciliation", "provider_overpayment_trend"]
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])

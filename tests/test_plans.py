@@ -18,7 +18,7 @@ LAZY_JOBS = [
                   "top_overpaid_claims", "fanout_histogram", "variance_histogram",
                   "column_profile", "late_invoices", "invoice_aging",
                   "audit_findings_by_provider", "audit_finding_agreement",
-                  "settled_reconciliation"]),
+                  "settled_reconciliation", "provider_overpayment_trend"]),
     (quality, ["duplicate_invoice_rows", "duplicate_claim_keys", "near_miss_claim_keys",
                "provider_name_variants", "reconcile_deduplicated"]),
     (history, ["reconcile_after_updates", "reconcile_as_of", "reconciliation_diff",
