@@ -99,9 +99,11 @@ def watermarked_totals_stream(invoice_stream: DataFrame, out_dir: str,
                               lateness: str = "30 days", trigger_once: bool = True):
     """Daily totals by invoice date, each day closed once the watermark passes it.
 
-    The event time is the start of the invoice date; rows arriving after
-    their day has been closed (older than the latest seen date minus the
-    lateness allowance) are discarded, and each closed day is emitted once.
+    The event time is the start of the invoice date.  Once the latest seen
+    date minus the lateness allowance passes a day, the day is closed and
+    emitted once; rows that arrive for a day closed before the previous
+    micro-batch are discarded (Spark judges lateness against the previous
+    batch's watermark).
     """
     use_rocksdb_state(invoice_stream.sparkSession)
     events = (invoice_stream.where(F.col("invoice_date").isNotNull())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections import Counter
 
 from pyspark.sql import Window
@@ -93,3 +94,31 @@ def test_watermarked_totals_emit_only_closed_days(spark, tmp_path):
     for start, end, n, v in got:
         assert (start, n, v) == (full[start][0], full[start][1], full[start][2])
         assert (latest - start).days >= 29
+
+
+def test_watermark_discards_rows_behind_closed_days(spark, tmp_path):
+    t = Tables(spark, data_dir("odd"))
+    inv = t.invoices.where(F.col("invoice_date").isNotNull())
+    feed = str(tmp_path / "feed")
+    recent = inv.where(F.col("invoice_date") >= F.lit("2025-01-01"))
+    old = inv.where(F.col("invoice_date") < F.lit("2024-06-01"))
+    # Files are taken in modification-time order: recent days, a second batch
+    # that advances the late-row cut-off, then rows for long-closed days.
+    recent.coalesce(1).write.parquet(f"{feed}/part001")
+    time.sleep(1.5)
+    recent.limit(5).coalesce(1).write.parquet(f"{feed}/part002")
+    time.sleep(1.5)
+    old.coalesce(1).write.parquet(f"{feed}/part003")
+    out = str(tmp_path / "out")
+    jobs.watermarked_totals_stream(
+        read_stream(spark, f"{feed}/part00*", INVOICES, max_files_per_trigger=1), out)
+    got = {r[0]: r for r in rows_of_spark(spark.read.parquet(f"{out}/closed_days")
+                                          .drop(jobs.BATCH))}
+    assert got, "closed days are emitted"
+    # Nothing from the late file is counted: its days were behind the watermark.
+    assert all(start.year >= 2025 for start in got)
+    twice = recent.unionByName(recent.limit(5))
+    full = {r[0]: r[1] for r in rows_of_spark(
+        twice.groupBy(F.to_timestamp("invoice_date").alias("s")).agg(F.count(F.lit(1))))}
+    for start, row in got.items():
+        assert row[2] == full[start]
