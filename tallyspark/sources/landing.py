@@ -210,8 +210,10 @@ def inventory(lines: DataFrame) -> DataFrame:
            .withColumn("kind", kind))
     claims_cols = F.array(*[F.lit(c) for c in LAYOUTS["claims"]])
     invoice_cols = F.array(*[F.lit(c) for c in LAYOUTS["invoices"]])
+    # Files of other kinds have no documented columns: every header column
+    # of theirs is an extra one.
     documented = F.when(F.col("kind") == "claims", claims_cols).when(
-        F.col("kind") == "invoices", invoice_cols)
+        F.col("kind") == "invoices", invoice_cols).otherwise(F.array().cast("array<string>"))
     bad_n = F.when(F.col("kind") == "other", F.lit(0)).otherwise(
         F.coalesce(F.col("bad_lines"), F.lit(0))).cast("bigint")
     return out.select(

@@ -138,3 +138,41 @@ def test_restart_loads_nothing_twice(spark, tmp_path):
     first = lp.scan_invoices_csv(spark, folder, state_dir=state).count()
     again = lp.scan_invoices_csv(spark, folder, state_dir=state).count()
     assert first == again > 0
+
+
+def test_made_up_files_cover_every_rule(spark, tmp_path):
+    # Made-up delivered lines: a good claims file, one with each kind of bad
+    # line, a header missing a column, an unknown kind of file, a repeated
+    # delivery, a quoted field with a comma and a carriage return.
+    header = ",".join(LAYOUTS["claims"])
+    good = [header + "\r", 'C1,P1,2024-01-02, 10.005 ,5.00,Approved,"Oak, ""East""",Ins', "",
+            "C2,P2,2024-01-03,1,1,Denied,Elm,Ins"]
+    bad = [header, "C3,P3,2024-01-02,abc,1,Approved,X,Y", "C4,P4,2024-02-30,1,1,Approved,X,Y",
+           "C5,P5,2024-01-02,1", "C6,P6,2024-01-02,$1.00,1,Approved,X,Y"]
+    missing = ["claim_id,patient_id", "C7,P7"]
+    other = ["a,b,c", "1,2,3"]
+    rows = []
+    for name, lines in (("incoming/claims_good.csv", good), ("incoming/claims_bad.csv", bad),
+                        ("incoming/claims_missing.csv", missing), ("misc/other.csv", other)):
+        rows += [(name, i + 1, line) for i, line in enumerate(lines)]
+    rows += [("incoming/claims_good.csv", i + 1, line) for i, line in enumerate(good)]
+    folder = tmp_path / "made_up"
+    folder.mkdir()
+    spark.createDataFrame(rows, "file_name string, line_no int, line string").coalesce(1) \
+        .write.parquet(str(folder / "landing_lines.parquet"))
+    bad_want, typed, inventory = brute(str(folder))
+    got_bad = Counter(tuple(r) for r in lp.validate_landing_files(spark, str(folder)).collect())
+    assert got_bad == Counter(bad_want)
+    assert set(got_bad) == {("incoming/claims_bad.csv", 2, "bad_amount"),
+                            ("incoming/claims_bad.csv", 3, "bad_date"),
+                            ("incoming/claims_bad.csv", 4, "field_count"),
+                            ("incoming/claims_bad.csv", 5, "bad_amount"),
+                            ("incoming/claims_missing.csv", 1, "missing_column")}
+    got_inv = {r.file_name: tuple(r) for r in lp.landing_file_inventory(
+        spark, str(folder)).collect()}
+    assert got_inv == inventory
+    loaded = Counter(tuple(r) for r in lp.scan_claims_csv(
+        spark, str(folder), state_dir=str(tmp_path / "state")).collect())
+    assert loaded == Counter(typed["claims"])
+    assert {r[6] for r in loaded} == {'Oak, "East"', "Elm"}
+    assert {r[3] for r in loaded} == {decimal.Decimal("10.01"), decimal.Decimal("1.00")}
