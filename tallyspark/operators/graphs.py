@@ -97,7 +97,11 @@ def provider_patient_components(claims: DataFrame) -> DataFrame:
     pairs = (claims.where(F.col("provider_name").isNotNull() & F.col("patient_id").isNotNull())
              .select(F.concat(F.lit("0"), "provider_name").alias("src"),
                      F.concat(F.lit("1"), "patient_id").alias("dst")).distinct())
-    comp = connected_components(pairs)
+    # Every provider is a node, also one seen only on rows without a patient.
+    providers = (claims.where(F.col("provider_name").isNotNull())
+                 .select(F.concat(F.lit("0"), "provider_name").alias("src")).distinct()
+                 .select("src", F.col("src").alias("dst")))
+    comp = connected_components(pairs.unionByName(providers))
     is_provider = F.col("node").startswith("0")
     sizes = comp.groupBy("component").agg(
         F.count(F.when(is_provider, F.lit(1))).alias("providers"),

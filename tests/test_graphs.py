@@ -68,10 +68,12 @@ def test_provider_patient_components(spark, sf):
     uf = UnionFind()
     providers = set()
     for r in _claims(folder):
-        if r["provider_name"] is None or r["patient_id"] is None:
+        if r["provider_name"] is None:
             continue
         providers.add(r["provider_name"])
-        uf.union(("0", r["provider_name"]), ("1", r["patient_id"]))
+        uf.find(("0", r["provider_name"]))
+        if r["patient_id"] is not None:
+            uf.union(("0", r["provider_name"]), ("1", r["patient_id"]))
     members = defaultdict(set)
     for node in list(uf.parent):
         members[uf.find(node)].add(node)
@@ -92,3 +94,14 @@ def test_long_chain_converges(spark):
                                   "src string, dst string")
     comps = {r.component for r in graphs.connected_components(edges).collect()}
     assert comps == {"n0000"}
+
+
+def test_provider_without_patients_is_its_own_cluster(spark):
+    # Made-up claims: one provider seen only without a patient.
+    from tallyspark.sources.schemas import CLAIMS
+    rows = [("C1", "P1", None, None, None, None, "Alpha", None),
+            ("C2", None, None, None, None, None, "Beta", None),
+            ("C3", "P1", None, None, None, None, "Gamma", None)]
+    got = {tuple(r) for r in graphs.provider_patient_components(
+        spark.createDataFrame(rows, CLAIMS)).collect()}
+    assert got == {("Alpha", "Alpha", 2, 1), ("Gamma", "Alpha", 2, 1), ("Beta", "Beta", 1, 0)}
