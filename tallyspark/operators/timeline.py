@@ -12,6 +12,8 @@ total.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,25 +21,37 @@ from tallyspark.operators.history import single_row_claims
 from tallyspark.operators.reconcile import status_of, zero
 from tallyspark.sources.schemas import TOTAL
 
+# Stand-in for a missing invoice date in block keys; later than any real date.
+_LAST_DAY = dt.date(9999, 12, 31)
+
 
 def claim_running_balance(claims: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Running net paid per single-row claim after each transaction, with status."""
+    """Running net paid per single-row claim after each transaction, with status.
+
+    The transactions are shuffled once, by block: block sums come from a
+    partial aggregate of the transactions, the small per-block table gets
+    its starting offsets (a window per claim over blocks) and, by a join
+    with the single-row claims, the benefit and the claim filter; joining it
+    back on the block key keeps the transactions partitioned by block for
+    the running window.
+    """
     single = single_row_claims(claims).select("claim_id", "benefit_amount")
-    rows = (invoices.join(single, on="claim_id", how="inner")
+    rows = (invoices.where(F.col("claim_id").isNotNull())
             .select("claim_id", "invoice_id", "invoice_date", "received_at",
-                    "transaction_value", "benefit_amount",
+                    "transaction_value",
                     F.col("invoice_date").isNull().alias("_date_null"),
+                    # NULL dates sort last and form one block per claim and hour.
+                    F.coalesce("invoice_date", F.lit(_LAST_DAY)).alias("_date_key"),
                     F.date_trunc("hour", "received_at").alias("_hour")))
-    block = ["claim_id", "_date_null", "invoice_date", "_hour"]
+    block = ["claim_id", "_date_null", "_date_key", "_hour"]
     block_sums = (rows.groupBy(*block)
                   .agg(F.coalesce(F.sum("transaction_value"), zero()).alias("_block_sum")))
-    by_claim = (Window.partitionBy("claim_id").orderBy("_date_null", "invoice_date", "_hour")
+    by_claim = (Window.partitionBy("claim_id").orderBy("_date_null", "_date_key", "_hour")
                 .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = block_sums.select(
+    offsets = (block_sums.select(
         *block, F.coalesce(F.sum("_block_sum").over(by_claim), zero()).alias("_offset"))
-    # Null-safe join on the block key: a NULL invoice date is a block of its own.
-    joined = rows.join(offsets, on=[rows[c].eqNullSafe(offsets[c]) for c in block], how="inner"
-                       ).select(rows["*"], offsets["_offset"])
+        .join(single, on="claim_id", how="inner"))
+    joined = rows.join(offsets, on=block, how="inner")
     within = (Window.partitionBy(*block).orderBy("received_at", "invoice_id")
               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     running = (F.col("_offset") + F.coalesce(F.sum("transaction_value").over(within), zero())
