@@ -141,19 +141,23 @@ def payment_method_mix(invoices: DataFrame) -> DataFrame:
 def bill_type_breakdown(invoices: DataFrame, claims: DataFrame) -> DataFrame:
     """Per bill type: all rows and amounts, and those whose key matches a claim.
 
-    The match is a left join against the distinct claim keys (one row per
-    key), so an invoice counts once however many claims rows share its key.
+    Invoices are first reduced to (claim key, bill type) partial sums, so the
+    match against the distinct claim keys handles a few rows per key (the
+    hot claim included) and an invoice counts once however many claims rows
+    share its key.
     """
+    per_key = (invoices.groupBy("claim_id", "type_of_bill")
+               .agg(_n().alias("_rows"), F.sum("transaction_value").alias("_value")))
     keys = (claims.select("claim_id").where(F.col("claim_id").isNotNull()).distinct()
             .withColumn("_matched", F.lit(True)))
-    flagged = invoices.select("claim_id", "type_of_bill", "transaction_value").join(
-        keys, on="claim_id", how="left")
+    flagged = per_key.join(keys, on="claim_id", how="left")
     m = F.col("_matched").isNotNull()
     return (flagged.groupBy("type_of_bill")
-            .agg(_n().alias("rows"),
-                 _sum0("transaction_value", TOTAL).alias("total_value"),
-                 _count_if(m).alias("matched_rows"),
-                 _sum0(F.when(m, F.col("transaction_value")), TOTAL).alias("matched_value")))
+            .agg(F.sum("_rows").cast("bigint").alias("rows"),
+                 _sum0("_value", TOTAL).alias("total_value"),
+                 F.coalesce(F.sum(F.when(m, F.col("_rows"))), F.lit(0)).cast("bigint")
+                 .alias("matched_rows"),
+                 _sum0(F.when(m, F.col("_value")), TOTAL).alias("matched_value")))
 
 
 def invoice_lag_stats(claims: DataFrame, invoices: DataFrame) -> DataFrame:

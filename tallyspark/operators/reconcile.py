@@ -117,11 +117,14 @@ def orphan_invoices(claims: DataFrame, invoices: DataFrame) -> DataFrame:
     """Invoice rows left out of reconciliation, with the reason.
 
     ``null_claim_id`` for a NULL key, ``unknown_claim`` for a key equal to no
-    claim key.  Anti join against the distinct claim keys.
+    claim key.  Unknown keys are found among the distinct invoice keys first;
+    the transactions are then matched against that (usually small) set, which
+    adaptive execution broadcasts when its measured size allows.
     """
     keys = claims.select("claim_id").where(F.col("claim_id").isNotNull()).distinct()
-    unknown = (invoices.where(F.col("claim_id").isNotNull())
-               .join(keys, on="claim_id", how="left_anti")
+    unknown_keys = (invoices.select("claim_id").where(F.col("claim_id").isNotNull()).distinct()
+                    .join(keys, on="claim_id", how="left_anti"))
+    unknown = (invoices.join(unknown_keys, on="claim_id", how="left_semi")
                .withColumn("reason", F.lit("unknown_claim")))
     nulls = (invoices.where(F.col("claim_id").isNull())
              .withColumn("reason", F.lit("null_claim_id")))

@@ -66,14 +66,16 @@ def claim_running_balance(claims: DataFrame, invoices: DataFrame) -> DataFrame:
 def first_overpayment_date(claims: DataFrame, invoices: DataFrame) -> DataFrame:
     """First invoice date on which cumulative payments exceeded the benefit.
 
-    Transactions are summed per (claim, day) first, so the ordered scan runs
-    over at most one row per claim and day.
+    Transactions are summed per (claim, day) before anything else (a partial
+    aggregate, so the hot claim becomes one row per day), and the ordered
+    scan runs over those daily sums.
     """
     single = (single_row_claims(claims).where(F.col("benefit_amount").isNotNull())
               .select("claim_id", "benefit_amount"))
-    daily = (invoices.join(single.select("claim_id"), on="claim_id", how="left_semi")
+    daily = (invoices.where(F.col("claim_id").isNotNull())
              .groupBy("claim_id", "invoice_date")
-             .agg(F.coalesce(F.sum("transaction_value"), zero()).alias("_day")))
+             .agg(F.coalesce(F.sum("transaction_value"), zero()).alias("_day"))
+             .join(single.select("claim_id"), on="claim_id", how="left_semi"))
     upto = (Window.partitionBy("claim_id").orderBy("invoice_date")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     dated = daily.where(F.col("invoice_date").isNotNull())

@@ -61,9 +61,10 @@ def process(spark: SparkSession, claims: DataFrame, invoices: DataFrame, state_d
     if through is not None:
         pending = pending.where(F.col(KEY) <= F.lit(through))
     keys = claims.select("claim_id").where(F.col("claim_id").isNotNull()).distinct()
-    deltas = (pending.join(keys, on="claim_id", how="left_semi")
+    deltas = (pending.where(F.col("claim_id").isNotNull())
               .groupBy("claim_id", KEY)
-              .agg(F.coalesce(F.sum("transaction_value"), zero()).alias("_delta")))
+              .agg(F.coalesce(F.sum("transaction_value"), zero()).alias("_delta"))
+              .join(keys, on="claim_id", how="left_semi"))
     before = (current(spark, state_dir)
               .select("claim_id", "total_transaction_value").dropDuplicates(["claim_id"])
               .withColumnRenamed("total_transaction_value", "_before"))
