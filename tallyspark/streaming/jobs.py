@@ -48,16 +48,19 @@ def reconcile_stream(spark: SparkSession, claims: DataFrame, invoice_stream: Dat
                      out_dir: str, trigger_once: bool = True):
     """Keep per-claim reconciliation current from a stream of invoices.
 
-    Streaming state holds the running total of each known claim key; every
-    batch emits the touched claims' new totals, which are joined to their
-    claims rows, classified and written as that batch's versions.
+    Streaming state holds the running total of each claim key; every batch
+    emits the touched keys' new totals, which are joined to their claims rows
+    (keys matching no claim drop out here), classified and written as that
+    batch's versions.  Each batch reads the claims once; adaptive execution
+    broadcasts the batch's touched totals when they are small.
     """
     use_rocksdb_state(spark)
     claims = claims.select(*CLAIM_COLUMNS)
     if not vs.exists(spark, f"{out_dir}/base"):
         vs.write_base(classify(claims.withColumn("total_transaction_value", zero())), out_dir)
-    keys = claims.select("claim_id").where(F.col("claim_id").isNotNull()).distinct()
-    totals = (invoice_stream.join(keys, on="claim_id", how="left_semi")
+    # Unknown keys are dropped by the per-batch join with the claims, so the
+    # stream needs no per-batch scan of the claim keys.
+    totals = (invoice_stream.where(F.col("claim_id").isNotNull())
               .groupBy("claim_id")
               .agg(F.coalesce(F.sum("transaction_value"), zero()).cast(TOTAL)
                    .alias("total_transaction_value")))
