@@ -248,3 +248,18 @@ def test_duplicate_and_null_keys(spark):
                  for r in rc.reconcile(claims, invoices).collect())
     assert got == [("", D("0.00"), "UNDERPAID"), ("K1", D("100.00"), "BALANCED"),
                    ("K1", D("100.00"), "OVERPAID")]
+
+
+def test_reruns_replace_their_output(spark, tmp_path):
+    folder = data_dir("odd")
+    out = str(tmp_path / "rec")
+    first = core.reconcile_claims(spark, folder, out_dir=out).count()
+    again = core.reconcile_claims(spark, folder, out_dir=out).count()
+    assert first == again
+    rep = str(tmp_path / "report")
+    s1 = report.reconciliation_report(spark, folder, out_dir=rep).collect()
+    s2 = report.reconciliation_report(spark, folder, out_dir=rep).collect()
+    assert s1 == s2
+    detail = spark.read.option("header", "true").option("multiLine", "true").csv(
+        f"{rep}/report/detail")
+    assert detail.count() == first
