@@ -17,11 +17,34 @@ from pyspark.sql import functions as F
 from tallyspark.sources.paths import exists
 from tallyspark.sources.schemas import RECONCILED_COLUMNS
 
-__all__ = ["exists", "write_base", "write_versions", "current"]
+__all__ = ["exists", "write_base", "base_rows", "bucket_of", "write_versions", "current"]
 
 
-def write_base(rec: DataFrame, state_dir: str) -> None:
-    rec.select(*RECONCILED_COLUMNS).write.mode("overwrite").parquet(f"{state_dir}/base")
+BUCKET = "claim_bucket"
+
+
+def bucket_of(claim_id: F.Column, buckets: int) -> F.Column:
+    """Stable hash bucket of a claim key (NULL keys share one bucket)."""
+    return F.pmod(F.xxhash64(claim_id), F.lit(buckets)).cast("int")
+
+
+def write_base(rec: DataFrame, state_dir: str, buckets: int = 64) -> None:
+    """Write the starting table partitioned by claim bucket.
+
+    Batches that touch few claims then read only those claims' buckets.
+    """
+    (rec.select(*RECONCILED_COLUMNS)
+     .withColumn(BUCKET, bucket_of(F.col("claim_id"), buckets))
+     .write.mode("overwrite").partitionBy(BUCKET).parquet(f"{state_dir}/base"))
+
+
+def base_rows(spark: SparkSession, state_dir: str, buckets_touched: list[int] | None = None
+              ) -> DataFrame:
+    """Rows of the starting table, only from ``buckets_touched`` when given."""
+    base = spark.read.parquet(f"{state_dir}/base")
+    if buckets_touched is not None:
+        base = base.where(F.col(BUCKET).isin(buckets_touched))
+    return base.select(*RECONCILED_COLUMNS)
 
 
 def write_versions(rows: DataFrame, state_dir: str, key: str, run) -> None:
@@ -37,7 +60,7 @@ def current(spark: SparkSession, state_dir: str, key: str, upto=None,
     ``committed`` is a frame with a ``run`` column naming the runs to read;
     without it every run folder is read.
     """
-    base = spark.read.parquet(f"{state_dir}/base").withColumn(key, F.lit(None))
+    base = base_rows(spark, state_dir).withColumn(key, F.lit(None))
     if not exists(spark, f"{state_dir}/versions"):
         return base.drop(key)
     versions = spark.read.parquet(f"{state_dir}/versions")

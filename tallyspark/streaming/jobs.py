@@ -19,6 +19,7 @@ from tallyspark.plans import versions as vs
 from tallyspark.sources.schemas import CLAIM_COLUMNS, TOTAL
 
 BATCH = "batch_id"
+BUCKETS = 64
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -57,7 +58,8 @@ def reconcile_stream(spark: SparkSession, claims: DataFrame, invoice_stream: Dat
     use_rocksdb_state(spark)
     claims = claims.select(*CLAIM_COLUMNS)
     if not vs.exists(spark, f"{out_dir}/base"):
-        vs.write_base(classify(claims.withColumn("total_transaction_value", zero())), out_dir)
+        vs.write_base(classify(claims.withColumn("total_transaction_value", zero())), out_dir,
+                      BUCKETS)
     # Unknown keys are dropped by the per-batch join with the claims, so the
     # stream needs no per-batch scan of the claim keys.
     totals = (invoice_stream.where(F.col("claim_id").isNotNull())
@@ -66,8 +68,14 @@ def reconcile_stream(spark: SparkSession, claims: DataFrame, invoice_stream: Dat
                    .alias("total_transaction_value")))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = classify(claims.join(batch, on="claim_id", how="inner"))
+        batch = batch.persist()
+        # The touched buckets (at most the bucket count) prune the claims read.
+        touched = [r[0] for r in batch.select(vs.bucket_of(F.col("claim_id"), BUCKETS))
+                   .distinct().collect()]
+        claim_rows = vs.base_rows(spark, out_dir, touched).select(*CLAIM_COLUMNS)
+        rows = classify(claim_rows.join(batch, on="claim_id", how="inner"))
         vs.write_versions(rows.withColumn(BATCH, F.lit(batch_id)), out_dir, BATCH, batch_id)
+        batch.unpersist()
 
     return _run(totals.writeStream.outputMode("update").foreachBatch(upsert),
                 f"{out_dir}/checkpoint", trigger_once)
