@@ -38,12 +38,48 @@ def processed_through(spark: SparkSession, state_dir: str) -> dt.date | None:
     return None if done is None else done.agg(F.max(KEY)).collect()[0][0]
 
 
+def _compaction(spark: SparkSession, state_dir: str, upto: dt.date | None):
+    """The latest compaction covering no day after ``upto``, or None."""
+    path = f"{state_dir}/compactions"
+    if not vs.exists(spark, path):
+        return None
+    done = spark.read.parquet(path)
+    if upto is not None:
+        done = done.where(F.col("through") <= F.lit(upto))
+    return done.orderBy(F.col("through").desc(), F.col("seq").desc()).first()
+
+
 def current(spark: SparkSession, state_dir: str, upto: dt.date | None = None) -> DataFrame:
-    """The stored table after the last committed day (or after day ``upto``)."""
+    """The stored table after the last committed day (or after day ``upto``).
+
+    Reading starts from the latest compaction at or before that day, so only
+    versions written since are read.
+    """
     done = ledger(spark, state_dir)
     if done is None:
         return vs.current(spark, state_dir, KEY, upto)
-    return vs.current(spark, state_dir, KEY, upto, committed=done)
+    comp = _compaction(spark, state_dir, upto)
+    if comp is None:
+        return vs.current(spark, state_dir, KEY, upto, committed=done)
+    return vs.current(spark, state_dir, KEY, upto, committed=done,
+                      base_path=f"{state_dir}/compacted/{comp['run']}", after=comp["through"])
+
+
+def compact(spark: SparkSession, state_dir: str) -> None:
+    """Write the current table as a new starting point and record it.
+
+    Later reads start from it instead of replaying every version; nothing is
+    deleted, so earlier days stay readable from the original base.
+    """
+    through = processed_through(spark, state_dir)
+    if through is None:
+        return
+    run = uuid.uuid4().hex
+    current(spark, state_dir).write.parquet(f"{state_dir}/compacted/{run}")
+    last = _compaction(spark, state_dir, None)
+    seq = 1 if last is None else last["seq"] + 1
+    (spark.createDataFrame([(run, through, seq)], "run string, through date, seq bigint")
+     .write.mode("append").parquet(f"{state_dir}/compactions"))
 
 
 def process(spark: SparkSession, claims: DataFrame, invoices: DataFrame, state_dir: str,

@@ -54,13 +54,17 @@ def write_versions(rows: DataFrame, state_dir: str, key: str, run) -> None:
 
 
 def current(spark: SparkSession, state_dir: str, key: str, upto=None,
-            committed: DataFrame | None = None) -> DataFrame:
+            committed: DataFrame | None = None, base_path: str | None = None,
+            after=None) -> DataFrame:
     """The table as of the latest batch (or batch key ``upto``).
 
     ``committed`` is a frame with a ``run`` column naming the runs to read;
-    without it every run folder is read.
+    without it every run folder is read.  ``base_path`` and ``after`` start
+    from a compacted table holding every batch up to ``after``.
     """
-    base = base_rows(spark, state_dir).withColumn(key, F.lit(None))
+    start = (base_rows(spark, state_dir) if base_path is None
+             else spark.read.parquet(base_path).select(*RECONCILED_COLUMNS))
+    base = start.withColumn(key, F.lit(None))
     if not exists(spark, f"{state_dir}/versions"):
         return base.drop(key)
     versions = spark.read.parquet(f"{state_dir}/versions")
@@ -68,6 +72,8 @@ def current(spark: SparkSession, state_dir: str, key: str, upto=None,
         runs = committed.select(F.col("run").cast(versions.schema["run"].dataType)).distinct()
         versions = versions.join(runs, on="run", how="left_semi")
     versions = versions.drop("run")
+    if after is not None:
+        versions = versions.where(F.col(key) > F.lit(after))
     if upto is not None:
         versions = versions.where(F.col(key) <= F.lit(upto))
     base = base.withColumn(key, F.col(key).cast(versions.schema[key].dataType))

@@ -52,3 +52,18 @@ def test_stopped_run_is_ignored(spark, tmp_path):
     inc.process(spark, t.claims, t.invoices, state)
     got = Counter(rows_of_spark(inc.current(spark, state)))
     assert got == Counter(rows_of_spark(reconcile(t.claims, t.invoices)))
+
+
+def test_compaction_keeps_every_day_readable(spark, tmp_path):
+    t = Tables(spark, data_dir("odd"))
+    state = str(tmp_path / "state")
+    mid = dt.date(2025, 1, 15)
+    inc.process(spark, t.claims, t.invoices, state, mid)
+    inc.compact(spark, state)
+    inc.process(spark, t.claims, t.invoices, state)
+    assert Counter(rows_of_spark(inc.current(spark, state))) == Counter(
+        rows_of_spark(reconcile(t.claims, t.invoices)))
+    for day in (dt.date(2024, 9, 1), mid):
+        cutoff = t.invoices.where(F.to_date("received_at") <= F.lit(day))
+        assert Counter(rows_of_spark(inc.current(spark, state, upto=day))) == Counter(
+            rows_of_spark(reconcile(t.claims, cutoff))), day
