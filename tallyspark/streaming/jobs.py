@@ -10,6 +10,8 @@ replayed after a stop rewrites the same rows instead of adding to them.
 from __future__ import annotations
 
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,8 +83,36 @@ def reconcile_stream(spark: SparkSession, claims: DataFrame, invoice_stream: Dat
                 f"{out_dir}/checkpoint", trigger_once)
 
 
+def _stream_compaction(spark: SparkSession, out_dir: str):
+    path = f"{out_dir}/compactions"
+    if not vs.exists(spark, path):
+        return None
+    return spark.read.parquet(path).orderBy(F.col("through").desc()).first()
+
+
 def current_reconciliation(spark: SparkSession, out_dir: str) -> DataFrame:
-    return vs.current(spark, out_dir, BATCH)
+    """The stored reconciliation: the latest compaction plus later batches."""
+    comp = _stream_compaction(spark, out_dir)
+    if comp is None:
+        return vs.current(spark, out_dir, BATCH)
+    return vs.current(spark, out_dir, BATCH, base_path=f"{out_dir}/compacted/{comp['run']}",
+                      after=comp["through"])
+
+
+def compact_reconciliation(spark: SparkSession, out_dir: str) -> None:
+    """Write the current table as the new starting point (run between stream runs).
+
+    Later reads start from it and only read batches written after it; the
+    per-batch claim reads keep using the bucketed original base, whose claim
+    columns never change.
+    """
+    if not vs.exists(spark, f"{out_dir}/versions"):
+        return
+    through = spark.read.parquet(f"{out_dir}/versions").agg(F.max(BATCH)).collect()[0][0]
+    run = uuid.uuid4().hex
+    current_reconciliation(spark, out_dir).write.parquet(f"{out_dir}/compacted/{run}")
+    (spark.createDataFrame([(run, int(through))], "run string, through bigint")
+     .write.mode("append").parquet(f"{out_dir}/compactions"))
 
 
 def daily_receipts_stream(invoice_stream: DataFrame, out_dir: str, trigger_once: bool = True):

@@ -37,6 +37,9 @@ def test_streaming_reconciliation_survives_restart(spark, tmp_path):
     jobs.reconcile_stream(spark, t.claims, first, out)
     partial = t.invoices.where(F.col("invoice_id") <= F.lit(
         spark.read.parquet(f"{feed}/part003").agg(F.max("invoice_id")).collect()[0][0]))
+    assert Counter(rows_of_spark(jobs.current_reconciliation(spark, out))) == Counter(
+        rows_of_spark(reconcile(t.claims, partial)))
+    jobs.compact_reconciliation(spark, out)
     assert Counter(rows_of_spark(jobs.current_reconciliation(spark, out))) == Counter(
         rows_of_spark(reconcile(t.claims, partial)))
     rest = read_stream(spark, f"{feed}/part00[1-6]", INVOICES, max_files_per_trigger=2)
