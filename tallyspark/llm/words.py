@@ -9,8 +9,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 4_000_000
 
 
 class WordMemo:
@@ -26,7 +27,7 @@ class WordMemo:
         self.young: dict = {}
         self.old: dict = {}
 
-    def load(self, words: list) -> dict:
+    def load(self, words: Iterable) -> dict:
         """A dictionary that holds the value of every word in ``words``."""
         if len(self.young) > self.limit:
             self.young, self.old = {}, self.young
@@ -40,7 +41,7 @@ class WordMemo:
 
 def slices(batch: pa.RecordBatch, text: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part holds about ``size`` bytes of text, one row at least."""
-    lengths = pa.compute.fill_null(pa.compute.binary_length(batch.column(text)), 0).to_pylist()
+    lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_pylist()
     start = held = 0
     for at, length in enumerate(lengths):
         if held and held + length > size:
