@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -76,7 +77,7 @@ class LanguageModel:
     def predict(self, texts: list[str | None], memo: WordMemo) -> list[tuple[str, float]]:
         """Language and its probability for each whole text; ``und`` and 0 without a letter."""
         split = [WORDS.findall((text or "").lower()) for text in texts]
-        known = memo.load(word for words in split for word in words)
+        known = memo.load(chain.from_iterable(split))
         found = []
         for words in split:
             if not words or not self.languages:

@@ -14,8 +14,10 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +26,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyspark.llm.words import WordMemo, slices
 from tallyspark.session import run_folder
 
 #: Words whose case and final stop or comma don't change how the rest is encoded.
 PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+#: Words that the tokenizer's normalizer leaves alone and its splitter keeps whole.
+STEM = re.compile(r"[a-zà-öø-ÿ]+")
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -55,27 +60,35 @@ def unpack(packed: bytes, bits: int, start: int, count: int) -> np.ndarray:
 class WordEncoder:
     """The tokenizer's ids of whole texts, put together from those of their words.
 
-    For tokenizers that drop white space, so that words are encoded alone.
+    For byte-level tokenizers that lower the case and drop white space, so that
+    words are encoded alone.  Plain lower-case words go straight to the model.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        level = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.level = {ord(c): level.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xC0, 0x100))}
         self.stems = WordMemo(self._encode)
         self.words = WordMemo(self._lookup)
 
     def _encode(self, words: list[str]) -> Iterator[bytes]:
-        for encoding in self.tokenizer.encode_batch_fast(words, add_special_tokens=False):
-            yield np.array(encoding.ids, "<u4").tobytes()
+        tokenize = self.tokenizer.model.tokenize
+        others = [word for word in words if not STEM.fullmatch(word)]
+        found = {word: array("I", encoding.ids).tobytes() for word, encoding in
+                 zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False))}
+        for word in words:
+            yield (found[word] if word in found else
+                   array("I", [token.id for token in tokenize(word.translate(self.level))]).tobytes())
 
     def _lookup(self, words: list[str]) -> Iterator[bytes]:
         parts = [(m[1].lower(), m[2]) if (m := PLAIN.fullmatch(word)) else (word, "") for word in words]
-        known = self.stems.load(part for pair in parts for part in pair)
+        known = self.stems.load(chain.from_iterable(parts))
         return (known[stem] + known[stop] for stem, stop in parts)
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids of each text as little-endian 32-bit integers; null counts as empty."""
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        known = self.words.load(word for words in split for word in words)
+        known = self.words.load(chain.from_iterable(split))
         for words in split:
             yield b"".join(map(known.__getitem__, words))
 

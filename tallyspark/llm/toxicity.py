@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 from math import exp
 
 import numpy as np
@@ -81,7 +82,7 @@ class ToxicityModel:
     def scores(self, texts: list[str | None], memo: WordMemo) -> list[float]:
         """Probability that each whole text is toxic; a text without words has that of the bias."""
         split = [(text or "").lower().split() for text in texts]
-        known = memo.load(word for words in split for word in words)
+        known = memo.load(chain.from_iterable(split))
         sums = [self.bias + sum(map(known.__getitem__, words)) / max(1, len(words)) for words in split]
         return [1 / (1 + exp(-min(max(value, -30.0), 30.0))) for value in sums]
 

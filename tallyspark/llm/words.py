@@ -7,6 +7,7 @@ operators that work word by word compute each word once per Python worker.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import filterfalse
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -31,7 +32,7 @@ class WordMemo:
         """A dictionary that holds the value of every word in ``words``."""
         if len(self.young) > self.limit:
             self.young, self.old = {}, self.young
-        unseen = set(words).difference(self.young)
+        unseen = set(filterfalse(self.young.__contains__, words))
         self.young.update([(w, self.old[w]) for w in unseen if w in self.old])
         new = [w for w in unseen if w not in self.old]
         if new:
