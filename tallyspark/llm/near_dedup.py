@@ -32,7 +32,7 @@ from tallyspark.llm.shingles import shingle_set, signature
 from tallyspark.llm.tables import stored
 from tallyspark.operators.graphs import connected_components
 
-BLOCK_DOCS = 256
+BLOCK_DOCS = 512
 BLOCK_SHINGLES = 250_000
 
 
@@ -189,7 +189,7 @@ def _block_links(postings: DataFrame, components: DataFrame, texts: DataFrame, w
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle_words: int = 5, similarity: float = 0.8,
-                          coordinates: int = 24) -> DataFrame:
+                          coordinates: int = 48) -> DataFrame:
     """Groups of documents connected by links of at least ``similarity`` (Jaccard).
 
     Returns one row for each row of ``docs``: the id, ``n_shingles`` (size of
