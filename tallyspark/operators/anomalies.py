@@ -6,9 +6,9 @@ z-scores: distance from the median in units of the scaled median absolute
 deviation (MAD).  Medians and MADs come from approximate percentile sketches
 merged across tasks, so even a claim with a tenth of all transactions is
 summarised without gathering its rows.  A transaction is flagged when either
-score exceeds the threshold (3.5, a common cut-off for robust z-scores);
-a score is only computed for groups of at least ``min_group`` transactions,
-since a MAD over a handful of values is too unstable to rely on.
+score exceeds the threshold (3.5, a common cut-off for robust z-scores).  The
+MAD of a handful of values is unstable, so each group's is drawn towards that
+of the wider group, the more so the fewer values it has.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 MAD_SCALE = 1.4826  # makes the MAD estimate the standard deviation for normal data
 THRESHOLD = 3.5
+PRIOR_VALUES = 10  # values that the wider group's spread counts for
 
 
 def _robust(df: DataFrame, keys: list[str], value: str, prefix: str) -> DataFrame:
@@ -31,25 +32,42 @@ def _robust(df: DataFrame, keys: list[str], value: str, prefix: str) -> DataFram
     return med.join(dev, on=keys, how="inner")
 
 
-def _z(value: str, prefix: str) -> F.Column:
-    spread = F.col(f"{prefix}_mad") * F.lit(MAD_SCALE)
+def _blended(own: str, wider: str) -> F.Column:
+    """Spread of a group, drawn towards that of a wider one the fewer values it has."""
+    weight = F.col(f"{own}_n") / (F.col(f"{own}_n") + F.lit(PRIOR_VALUES))
+    return (weight * F.col(f"{own}_mad") + (1 - weight) * F.col(f"{wider}_mad")) * F.lit(MAD_SCALE)
+
+
+def _z(value: str, prefix: str, spread: F.Column) -> F.Column:
     return F.when(spread > 0, F.abs(F.col(value) - F.col(f"{prefix}_median")) / spread)
 
 
+def _key(column: str) -> F.Column:
+    """A text that is equal for equal values, NULL among them."""
+    return F.coalesce(F.concat(F.lit("="), F.col(column)), F.lit(""))
+
+
 def invoice_amount_anomalies(claims: DataFrame, invoices: DataFrame,
-                             threshold: float = THRESHOLD, min_group: int = 20) -> DataFrame:
-    """Transactions with an unusual amount, with both robust scores and the reason."""
+                             threshold: float = THRESHOLD) -> DataFrame:
+    """Transactions with an unusual amount, with both robust scores and the reason.
+
+    Every transaction with an amount is scored against its provider and bill
+    type (NULL is a provider and a bill type of its own), and against its claim
+    where it names one.
+    """
     provider = (claims.where(F.col("claim_id").isNotNull()).groupBy("claim_id")
                 .agg(F.min("provider_name").alias("provider_name")))
     rows = (invoices.where(F.col("transaction_value").isNotNull())
-            .join(provider, on="claim_id", how="inner")
-            .withColumn("_v", F.col("transaction_value").cast("double")))
-    by_group = _robust(rows, ["provider_name", "type_of_bill"], "_v", "grp")
-    by_claim = _robust(rows, ["claim_id"], "_v", "clm")
-    scored = (rows.join(by_group, on=["provider_name", "type_of_bill"], how="left")
-              .join(by_claim, on="claim_id", how="left")
-              .withColumn("group_score", F.when(F.col("grp_n") >= min_group, _z("_v", "grp")))
-              .withColumn("claim_score", F.when(F.col("clm_n") >= min_group, _z("_v", "clm"))))
+            .join(provider, on="claim_id", how="left")
+            .withColumns({"_v": F.col("transaction_value").cast("double"),
+                          "_provider": _key("provider_name"), "_bill": _key("type_of_bill")}))
+    by_bill = _robust(rows, ["_bill"], "_v", "all")
+    by_group = _robust(rows, ["_provider", "_bill"], "_v", "grp")
+    by_claim = _robust(rows.where(F.col("claim_id").isNotNull()), ["claim_id"], "_v", "clm")
+    scored = (rows.join(by_group, on=["_provider", "_bill"], how="left")
+              .join(by_bill, on="_bill", how="left").join(by_claim, on="claim_id", how="left")
+              .withColumn("group_score", _z("_v", "grp", _blended("grp", "all")))
+              .withColumn("claim_score", _z("_v", "clm", _blended("clm", "grp"))))
     over_group = F.coalesce(F.col("group_score") > threshold, F.lit(False))
     over_claim = F.coalesce(F.col("claim_score") > threshold, F.lit(False))
     reason = (F.when(over_group & over_claim, F.lit("provider_and_claim"))

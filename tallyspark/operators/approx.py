@@ -10,12 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.draws import normal, uniform
+from tallyspark.functions.draws import uniform
 from tallyspark.sources.schemas import RECONCILED_COLUMNS
 
-# Exact Bernoulli draws for up to this many identical copies of a row; beyond
-# it the number kept is drawn from the normal approximation of the binomial.
-EXACT_COPY_LIMIT = 4096
+# Copies of a row that are drawn together; more copies make more chunks.
+COPY_CHUNK = 4096
 
 
 def approx_distinct_patients_per_provider(claims: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -49,21 +48,18 @@ def bernoulli_sample(df: DataFrame, fraction: float, seed: int,
     """Keep each row independently with probability ``fraction``, repeatably.
 
     Identical rows are first counted (so a row repeated many times is one
-    group, combined map-side), then the number of copies kept is drawn from
-    hashes of the row, the seed and the copy number.
+    group, combined map-side), then each copy is drawn by a hash of the row,
+    the seed and its number, in chunks of copies.
     """
     cols = columns or df.columns
     copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     row_key = F.xxhash64(*[F.col(c) for c in cols])
-    exact = F.size(F.filter(
-        F.sequence(F.lit(1), F.col("_n").cast("int")),
-        lambda i: uniform(seed, "keep", row_key, i) < F.lit(fraction)))
-    n = F.col("_n").cast("double")
-    approx = F.round(n * fraction + normal(seed, "keep-many", row_key)
-                     * F.sqrt(n * fraction * (1 - fraction)))
-    kept = F.when(F.col("_n") <= EXACT_COPY_LIMIT, exact).otherwise(
-        F.least(F.greatest(approx, F.lit(0.0)), n)).cast("int")
-    return (copies.withColumn("_k", kept).where(F.col("_k") > 0)
+    first = F.col("_chunk") * COPY_CHUNK + 1
+    kept = F.size(F.filter(
+        F.sequence(first, F.least(first + COPY_CHUNK - 1, F.col("_n"))),
+        lambda i: uniform(seed, "keep", row_key, i.cast("int")) < F.lit(fraction)))
+    chunks = F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / COPY_CHUNK))
+    return (copies.withColumn("_chunk", F.explode(chunks)).withColumn("_k", kept).where(F.col("_k") > 0)
             .select(*cols, F.explode(F.array_repeat(F.lit(1), F.col("_k"))).alias("_one"))
             .drop("_one"))
 

@@ -76,9 +76,11 @@ def committed_rows(spark: SparkSession, state_dir: str, kind: str) -> DataFrame:
     """Rows of every batch the ledger names, without the batch column."""
     path = f"{state_dir}/loaded_{kind}"
     ledger = _ledger(spark, state_dir).where(F.col("kind") == kind).select("batch_id").distinct()
+    none = ld.typed_rows(spark.createDataFrame([], LANDING_LINES), kind)
     if not exists(spark, path):
-        return ld.typed_rows(spark.createDataFrame([], LANDING_LINES), kind)
-    loaded = spark.read.parquet(path)
+        return none
+    # Batches whose files were all rejected leave a folder without any file.
+    loaded = spark.read.schema(none.withColumn("batch_id", F.lit("")).schema).parquet(path)
     return loaded.join(ledger, on="batch_id", how="left_semi").drop("batch_id")
 
 

@@ -31,10 +31,11 @@ AMOUNT_COLUMNS = {
 DATE_COLUMNS = {"claims": ["date_of_service"], "invoices": ["invoice_date"]}
 SCHEMAS = {"claims": CLAIMS, "invoices": INVOICES}
 
-# A comma separates fields when an even number of quotes follows it.
-_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_AMOUNT = r"^-?[0-9]+(\.[0-9]+)?$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Each field with the comma before it; the possessive parts never look back, so
+# a line costs time in proportion to its length.
+_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
+_AMOUNT = r"^-?[0-9]+(\.[0-9]+)?\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def kind_of(file_name: Column) -> Column:
@@ -47,12 +48,12 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (file_name, line_no), one trailing CR dropped, with kind."""
     return (lines.dropDuplicates(["file_name", "line_no"])
             .select("file_name", "line_no",
-                    F.regexp_replace("line", "\r$", "").alias("line"),
+                    F.regexp_replace("line", r"\r\z", "").alias("line"),
                     kind_of(F.col("file_name")).alias("kind")))
 
 
 def _unquoted_fields(line: Column) -> Column:
-    raw = F.split(line, _FIELD_SPLIT, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
     return F.transform(raw, lambda f: F.when(
         (F.length(f) >= 2) & f.startswith('"') & f.endswith('"'),
         F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))

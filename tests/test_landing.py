@@ -10,8 +10,10 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyspark.plans import landing as lp
+from tallyspark.sources import landing as ld
 from tallyspark.sources.landing import AMOUNT_COLUMNS, DATE_COLUMNS, LAYOUTS
 from tests.conftest import data_dir
 
@@ -176,3 +178,19 @@ def test_made_up_files_cover_every_rule(spark, tmp_path):
     assert loaded == Counter(typed["claims"])
     assert {r[6] for r in loaded} == {'Oak, "East"', "Elm"}
     assert {r[3] for r in loaded} == {decimal.Decimal("10.01"), decimal.Decimal("1.00")}
+
+
+def test_long_quoted_field_and_two_returns(spark):
+    field = 'a""b' * 5000
+    rows = [("incoming/claims_1_1.csv", 1, "claim_id"), ("incoming/claims_1_1.csv", 2, f'"{field}",x,"","y,z"\r\r')]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    line = ld.distinct_lines(lines).where("line_no = 2").select(ld._unquoted_fields(F.col("line"))).first()[0]
+    assert line[:3] == ['a"b' * 5000, "x", ""] and line[3].startswith('y,z')
+
+
+def test_delivery_of_only_bad_files_runs_twice(spark, scratch):
+    header = ",".join(ld.LAYOUTS["claims"])
+    rows = [("incoming/claims_1_1.csv", 1, header), ("incoming/claims_1_1.csv", 2, "too,few")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    for _ in range(2):
+        assert lp.load_delivered(spark, lines, "claims", f"{scratch}/only-bad").count() == 0

@@ -36,6 +36,16 @@ def test_planted_outliers_are_flagged(spark):
     assert len(ids) <= 6
 
 
+def test_outlier_in_a_small_claim(spark):
+    # Made-up transactions: the group spreads widely, the claims hold three alike each.
+    d = decimal.Decimal
+    rows = [(f"I{i:07d}", f"C{i // 3:06d}", None, d(f"{100 * (i // 3 % 9)}.00") + i % 3, dt.date(2024, 1, 5), "Paid", "ACH",
+             dt.datetime(2024, 1, 6)) for i in range(270)]
+    rows[4] = (*rows[4][:3], d("1900.00"), *rows[4][4:])
+    flagged = anomalies.invoice_amount_anomalies(spark.createDataFrame([], CLAIMS), spark.createDataFrame(rows, INVOICES))
+    assert [r.invoice_id for r in flagged.collect()] == ["I0000004"]
+
+
 def test_anomalies_run_on_tables(spark):
     out = models.invoice_amount_anomalies(spark, data_dir("odd"))
     n = out.count()
