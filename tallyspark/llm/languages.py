@@ -8,6 +8,7 @@ there to shorter ones.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
@@ -29,7 +30,7 @@ UNKNOWN = "und"
 class LanguageModel:
     """Log frequencies per language of words and of n-grams by length, longest first."""
 
-    def __init__(self, languages: list[str], words: dict[str, np.ndarray], grams: list[dict[str, np.ndarray]]):
+    def __init__(self, languages: list[str], words: dict[str, tuple], grams: list[dict[str, tuple]]):
         self.languages, self.words, self.grams = languages, words, grams
 
     @classmethod
@@ -39,13 +40,13 @@ class LanguageModel:
         for text, language in rows:
             texts[language].update(WORDS.findall((text or "").lower()))
 
-        def table(counts: list[Counter], least: int) -> dict[str, np.ndarray]:
+        def table(counts: list[Counter], least: int) -> dict[str, tuple]:
             total = Counter()
             for one in counts:
                 total.update(one)
             kept = [entry for entry, seen in total.most_common(max_entries) if seen >= least]
             sizes = np.array([one.total() + len(kept) + 1 for one in counts], float)
-            return {entry: np.log((np.array([one[entry] for one in counts]) + 0.5) / sizes).astype(np.float32)
+            return {entry: tuple(np.log((np.array([one[entry] for one in counts]) + 0.5) / sizes).tolist())
                     for entry in kept}
 
         grams = []
@@ -62,7 +63,7 @@ class LanguageModel:
 
     def word_scores(self, words: list[str]) -> Iterator[bytes]:
         """Per word its score in each language relative to their mean, as float32 bytes."""
-        nothing = np.zeros(len(self.languages), np.float32).tobytes()
+        nothing = (0.0,) * len(self.languages)
         for word in words:
             found = self.words.get(word)
             if found is None:
@@ -70,9 +71,11 @@ class LanguageModel:
                 for length, table in zip(range(LONGEST, 0, -1), self.grams):
                     hits = [table[g] for at in range(len(marked) - length + 1) if (g := marked[at:at + length]) in table]
                     if hits:
-                        found = sum(hits) / len(hits)
+                        found = [total / len(hits) for total in map(sum, zip(*hits))]
                         break
-            yield nothing if found is None else (found - found.mean()).astype(np.float32).tobytes()
+            scores = found or nothing
+            mean = sum(scores) / max(1, len(scores))
+            yield array("f", [score - mean for score in scores]).tobytes()
 
     def predict(self, texts: list[str | None], memo: WordMemo) -> list[tuple[str, float]]:
         """Language and its probability for each whole text; ``und`` and 0 without a letter."""
