@@ -70,7 +70,7 @@ def test_languages_back_off_to_ngrams(spark):
 
 
 def test_toxicity_reaches_unseen_spellings(spark):
-    rows = [(f"we walk home number {n} today", 0) for n in range(30)] + [(f"we walk home grumbold {n} today", 1) for n in range(30)]
+    rows = [(f"we walk home {n} today", 0) for n in range(30)] + [(f"we walk home grumbold {n} today", 1) for n in range(30)]
     scores = [r.score for r in score_toxicity(_docs(spark, ["we walk home grumboldy today", "we walk home today", None]),
                                               ToxicityModel.train(rows, 0.5)).orderBy("doc_id").collect()]
     assert scores[0] > 0.5 > scores[1] and 0 <= scores[2] <= 1
