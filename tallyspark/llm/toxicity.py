@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, filterfalse
 from math import exp
 
 import numpy as np
@@ -49,31 +49,43 @@ class ToxicityModel:
         classes.  Classes weigh alike in training, and the bias is then moved
         to the true share.
         """
-        counted = [(Counter(text.lower().split()), int(label)) for text, label in rows if text]
-        sizes = np.bincount([label for _, label in counted], minlength=2)
+        texts = [(text, int(label)) for text, label in rows if text]
+        labels = np.array([label for _, label in texts], np.int64)
+        sizes = np.bincount(labels, minlength=2)
         if sizes.min() == 0:
             share = min(max(toxic_share, 1e-3), 1 - 1e-3)
             return cls({}, float(np.log(share / (1 - share))))
-        known = WordMemo(lambda words: map(ngrams, words), len(counted) * 100_000)
-        seen: tuple[Counter, Counter] = (Counter(), Counter())
-        for words, label in counted:
-            table = known.load(words)
-            seen[label].update({g for word in words for g in table[word]})
-        share = {g: ((seen[0][g] + 0.5) / (sizes[0] + 1), (seen[1][g] + 0.5) / (sizes[1] + 1))
-                 for g in {g for part in seen for g, n in part.items() if n > 3}}
-        chosen = sorted(share, key=lambda g: (-abs(share[g][1] - share[g][0]) * abs(np.log(share[g][1] / share[g][0])), g))
-        column = {g: at for at, g in enumerate(chosen[:NGRAMS])}
-        bags = np.zeros((len(counted), len(column)), np.float32)
-        for at, (words, _) in enumerate(counted):
-            scale = PER_WORDS / max(1, words.total())
-            for word, times in words.items():
-                for g in known.young[word]:
-                    if g in column:
-                        bags[at, column[g]] += times * scale
-        labels = np.array([label for _, label in counted])
+        # Words and n-grams are numbered, so that a sample of many rare words stays small.
+        numbers: dict[str, int] = {}
+        words, grams = {}, []
+        counted = []
+        for text, _ in texts:
+            times = Counter(text.lower().split())
+            for word in filterfalse(words.__contains__, times):
+                words[word] = len(grams)
+                grams.append(np.array([numbers.setdefault(g, len(numbers)) for g in ngrams(word)], np.int32))
+            counted.append((np.array([words[word] for word in times], np.int32),
+                            np.array(list(times.values()), np.float32)))
+        seen = np.zeros((2, len(numbers)), np.int64)
+        for (held, _), label in zip(counted, labels):
+            if len(held):
+                seen[label, np.unique(np.concatenate([grams[word] for word in held]))] += 1
+        clean, toxic = (seen + 0.5) / (sizes[:, None] + 1)
+        worth = np.abs(toxic - clean) * np.abs(np.log(toxic / clean))
+        frequent = seen.max(axis=0) > 3
+        chosen = sorted((-worth[at], g) for g, at in numbers.items() if frequent[at])[:NGRAMS]
+        column = np.full(len(numbers), -1)
+        column[[numbers[g] for _, g in chosen]] = np.arange(len(chosen))
+        places = [at[at >= 0] for at in (column[held] for held in grams)]
+        bags = np.zeros((len(counted), len(chosen)), np.float32)
+        for bag, (held, times) in zip(bags, counted):
+            if len(held):
+                found = [places[word] for word in held]
+                shares = np.repeat(times * (PER_WORDS / times.sum()), [len(at) for at in found])
+                bag[:] = np.bincount(np.concatenate(found), shares, len(chosen))
         difference, bias = _fit(bags, labels, len(labels) / (2 * sizes[labels]))
         prior = np.log(max(toxic_share, 1e-3) / max(1 - toxic_share, 1e-3))
-        return cls({g: float(difference[at]) for g, at in column.items()}, float(bias + prior))
+        return cls({g: float(weight) for (_, g), weight in zip(chosen, difference)}, float(bias + prior))
 
     def word_weights(self, words: list[str]) -> list[float]:
         get = self.weights.get
@@ -88,10 +100,13 @@ class ToxicityModel:
 
 
 def _fit(bags: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, float]:
-    """Train vectors and softmax together (Adam, whole sample a step); their product per n-gram."""
+    """Train vectors and softmax together (Adam, whole sample a step); their product per n-gram.
+
+    ``bags`` is scaled in place.
+    """
     draw = np.random.default_rng(7)
-    spread = 1 / np.sqrt(1 + (bags**2).mean(axis=0))
-    bags = bags * spread
+    spread = 1 / np.sqrt(1 + np.einsum("ij,ij->j", bags, bags) / len(bags))
+    bags *= spread
     values = [draw.normal(0, 0.1, (bags.shape[1], DIMENSIONS)).astype(np.float32),
               draw.normal(0, 0.1, (DIMENSIONS, 2)).astype(np.float32), np.zeros(2, np.float32)]
     moments = [(np.zeros_like(v), np.zeros_like(v)) for v in values]
