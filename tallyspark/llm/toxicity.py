@@ -158,8 +158,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text scores below ``threshold``, all columns as they are."""
     @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         memo = WordMemo(model.word_weights)
-        return pa.array(model.scores(texts.to_pylist(), memo), pa.float64())
+        for texts in batches:
+            parts = slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text")
+            yield pa.array([one for part in parts for one in model.scores(part.column("text").to_pylist(), memo)],
+                           pa.float64())
 
     return docs.where(score(F.col(text_col)) < threshold)
