@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.operators.hot_keys import join_per_key
 from tallyspark.operators.reconcile import reconcile
 from tallyspark.sources.schemas import CLAIM_COLUMNS, INVOICE_CONTENT_COLUMNS, TOTAL
 
@@ -92,7 +93,7 @@ def check_invoices(invoices: DataFrame, claims: DataFrame) -> DataFrame:
     per_claim = (claims.where(F.col("claim_id").isNotNull()).groupBy("claim_id")
                  .agg(F.max("date_of_service").alias("_latest_service"))
                  .withColumn("_known_claim", F.lit(True)))
-    j = invoices.join(per_claim, on="claim_id", how="left")
+    j = join_per_key(invoices, per_claim, "claim_id")
     bill, pay = F.col("type_of_bill"), F.col("payment_status")
     issues = _issues(
         ("null_claim_id", F.col("claim_id").isNull()),

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.operators.hot_keys import join_per_key
 from tallyspark.sources.schemas import (
     CLAIMS,
     MONEY,
@@ -118,13 +119,14 @@ def orphan_invoices(claims: DataFrame, invoices: DataFrame) -> DataFrame:
 
     ``null_claim_id`` for a NULL key, ``unknown_claim`` for a key equal to no
     claim key.  Unknown keys are found among the distinct invoice keys first;
-    the transactions are then matched against that (usually small) set, which
-    adaptive execution broadcasts when its measured size allows.
+    the transactions are then matched against that (usually small) set, and
+    those of frequent keys are not shuffled.
     """
     keys = claims.select("claim_id").where(F.col("claim_id").isNotNull()).distinct()
     unknown_keys = (invoices.select("claim_id").where(F.col("claim_id").isNotNull()).distinct()
-                    .join(keys, on="claim_id", how="left_anti"))
-    unknown = (invoices.join(unknown_keys, on="claim_id", how="left_semi")
+                    .join(keys, on="claim_id", how="left_anti")
+                    .withColumn("_unknown", F.lit(True)))
+    unknown = (join_per_key(invoices, unknown_keys, "claim_id").where("_unknown")
                .withColumn("reason", F.lit("unknown_claim")))
     nulls = (invoices.where(F.col("claim_id").isNull())
              .withColumn("reason", F.lit("null_claim_id")))
