@@ -135,11 +135,20 @@ def near_miss_claim_keys(invoices: DataFrame, claims: DataFrame) -> DataFrame:
             .select("invoice_claim_id", "claim_id", "invoice_rows", "total_value"))
 
 
+def lower_each(text: Column) -> Column:
+    """Unicode simple lower case: each character alone becomes one character.
+
+    Lower-casing whole text depends on a sigma's place in its word and turns a
+    dotted capital I into two characters.
+    """
+    return F.array_join(F.transform(F.split(text, ""), lambda one: F.substring(F.lower(one), 1, 1)), "")
+
+
 def provider_name_variants(claims: DataFrame) -> DataFrame:
     """Raw provider names sharing a trimmed, lower-cased form with another."""
     raw = (claims.where(F.col("provider_name").isNotNull()).groupBy("provider_name")
            .agg(F.count(F.lit(1)).alias("rows")))
-    norm = F.lower(F.regexp_replace("provider_name", r"(?U)^\s+|\s+$", ""))
+    norm = lower_each(F.regexp_replace("provider_name", r"(?U)^\s+|\s+$", ""))
     named = raw.withColumn("normalised", norm)
     shared = (named.groupBy("normalised").agg(F.count(F.lit(1)).alias("_spellings"))
               .where(F.col("_spellings") >= 2).select("normalised"))

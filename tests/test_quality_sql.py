@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from tallyspark.operators import quality
 from tallyspark.plans import quality as qp
 from tests.conftest import assert_same_rows, data_dir, duck
 
@@ -35,3 +36,12 @@ def test_provider_name_variants(spark, sf):
                    if len(forms[n.strip().lower()]) >= 2)
     got = Counter(tuple(r) for r in qp.provider_name_variants(spark, folder).collect())
     assert got == want
+
+
+def test_provider_names_are_lower_cased_by_character(spark):
+    # Made-up names: a final capital sigma, a dotted capital I and a letter beyond 16 bits.
+    names = ["ΟΔΟΣ", "οδοσ", "İzmir", "izmir", " \U00010400b", "\U00010428B", "οδος", ""]
+    claims = spark.createDataFrame([(n,) for n in names], "provider_name string")
+    found = {r.provider_name: r.normalised for r in quality.provider_name_variants(claims).collect()}
+    assert found == {"ΟΔΟΣ": "οδοσ", "οδοσ": "οδοσ", "İzmir": "izmir", "izmir": "izmir",
+                     " \U00010400b": "\U00010428b", "\U00010428B": "\U00010428b"}
