@@ -1,12 +1,13 @@
 """Keep the reconciliation current as invoices arrive, one day per batch.
 
-Each batch is one calendar day of ``received_at``.  A run processes every
-day after the last one recorded in the batch ledger, in day order: per claim
-and day it sums the new transactions, adds them to the claim's total as of
-the previous batch, and writes new versions of just the touched claims,
-keyed by day, into the run's own folder.  Only then are the days appended to
-the ledger with the run id, and readers only read runs the ledger names, so
-a stopped run is ignored and its days are redone by the next run: nothing is
+Each batch is one calendar day of ``received_at``.  A run processes the last
+day recorded in the batch ledger again, as more of its invoices may have
+arrived, and every day after it, in day order: per claim and day it sums the
+transactions, adds them to the claim's total as of the previous batch, and
+writes new versions of just the touched claims, keyed by day, into the run's
+own folder.  Only then are the days appended to the ledger with the run id,
+and readers take each day from the last run the ledger names for it, so a
+stopped run is ignored and its days are redone by the next run: nothing is
 counted twice.  Many pending days are processed together in one job, which
 keeps catch-up fast while every day's state stays readable.
 """
@@ -26,11 +27,19 @@ from tallyspark.sources.schemas import CLAIM_COLUMNS, TOTAL
 from tallyspark.sources.tables import Tables
 
 KEY = "batch_day"
+# Compactions recorded under another name may hold a day that was still open.
+COMPACTIONS = "closed_day_compactions"
 
 
 def ledger(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """Every recorded day with the last run that processed it."""
     path = f"{state_dir}/batches"
-    return spark.read.parquet(path) if vs.exists(spark, path) else None
+    if not vs.exists(spark, path):
+        return None
+    # Entries written before days were processed again have no ``seq``.
+    seq = F.coalesce("seq", F.lit(0))
+    return (spark.read.schema(f"{KEY} date, run string, seq bigint").parquet(path)
+            .groupBy(KEY).agg(F.max_by("run", seq).alias("run"), F.max(seq).alias("seq")))
 
 
 def processed_through(spark: SparkSession, state_dir: str) -> dt.date | None:
@@ -40,7 +49,7 @@ def processed_through(spark: SparkSession, state_dir: str) -> dt.date | None:
 
 def _compaction(spark: SparkSession, state_dir: str, upto: dt.date | None):
     """The latest compaction covering no day after ``upto``, or None."""
-    path = f"{state_dir}/compactions"
+    path = f"{state_dir}/{COMPACTIONS}"
     if not vs.exists(spark, path):
         return None
     done = spark.read.parquet(path)
@@ -66,34 +75,40 @@ def current(spark: SparkSession, state_dir: str, upto: dt.date | None = None) ->
 
 
 def compact(spark: SparkSession, state_dir: str) -> None:
-    """Write the current table as a new starting point and record it.
+    """Write the table before the last recorded day as a new starting point and record it.
 
-    Later reads start from it instead of replaying every version; nothing is
-    deleted, so earlier days stay readable from the original base.
+    The last day is left out because the next run processes it again.  Later
+    reads start from the written table instead of replaying every version;
+    nothing is deleted, so earlier days stay readable from the original base.
     """
-    through = processed_through(spark, state_dir)
-    if through is None:
+    last = processed_through(spark, state_dir)
+    if last is None:
         return
+    through = last - dt.timedelta(days=1)
     run = uuid.uuid4().hex
-    current(spark, state_dir).write.parquet(f"{state_dir}/compacted/{run}")
+    current(spark, state_dir, through).write.parquet(f"{state_dir}/compacted/{run}")
     last = _compaction(spark, state_dir, None)
     seq = 1 if last is None else last["seq"] + 1
     (spark.createDataFrame([(run, through, seq)], "run string, through date, seq bigint")
-     .write.mode("append").parquet(f"{state_dir}/compactions"))
+     .write.mode("append").parquet(f"{state_dir}/{COMPACTIONS}"))
 
 
 def process(spark: SparkSession, claims: DataFrame, invoices: DataFrame, state_dir: str,
             through: dt.date | None = None) -> None:
-    """Process every pending day up to ``through`` (all pending days when None)."""
+    """Process the last recorded day again and every later one up to ``through`` (all when None).
+
+    ``invoices`` holds all invoices of these days, also those of earlier runs.
+    """
     claims = claims.select(*CLAIM_COLUMNS)
     if not vs.exists(spark, f"{state_dir}/base"):
         start = claims.withColumn("total_transaction_value", zero())
         vs.write_base(classify(start), state_dir)
-    done = processed_through(spark, state_dir)
+    batches = ledger(spark, state_dir)
+    done, seq = (None, None) if batches is None else batches.agg(F.max(KEY), F.max("seq")).first()
     day = F.to_date("received_at")
     pending = invoices.withColumn(KEY, day)
     if done is not None:
-        pending = pending.where(F.col(KEY) > F.lit(done))
+        pending = pending.where(F.col(KEY) >= F.lit(done))
     if through is not None:
         pending = pending.where(F.col(KEY) <= F.lit(through))
     keys = claims.select("claim_id").where(F.col("claim_id").isNotNull()).distinct()
@@ -101,7 +116,7 @@ def process(spark: SparkSession, claims: DataFrame, invoices: DataFrame, state_d
               .groupBy("claim_id", KEY)
               .agg(F.coalesce(F.sum("transaction_value"), zero()).alias("_delta"))
               .join(keys, on="claim_id", how="left_semi"))
-    before = (current(spark, state_dir)
+    before = (current(spark, state_dir, done and done - dt.timedelta(days=1))
               .select("claim_id", "total_transaction_value").dropDuplicates(["claim_id"])
               .withColumnRenamed("total_transaction_value", "_before"))
     upto = (Window.partitionBy("claim_id").orderBy(KEY)
@@ -113,7 +128,8 @@ def process(spark: SparkSession, claims: DataFrame, invoices: DataFrame, state_d
     rows = classify(claims.join(totals, on="claim_id", how="inner"))
     run = uuid.uuid4().hex
     vs.write_versions(rows, state_dir, KEY, run)
-    (pending.select(KEY).distinct().withColumn("run", F.lit(run))
+    (pending.select(KEY).distinct()
+     .select(KEY, F.lit(run).alias("run"), F.lit((seq or 0) + 1).cast("bigint").alias("seq"))
      .write.mode("append").parquet(f"{state_dir}/batches"))
 
 

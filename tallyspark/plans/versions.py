@@ -5,8 +5,8 @@ The stored table is a ``base`` (every claim, as first reconciled) plus
 claims that batch touched, tagged with the batch key and written in one
 folder per run.  The current table is, per claim_id, the rows of its latest
 version (or the base when it has none).  A run's folder is only read once
-the caller has committed the run (readers pass the committed run ids), so a
-run stopped half-way is ignored and simply redone.
+the caller has committed the run (readers pass the run to read for each
+batch), so a run stopped half-way is ignored and simply redone.
 """
 
 from __future__ import annotations
@@ -58,7 +58,7 @@ def current(spark: SparkSession, state_dir: str, key: str, upto=None,
             after=None) -> DataFrame:
     """The table as of the latest batch (or batch key ``upto``).
 
-    ``committed`` is a frame with a ``run`` column naming the runs to read;
+    ``committed`` names for each batch ``key`` the ``run`` to read it from;
     without it every run folder is read.  ``base_path`` and ``after`` start
     from a compacted table holding every batch up to ``after``.
     """
@@ -69,8 +69,10 @@ def current(spark: SparkSession, state_dir: str, key: str, upto=None,
         return base.drop(key)
     versions = spark.read.parquet(f"{state_dir}/versions")
     if committed is not None:
-        runs = committed.select(F.col("run").cast(versions.schema["run"].dataType)).distinct()
-        versions = versions.join(runs, on="run", how="left_semi")
+        runs = committed.select(F.col("run").cast(versions.schema["run"].dataType).alias("_run"),
+                                F.col(key).alias("_key"))
+        versions = versions.join(runs, (F.col("run") == F.col("_run"))
+                                 & F.col(key).eqNullSafe(F.col("_key")), "left_semi")
     versions = versions.drop("run")
     if after is not None:
         versions = versions.where(F.col(key) > F.lit(after))

@@ -67,3 +67,18 @@ def test_compaction_keeps_every_day_readable(spark, tmp_path):
         cutoff = t.invoices.where(F.to_date("received_at") <= F.lit(day))
         assert Counter(rows_of_spark(inc.current(spark, state, upto=day))) == Counter(
             rows_of_spark(reconcile(t.claims, cutoff))), day
+
+
+def test_invoices_arriving_later_the_same_day_count(spark, tmp_path):
+    t = Tables(spark, data_dir("odd"))
+    state = str(tmp_path / "state")
+    day = t.invoices.groupBy(F.to_date("received_at")).count().orderBy(F.desc("count")).first()[0]
+    cuts = [dt.datetime.combine(day, dt.time(hour)) for hour in (9, 12, 18)]
+    for cut in [*cuts, None]:
+        arrived = t.invoices if cut is None else t.invoices.where(F.col("received_at") < F.lit(cut))
+        inc.process(spark, t.claims, arrived, state)
+        want = Counter(rows_of_spark(reconcile(t.claims, arrived)))
+        assert Counter(rows_of_spark(inc.current(spark, state))) == want, cut
+        if cut == cuts[1]:
+            inc.compact(spark, state)
+            assert Counter(rows_of_spark(inc.current(spark, state))) == want
