@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyspark.llm.exact_dedup import drop_exact_copies
 from tallyspark.llm.near_dedup import drop_near_duplicates
 from tallyspark.llm.pieces import encode_pieces
-from tallyspark.llm.source_mix import mix_sources
+from tallyspark.llm.source_mix import REPEATS, mix_sources
 from tallyspark.llm.tables import stored
 from tallyspark.llm.toxicity import drop_toxic, train_toxicity
 from tallyspark.sources.tables import table_path
@@ -36,7 +36,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def with_mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as their source's weight in the mixture asks for."""
-    return mix_sources(docs).select("document.*")
+    return mix_sources(docs, repeats=REPEATS).select("document.*")
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

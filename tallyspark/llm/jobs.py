@@ -35,7 +35,7 @@ def shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of a training mixture with evened-out sources, in issuing order by ``progress``."""
-    mixture = source_mix.mix_sources(_table(spark, data_dir, "documents"))
+    mixture = source_mix.mix_sources(_table(spark, data_dir, "documents"), repeats=source_mix.REPEATS)
     return mixture.select(F.col("document.doc_id").alias("doc_id"), "source", "tokens", "pass", "progress")
 
 

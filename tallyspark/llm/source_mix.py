@@ -3,14 +3,15 @@
 A source with a share ``p`` of all tokens gets a weight in proportion to
 ``p ** exponent``.  The exponent is bisected between 0 (all sources alike) and
 1 (as they come) until the weights have a wanted entropy or repeat no source
-more often than allowed.  Each source then issues its documents in passes over
+more often than allowed.  If both are wanted, a source that would be repeated
+too often stays at its limit, and the others share what it leaves by their
+weights.  Each source then issues its documents in passes over
 its blocks, every pass in another order, until its part of the budget is used.
 """
 
 from __future__ import annotations
 
-from math import exp, log
-
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +19,8 @@ from tallyspark.llm.tables import stored
 
 BLOCK_DOCS = 2_000
 STEPS = 24
+# Up to about four passes, repeated text still teaches a model nearly as much as new text.
+REPEATS = 4.0
 
 
 def _tokens(text: F.Column) -> F.Column:
@@ -25,33 +28,50 @@ def _tokens(text: F.Column) -> F.Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long") + 1
 
 
-def mixing_exponent(totals: DataFrame, budget: int, evenness: float | None, repeats: float | None) -> float:
-    """The largest exponent whose weights reach the wanted entropy, or the
-    smallest that keeps every source within the allowed repeats.
+def mixing_weights(tokens: np.ndarray, sources: np.ndarray, budget: int, evenness: float | None,
+                   repeats: float | None) -> tuple[float, float]:
+    """The exponent and factor by which sources share the budget.
 
-    ``totals`` has one row a source with its ``tokens``.  Each step sums over
-    the sources as a Spark job, so their number is not bounded by the driver.
+    ``tokens`` are the different sizes of sources in ascending order and
+    ``sources`` says how many have each.  A source is due ``factor * (its
+    tokens / the most tokens) ** exponent``, but at most ``repeats`` times its
+    tokens.  The exponent is the largest that reaches the wanted entropy, or
+    without one the smallest that keeps every source within the repeats.
     """
-    if (evenness is None) == (repeats is None):
-        raise ValueError("give either evenness or repeats")
-    sources, scale, least = totals.agg(F.count(F.lit(1)), F.max("tokens"), F.min("tokens")).first()
-    if sources < 2:
-        return 1.0
+    if evenness is None and repeats is None:
+        raise ValueError("give evenness, repeats or both")
+    limit = tokens * (np.inf if repeats is None else repeats)
+    # What the smaller sizes take when they are at their limit.
+    taken = np.concatenate([[0.0], np.cumsum(sources * limit)[:-1]])
+
+    def factor(exponent: float) -> float:
+        weight = (tokens / tokens[-1]) ** exponent
+        factors = (budget - taken) / np.cumsum((sources * weight)[::-1])[::-1]
+        within = factors * weight <= limit
+        return float(factors[within.argmax()]) if within.any() else np.inf
+
+    def entropy(exponent: float) -> float:
+        due = np.minimum(factor(exponent) * (tokens / tokens[-1]) ** exponent, limit)
+        part = due / (sources * due).sum()
+        return float(-(sources * part * np.log(part)).sum())
 
     def meets(exponent: float) -> bool:
-        part = F.pow(F.col("tokens") / scale, F.lit(exponent))
-        total, logs = totals.agg(F.sum(part), F.sum(part * F.log(part))).first()
         if evenness is not None:
-            return log(total) - logs / total >= evenness * log(sources)
-        return exp(exponent * log(least / scale)) / total * budget / least <= repeats
+            return entropy(exponent) >= evenness * highest
+        weight = (tokens / tokens[-1]) ** exponent
+        return bool(weight[0] / (sources * weight).sum() * budget <= limit[0])
 
+    highest = entropy(0.0)
     good, bad = (0.0, 1.0) if evenness is not None else (1.0, 0.0)
-    if meets(bad):
-        return bad
-    for _ in range(STEPS):
-        middle = (good + bad) / 2
-        good, bad = (middle, bad) if meets(middle) else (good, middle)
-    return good
+    if sources.sum() < 2:
+        good = 1.0
+    elif meets(bad):
+        good = bad
+    else:
+        for _ in range(STEPS):
+            middle = (good + bad) / 2
+            good, bad = (middle, bad) if meets(middle) else (good, middle)
+    return good, factor(good)
 
 
 def mix_sources(docs: DataFrame, source_col: str = "source", id_col: str = "doc_id", text_col: str = "text",
@@ -59,9 +79,11 @@ def mix_sources(docs: DataFrame, source_col: str = "source", id_col: str = "doc_
                 seed: int = 0) -> DataFrame:
     """Documents drawn so that every source has its weight in the token budget.
 
-    ``budget`` defaults to the tokens of all documents.  ``evenness`` is the
-    wanted entropy as a share of the highest possible; ``repeats`` instead
-    limits how often a source may be issued.  Returns ``document`` (the whole
+    ``budget`` defaults to the tokens of all documents.  ``repeats`` limits how
+    often a source may be issued, and ``evenness`` is the wanted entropy as a
+    share of the highest possible within that limit.  If the limit does not
+    allow the whole budget, every source is issued as often as it allows.
+    Returns ``document`` (the whole
     row), ``source``, ``tokens``, ``pass`` (from 0) and ``progress``: the part
     of the source's budget issued before the document's block.  Reading in
     order of ``progress`` meets every source in its weight throughout.
@@ -76,13 +98,16 @@ def mix_sources(docs: DataFrame, source_col: str = "source", id_col: str = "doc_
     sized = stored(rows.select("group", "tokens", "draw"), "source-mix")
     totals = stored(sized.groupBy("group").agg(F.sum("tokens").alias("tokens"), F.count(F.lit(1)).alias("docs")),
                     "source-mix")
-    everything, largest = totals.agg(F.sum("tokens"), F.max("tokens")).first()
-    budget = budget or everything or 0
-    exponent = mixing_exponent(totals, budget, evenness, repeats)
-    part = F.pow(F.col("tokens") / F.lit(largest or 1), F.lit(exponent))
-    shares = totals.agg(F.sum(part)).first()[0] or 1.0
+    # Different sizes are few: n of them need n * n / 2 tokens.
+    sizes = totals.groupBy("tokens").agg(F.count(F.lit(1)).alias("sources")).orderBy("tokens").toArrow()
+    tokens, sources = (sizes.column(name).to_numpy() for name in ("tokens", "sources"))
+    budget = budget or int((tokens * sources).sum())
+    exponent, factor = mixing_weights(tokens, sources, budget, evenness, repeats) if len(tokens) else (1.0, 0.0)
+    due = F.round(F.pow(F.col("tokens") / F.lit(float(tokens[-1]) if len(tokens) else 1.0), F.lit(exponent)) * factor)
+    if repeats is not None:
+        due = F.least(due, F.floor(F.col("tokens") * F.lit(float(repeats))).cast("double"))
     plan = stored(totals.select(
-        "group", F.col("tokens").alias("held"), F.round(part / shares * budget).cast("long").alias("due"),
+        "group", F.col("tokens").alias("held"), due.cast("long").alias("due"),
         F.ceil(F.col("docs") / BLOCK_DOCS).alias("blocks")), "source-mix")
 
     def in_blocks(frame: DataFrame) -> DataFrame:

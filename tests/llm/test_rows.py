@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tallyspark.llm.sharding import numbered_shards
-from tallyspark.llm.source_mix import mix_sources
+from tallyspark.llm.source_mix import mix_sources, mixing_weights
 from tallyspark.llm.vector_search import nearest_vectors
 
 
@@ -46,6 +46,18 @@ def test_mixture_limits_repeats(spark):
     assert mix_sources(empty).count() == 0
 
 
+def test_tiny_source_does_not_displace_others(spark):
+    # Three sources of nearly the same size are even enough as they come.
+    assert mixing_weights(np.array([1, 30_000, 40_000]), np.array([1, 2, 1]), 100_001, 0.95, 4.0)[0] == 1.0
+    tokens, sources = np.array([10, 35_087, 333_333]), np.array([1, 19, 1])
+    exponent, factor = mixing_weights(tokens, sources, 1_000_000, 0.95, 4.0)
+    due = np.minimum(factor * (tokens / tokens[-1]) ** exponent, 4 * tokens)
+    alone = mixing_weights(tokens[1:], sources[1:], 1_000_000, 0.95, None)[1]
+    assert due[0] == 40 and abs((due * sources).sum() - 1_000_000) < 1 and abs(due[2] / alone - 1) < 0.001
+    times = Counter(row.document.doc_id for row in mix_sources(_sources(spark), evenness=0.9, repeats=3.0).collect())
+    assert max(times.values()) == 3 and sum(times.values()) > 990
+
+
 def test_nearest_vectors(spark):
     draw = np.random.default_rng(3)
     vectors = draw.normal(0, 0.3, (700, 6)).round(1)
