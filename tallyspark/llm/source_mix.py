@@ -88,13 +88,15 @@ def mix_sources(docs: DataFrame, source_col: str = "source", id_col: str = "doc_
     of the source's budget issued before the document's block.  Reading in
     order of ``progress`` meets every source in its weight throughout.
 
-    A source uses its budget up to less than one document.  Null is a source
-    of its own, rows that repeat an id are issued together, a null text counts
-    as one token, and an empty table gives an empty result.
+    In the block where a source's budget ends, documents that no longer fit are
+    passed over, so what stays unused is less than the shortest of them.  Null
+    is a source of its own, rows that repeat an id are issued together, as are
+    rows without an id that repeat a text, a null text counts as one token, and
+    an empty table gives an empty result.
     """
     source = F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit(""))
     rows = docs.select(F.struct("*").alias("document"), source.alias("group"), _tokens(F.col(text_col)).alias("tokens"),
-                       F.xxhash64(F.col(id_col), F.lit(seed)).alias("draw"))
+                       F.xxhash64(F.when(F.col(id_col).isNull(), F.col(text_col)), id_col, F.lit(seed)).alias("draw"))
     sized = stored(rows.select("group", "tokens", "draw"), "source-mix")
     totals = stored(sized.groupBy("group").agg(F.sum("tokens").alias("tokens"), F.count(F.lit(1)).alias("docs")),
                     "source-mix")
@@ -126,14 +128,19 @@ def mix_sources(docs: DataFrame, source_col: str = "source", id_col: str = "doc_
         .select("group", "block", "pass", (F.col("start") / F.col("due")).alias("progress"),
                 F.when(F.col("start") + F.col("size") > F.col("due"), F.col("due") - F.col("start")).alias("room")),
         "source-mix")
-    # In the block where the budget ends, documents are taken in the order of their draw.
-    running = Window.partitionBy("group", "block").orderBy("draw").rangeBetween(Window.unboundedPreceding, 0)
-    cuts = (in_blocks(sized).join(issued.where("room is not null").select("group", "block", "room"), ["group", "block"])
-            .withColumn("used", F.sum("tokens").over(running)).where("used <= room")
-            .groupBy("group", "block").agg(F.max("draw").alias("cut")))
-    schedule = stored(issued.join(cuts, ["group", "block"], "left")
-                      .where("room is null or cut is not null")
-                      .withColumn("cut", F.when(F.col("room").isNotNull(), F.col("cut"))), "source-mix")
-    return (in_blocks(rows).join(schedule, ["group", "block"]).where("cut is null or draw <= cut")
+    # In the block where the budget ends, documents that still fit are taken in the order of their draw.
+    taken = F.aggregate(
+        F.sort_array(F.collect_list(F.struct("draw", "tokens"))),
+        F.struct(F.col("room"), F.array().cast("array<long>").alias("draws")),
+        lambda so_far, doc: F.when(doc["tokens"] <= so_far["room"], F.struct(
+            (so_far["room"] - doc["tokens"]).alias("room"),
+            F.concat(so_far["draws"], F.array(doc["draw"])).alias("draws"))).otherwise(so_far),
+        lambda so_far: so_far["draws"])
+    ends = (in_blocks(sized).join(issued.where("room is not null").select("group", "block", "room"), ["group", "block"])
+            .groupBy("group", "block", "room", "draw").agg(F.sum("tokens").alias("tokens"))
+            .groupBy("group", "block", "room").agg(taken.alias("taken")))
+    schedule = stored(issued.join(ends, ["group", "block", "room"], "left"), "source-mix")
+    return (in_blocks(rows).join(schedule, ["group", "block"])
+            .where(F.col("room").isNull() | F.array_contains("taken", F.col("draw")))
             .select("document", F.col(f"document.{source_col}").alias("source"), "tokens",
                     F.col("pass").cast("int").alias("pass"), "progress"))

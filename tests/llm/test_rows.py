@@ -58,6 +58,15 @@ def test_tiny_source_does_not_displace_others(spark):
     assert max(times.values()) == 3 and sum(times.values()) > 990
 
 
+def test_mixture_passes_over_documents_that_do_not_fit(spark):
+    rows = [(None if source == 0 else 100 * source + n, f"{source} {n} three" if n else "word " * 199, str(source))
+            for source in range(8) for n in range(51)]
+    used = Counter()
+    for row in mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), budget=800).collect():
+        used[row.source] += row.tokens
+    assert used == {str(source): 100 for source in range(8)}
+
+
 def test_nearest_vectors(spark):
     draw = np.random.default_rng(3)
     vectors = draw.normal(0, 0.3, (700, 6)).round(1)
