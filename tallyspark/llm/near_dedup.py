@@ -47,8 +47,8 @@ def least_matches(coordinates: int, similarity: float, miss: float = 1e-6) -> in
 
 
 def _profiles(docs: DataFrame, width: int, coordinates: int) -> DataFrame:
-    """Per row its set size, a key of the whole set and the signature."""
-    schema = T.StructType([docs.schema["id"], T.StructField("n_shingles", T.LongType()),
+    """Per row its text key, set size, a key of the whole set and the signature."""
+    schema = T.StructType([docs.schema["id"], docs.schema["text_key"], T.StructField("n_shingles", T.LongType()),
                            T.StructField("set_key", T.BinaryType()),
                            T.StructField("signature", T.ArrayType(T.LongType()))])
 
@@ -61,7 +61,7 @@ def _profiles(docs: DataFrame, width: int, coordinates: int) -> DataFrame:
                 keys.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
                 signatures.append(signature(shingles, coordinates).view(np.int64) if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
+                [batch.column("id"), batch.column("text_key"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
                  pa.array(signatures, pa.list_(pa.int64()))], schema.names)
 
     return docs.mapInArrow(profile, schema)
@@ -187,6 +187,10 @@ def _block_links(postings: DataFrame, components: DataFrame, texts: DataFrame, w
     return grouped.groupBy("slot", "value", "low", "high").applyInArrow(compare, schema)
 
 
+def _text_key(text_col: str) -> F.Column:
+    return F.xxhash64(F.col(text_col).cast("binary"))
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle_words: int = 5, similarity: float = 0.8,
                           coordinates: int = 48) -> DataFrame:
@@ -200,10 +204,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     its very shingles, else null.  An empty table gives an empty result; other
     columns are not read.
     """
+    return _groups_by_text(docs, id_col, text_col, shingle_words, similarity, coordinates).drop("text_key")
+
+
+def _groups_by_text(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, similarity: float,
+                    coordinates: int = 48) -> DataFrame:
+    """``near_duplicate_groups`` with a ``text_key`` that tells the texts of an id apart."""
     least = least_matches(coordinates, similarity)
     exact = Fraction(str(similarity))
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    profiles = stored(_profiles(source, shingle_words, coordinates), "near-dedup")
+    profiles = stored(_profiles(source.withColumn("text_key", _text_key("text")), shingle_words, coordinates), "near-dedup")
     classes = (profiles.where("n_shingles > 0").groupBy("set_key")
                .agg(F.min("id").alias("representative")))
     representatives = profiles.join(classes.select("set_key", F.col("representative").alias("id")),
@@ -228,7 +238,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     placed = (classes.join(components.toDF("representative", "component"), "representative", "left")
               .select("set_key", F.coalesce("component", "representative").alias("component_id")))
     return (profiles.join(placed, "set_key", "left")
-            .select(F.col("id").alias(id_col), "n_shingles",
+            .select(F.col("id").alias(id_col), "text_key", "n_shingles",
                     F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id"))
                     .alias("component_id"))
             .withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id"))))
@@ -238,8 +248,10 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """The rows of ``docs`` without those that another document of their group stands for.
 
-    Rows without an id stay.  All columns are kept as they are.
+    Rows without an id stay, and of different texts with one id each follows its
+    own ``kept``.  All columns are kept as they are.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, similarity)
-    dropped = groups.where(~F.col("kept")).select(id_col).distinct()
-    return docs.join(dropped.hint("shuffle_hash"), id_col, "left_anti").select(docs.columns)
+    groups = _groups_by_text(docs, id_col, text_col, shingle_words, similarity)
+    dropped = groups.where(~F.col("kept")).select(F.col(id_col).alias("_dropped_id"), F.col("text_key").alias("_dropped_text"))
+    same = (F.col(id_col) == F.col("_dropped_id")) & (_text_key(text_col) == F.col("_dropped_text"))
+    return docs.join(dropped.distinct().hint("shuffle_hash"), same, "left_anti").select(docs.columns)

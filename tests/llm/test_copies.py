@@ -63,6 +63,12 @@ def test_near_duplicate_groups(spark, width, percent):
     assert {tuple(r) for r in found.collect()} == _groups(TEXTS, width, percent)
 
 
+def test_texts_that_share_an_id_are_dropped_one_by_one(spark):
+    rows = [(1, _words(0, 60)), (5, _words(0, 60)), (5, _words(700, 60)), (None, _words(0, 60))]
+    left = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert left.columns == ["doc_id", "text"] and {tuple(r) for r in left.collect()} == {rows[0], rows[2], rows[3]}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert exact_copies(empty).count() == near_duplicate_groups(empty).count() == 0
