@@ -50,9 +50,11 @@ def duplicate_claim_links(claims: DataFrame, max_days: int = 3) -> DataFrame:
     their service dates are at most ``max_days`` apart.  Linking each claim
     to its predecessor in date order within the same service key gives the
     same components as linking every such pair, without emitting all pairs.
-    Dates are cut into weeks so a heavily repeated service key is spread
-    over many window partitions; the week boundary is bridged by linking
-    each week's last claim to the next week's first.
+    Dates are cut into blocks of a week, or of ``max_days`` if that is longer,
+    so a heavily repeated service key is spread over many window partitions;
+    the block boundary is bridged by linking each block's last claim to the
+    next block's first.  Claims further apart than the next block are more
+    than ``max_days`` apart.
     """
     key = ["patient_id", "provider_name", "charges_amount"]
     rows = (claims.where(F.col("claim_id").isNotNull() & F.col("date_of_service").isNotNull()
@@ -60,19 +62,19 @@ def duplicate_claim_links(claims: DataFrame, max_days: int = 3) -> DataFrame:
                          & F.col("charges_amount").isNotNull())
             .select("claim_id", *key, "date_of_service").distinct()
             .withColumn("_day", F.datediff("date_of_service", F.lit("1970-01-01")))
-            .withColumn("_week", F.floor(F.col("_day") / 7)))
-    week = key + ["_week"]
-    w = Window.partitionBy(*week).orderBy("_day", "claim_id")
+            .withColumn("_block", F.floor(F.col("_day") / max(7, max_days))))
+    block = key + ["_block"]
+    w = Window.partitionBy(*block).orderBy("_day", "claim_id")
     inner = (rows.select("claim_id", "_day", F.lag("claim_id").over(w).alias("_prev"),
                          F.lag("_day").over(w).alias("_prev_day"))
              .where(F.col("_prev").isNotNull() & (F.col("_day") - F.col("_prev_day") <= max_days)
                     & (F.col("_prev") != F.col("claim_id")))
              .select(F.col("_prev").alias("src"), F.col("claim_id").alias("dst")))
-    ends = rows.groupBy(*week).agg(
+    ends = rows.groupBy(*block).agg(
         F.min(F.struct("_day", "claim_id")).alias("_first"),
         F.max(F.struct("_day", "claim_id")).alias("_last"))
-    nxt = ends.select(*key, (F.col("_week") - 1).alias("_week"), F.col("_first").alias("_next"))
-    bridge = (ends.join(nxt, on=week, how="inner")
+    nxt = ends.select(*key, (F.col("_block") - 1).alias("_block"), F.col("_first").alias("_next"))
+    bridge = (ends.join(nxt, on=block, how="inner")
               .where((F.col("_next._day") - F.col("_last._day") <= max_days)
                      & (F.col("_next.claim_id") != F.col("_last.claim_id")))
               .select(F.col("_last.claim_id").alias("src"), F.col("_next.claim_id").alias("dst")))

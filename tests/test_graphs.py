@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -62,6 +63,15 @@ def test_duplicate_claim_groups(spark, sf):
     assert got == want
 
 
+def test_claims_further_apart_than_a_week_are_linked(spark):
+    days = {"a": 6, "b": 15, "c": 26, "d": 36}
+    claims = spark.createDataFrame(
+        [(claim, "p", "q", 1, dt.date(1970, 1, 1) + dt.timedelta(days=day)) for claim, day in days.items()],
+        "claim_id string, patient_id string, provider_name string, charges_amount int, date_of_service date")
+    found = {tuple(r) for r in graphs.duplicate_claim_groups(claims, max_days=10).collect()}
+    assert found == {("a", "a", 2), ("b", "a", 2), ("c", "c", 2), ("d", "c", 2)}
+
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_provider_patient_components(spark, sf):
     folder = data_dir(sf)
