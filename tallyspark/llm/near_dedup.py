@@ -155,14 +155,17 @@ def _block_links(postings: DataFrame, components: DataFrame, texts: DataFrame, w
     group holds about twice a block whatever the size of the posting.
     Postings with the same members are compared once.
     """
+    # Sums tell members apart also where ids repeat; each adds half of the hash, so that none overflows.
+    member = F.xxhash64("id")
     placed = (postings.join(components.toDF("id", "component"), "id", "left")
               .withColumn("component", F.coalesce("component", "id")))
     open_ones = (placed.groupBy("slot", "value")
                  .agg(F.min("component").alias("least"), F.max("component").alias("most"),
                       F.count(F.lit(1)).alias("docs"), F.sum("n_shingles").alias("shingles"),
-                      F.bit_xor(F.xxhash64("id")).alias("members"))
+                      F.sum(F.shiftrightunsigned(member, 32)).alias("high"),
+                      F.sum(member.bitwiseAND(F.lit(0xFFFFFFFF))).alias("low"))
                  .where("least <> most and docs > 2")
-                 .dropDuplicates(["members", "docs", "shingles"])
+                 .dropDuplicates(["high", "low", "docs", "shingles"])
                  .select("slot", "value", F.greatest(F.ceil(F.col("docs") / BLOCK_DOCS),
                                                      F.ceil(F.col("shingles") / BLOCK_SHINGLES)).alias("blocks")))
     block = F.pmod(F.xxhash64("id"), F.col("blocks"))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import hashlib
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import pytest
 
 from tallyspark.llm.exact_dedup import drop_exact_copies, exact_copies
-from tallyspark.llm.near_dedup import drop_near_duplicates, least_matches, near_duplicate_groups
+from tallyspark.llm.near_dedup import _block_links, drop_near_duplicates, least_matches, near_duplicate_groups
+from tallyspark.operators.graphs import connected_components
 
 SCHEMA = "doc_id long, text string, digest string, id long, copies string"
 
@@ -69,6 +71,15 @@ def test_texts_that_share_an_id_are_dropped_one_by_one(spark):
     assert left.columns == ["doc_id", "text"] and {tuple(r) for r in left.collect()} == {rows[0], rows[2], rows[3]}
 
 
+def test_postings_of_repeated_rows_are_all_compared(spark):
+    ids = [1, 2, 3, 4, 5, 6]
+    postings = spark.createDataFrame([((n - 1) // 3, 0, n, 58) for n in ids * 2], "slot int, value long, id long, n_shingles long")
+    texts = spark.createDataFrame([(n, _words(1000 * ((n - 1) // 3) + n, 60).encode()) for n in ids], "id long, text binary")
+    alone = spark.createDataFrame([], "id long, component long")
+    links = connected_components(_block_links(postings, alone, texts, 3, Fraction("0.85")), "a", "b")
+    assert {tuple(r) for r in links.collect()} == {(1, 1), (2, 1), (3, 1), (4, 4), (5, 4), (6, 4)}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert exact_copies(empty).count() == near_duplicate_groups(empty).count() == 0
