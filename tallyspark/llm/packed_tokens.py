@@ -11,6 +11,7 @@ any store that Spark reaches can hold them.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -35,6 +36,13 @@ from tallyspark.session import run_folder
 PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 #: Words that the tokenizer's normalizer leaves alone and its splitter keeps whole.
 STEM = re.compile(r"[a-zà-öø-ÿ]+")
+#: The steps before the model with which the ids of a text are those of its words.
+NORMALIZER = {"type": "Sequence", "normalizers": [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
+SPLITTER = {"type": "Sequence", "pretokenizers": [
+    {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+     "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -93,10 +101,34 @@ class WordEncoder:
             yield b"".join(map(known.__getitem__, words))
 
 
+class TextEncoder:
+    """The ids of whole texts from any tokenizer."""
+
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        """Ids of each text as little-endian 32-bit integers; null counts as empty."""
+        for encoding in self.tokenizer.encode_batch_fast([text or "" for text in texts], add_special_tokens=False):
+            yield array("I", encoding.ids).tobytes()
+
+
+def encodes_words_alone(definition: str) -> bool:
+    """Whether a text's ids are those of its words, so that ``WordEncoder`` can be used."""
+    parts = json.loads(definition)
+    return (parts["normalizer"] == NORMALIZER and parts["pre_tokenizer"] == SPLITTER
+            and not parts.get("truncation") and not parts.get("padding")
+            and not any(token["lstrip"] or token["rstrip"] or token["single_word"] or token["normalized"]
+                        or re.search(r"\s", token["content"]) or PLAIN.fullmatch(token["content"])
+                        for token in parts["added_tokens"]))
+
+
 @lru_cache(maxsize=2)
-def encoder(definition: str) -> WordEncoder:
+def encoder(definition: str) -> WordEncoder | TextEncoder:
     """The encoder of a definition, kept for a Python worker's later tasks."""
-    return WordEncoder(definition)
+    return WordEncoder(definition) if encodes_words_alone(definition) else TextEncoder(definition)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_path: str | None = None, end_id: int = 1,

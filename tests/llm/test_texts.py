@@ -9,10 +9,12 @@ import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyspark.llm.languages import LanguageModel, predict_languages
 from tallyspark.llm.licenses import evaluate, scan_licenses
-from tallyspark.llm.packed_tokens import pack, read_tokens, token_table, unpack
+from tallyspark.llm.packed_tokens import encodes_words_alone, pack, read_tokens, token_table, unpack
 from tallyspark.llm.pieces import codec, encode_pieces, read_model
 from tallyspark.llm.toxicity import ToxicityModel, score_toxicity
 
@@ -40,6 +42,17 @@ def test_packed_tokens(spark):
     assert {tuple(r) for r in read_tokens(token_table(_docs(spark))).collect()} == want
 
 
+def test_packed_tokens_keep_case_and_spaces(spark, tmp_path):
+    fixed = open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8").read()
+    assert encodes_words_alone(fixed)
+    tokenizer = Tokenizer(BPE({c: n for n, c in enumerate(sorted(ByteLevel.alphabet()))}, []))
+    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False)
+    tokenizer.save(str(tmp_path / "bytes.json"))
+    want = {(n, zlib.crc32(np.array([*tokenizer.encode(text or "").ids, 1], "<u4").tobytes())) for n, text in enumerate(ODD)}
+    found = read_tokens(token_table(_docs(spark), str(tmp_path / "bytes.json")))
+    assert {(r.doc_id, r.ids_crc32) for r in found.collect()} == want
+
+
 def test_pieces_match_the_library(spark):
     library = sentencepiece.SentencePieceProcessor(model_proto=read_model(None))
     own = codec(read_model(None))
