@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import exact_dedup, near_dedup, pieces, sharding, source_mix, vector_search
+from tallyspark.llm import byte_pairs, exact_dedup, lexical_search, near_dedup, pieces, sharding, source_mix, vector_search
 from tallyspark.llm import languages as language_model
 from tallyspark.llm import licenses as license_scan
 from tallyspark.llm import packed_tokens as token_files
@@ -73,3 +73,13 @@ def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     return vector_search.nearest_vectors(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def passage_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.ranked_search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the text decoded from them."""
+    return byte_pairs.byte_pair_round_trip(_table(spark, data_dir, "documents"))
