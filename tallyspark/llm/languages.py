@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyspark.llm.samples import held_out, training_rows
+from tallyspark.llm.samples import held_out, training_counts
 from tallyspark.llm.words import WordMemo, slices
 
 WORDS = re.compile(r"[^\W\d_]+")
@@ -27,6 +27,11 @@ LONGEST = 4
 UNKNOWN = "und"
 
 
+def words_of(text: str) -> list[str]:
+    """Lower-cased words of a text, each with a letter: signs such as ² and ½ alone are none."""
+    return [word for word in WORDS.findall(text.lower()) if word.isalpha() or any(map(str.isalpha, word))]
+
+
 class LanguageModel:
     """Log frequencies per language of words and of n-grams by length, longest first."""
 
@@ -34,11 +39,12 @@ class LanguageModel:
         self.languages, self.words, self.grams = languages, words, grams
 
     @classmethod
-    def train(cls, rows: list[tuple[str, str]], languages: list[str], max_entries: int = 20_000) -> LanguageModel:
-        """Fit to (text, language) rows, keeping the commonest ``max_entries`` of each table."""
+    def train(cls, rows: list[tuple[str | dict[str, int], str]], languages: list[str],
+              max_entries: int = 20_000) -> LanguageModel:
+        """Fit to (text or its word counts, language) rows, keeping the commonest ``max_entries`` of each table."""
         texts = {one: Counter() for one in languages}
         for text, language in rows:
-            texts[language].update(WORDS.findall((text or "").lower()))
+            texts[language].update(text if isinstance(text, dict) else words_of(text or ""))
 
         def table(counts: list[Counter], least: int) -> dict[str, tuple]:
             total = Counter()
@@ -79,7 +85,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None], memo: WordMemo) -> list[tuple[str, float]]:
         """Language and its probability for each whole text; ``und`` and 0 without a letter."""
-        split = [WORDS.findall((text or "").lower()) for text in texts]
+        split = [words_of(text or "") for text in texts]
         known = memo.load(chain.from_iterable(split))
         found = []
         for words in split:
@@ -94,11 +100,15 @@ class LanguageModel:
 
 
 def train_languages(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id", text_col: str = "text",
-                    rows_per_class: int = 1_000, max_bytes: int = 10_000) -> LanguageModel:
-    """Model of the documents with a language that are not held out, on a bounded sample of each."""
-    languages = sorted(row[0] for row in docs.where(F.col(lang_col).isNotNull() & ~held_out(id_col))
-                       .select(lang_col).distinct().collect())
-    rows = training_rows(docs, docs, lang_col, languages, id_col, text_col, rows_per_class, max_bytes)
+                    rows_per_class: int = 1_000, max_bytes: int = 32_000_000, max_languages: int = 200) -> LanguageModel:
+    """Model of the documents with a language that are not held out, on a bounded sample of each.
+
+    The sample holds up to ``rows_per_class`` whole documents of each of the
+    ``max_languages`` commonest languages, and about ``max_bytes`` of text in all.
+    """
+    known = docs.where(F.col(lang_col).isNotNull() & ~held_out(id_col)).groupBy(lang_col).count()
+    languages = sorted(row[0] for row in known.orderBy(F.desc("count"), lang_col).limit(max_languages).collect())
+    rows = training_counts(docs, docs, lang_col, languages, id_col, text_col, rows_per_class, max_bytes, words_of)
     return LanguageModel.train(rows, languages)
 
 

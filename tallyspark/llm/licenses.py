@@ -104,17 +104,22 @@ def scan(text: bytes | None) -> tuple[int, int, int | None, int | None, str, str
     words = (text or b"").translate(_LETTERS).split()
     line = b" ".join([b"", *words, b""]).decode("latin-1")
     places, base, labels, score = [], set(), set(), 0.0
+    tagged, before, counted = False, 0, 0  # words that start before place ``counted`` of the line
     for end, (phrase, label) in _automaton().iter(line):
         if phrase == TAG:
-            for tag in _EXPRESSION.finditer(text):
-                if held := evaluate(tag[1].decode("utf-8", "replace")):
-                    score, labels = max(score, held[0]), labels | held[1]
+            tagged = True
             continue
         if phrase in PHRASES:
-            places.append(line.count(" ", 0, end - len(phrase)) - 1)
+            before, counted = before + line.count(" ", counted, end), end
+            places.append(before - phrase.count(" ") - 1)
             base.add(label)
         labels.add(label)
         score = max(score, OBLIGATIONS[label])
+    if tagged:
+        for tag in _EXPRESSION.finditer(text):
+            if held := evaluate(tag[1].decode("utf-8", "replace")):
+                score = max(score, held[0])
+                labels |= held[1]
     return (len(words), len(places), min(places, default=None), max(places, default=None),
             ",".join(sorted(base)), ",".join(sorted(labels)), score)
 

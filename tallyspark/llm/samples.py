@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections import Counter
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 HELD_OUT = 2
 
@@ -13,21 +18,36 @@ def held_out(id_col: str) -> F.Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == HELD_OUT, F.lit(False))
 
 
-def training_rows(docs: DataFrame, labels: DataFrame, label: str, classes: list, id_col: str, text_col: str,
-                  rows_per_class: int, max_bytes: int) -> list[tuple[str, object]]:
-    """(text, label) of at most ``rows_per_class`` documents of each class, none held out.
+def training_counts(docs: DataFrame, labels: DataFrame, label: str, classes: list, id_col: str, text_col: str,
+                    rows_per_class: int, max_bytes: int, words: Callable[[str], list[str]]) -> list[tuple[dict, object]]:
+    """({word: times}, label) of whole documents of each class, none held out.
 
-    Documents over ``max_bytes`` are passed over for training alone, so the
-    sample holds at most ``rows_per_class * len(classes) * max_bytes`` bytes.
+    A class gives its first ``rows_per_class`` documents in an order that
+    depends on the ids' hashes alone, and fewer if their texts pass its share
+    of ``max_bytes`` before; the one that passes it is still taken.  So
+    documents of every length take part.  Words are counted on the executors.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    known = labels.where(~held_out(id_col)).select(F.col(id_col).alias("id"), F.col(label).alias("label"))
-    chosen = None
-    for one in classes:
-        part = known.where(F.col("label") == F.lit(one)).orderBy(F.xxhash64("id"), "id").limit(rows_per_class)
-        chosen = part if chosen is None else chosen.unionByName(part)
-    if chosen is None:
+    if not classes:
         return []
-    rows = (texts.join(F.broadcast(chosen.dropDuplicates(["id"])), "id").where(F.octet_length("text") <= max_bytes)
-            .orderBy(F.xxhash64("id"), "id", "text").limit(rows_per_class * len(classes)))
-    return [(row.text, row.label) for row in rows.collect()]
+    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
+    known = (labels.where(~held_out(id_col) & F.col(label).isin(classes))
+             .select(F.col(id_col).alias("id"), F.col(label).alias("label")))
+    chosen = known.withColumn("row", F.row_number().over(order)).where(F.col("row") <= rows_per_class)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    sizes = texts.join(F.broadcast(chosen.dropDuplicates(["id"])), "id").select("id", "label", F.octet_length("text").alias("size"))
+    before = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    kept = (sizes.withColumn("before", F.coalesce(before, F.lit(0))).where(F.col("before") <= max_bytes // len(classes))
+            .select("id", "label").dropDuplicates(["id"]))
+    rows = texts.join(F.broadcast(kept), "id").select("label", "text")
+    schema = T.StructType([rows.schema["label"], T.StructField("words", T.ArrayType(T.StringType())),
+                           T.StructField("times", T.ArrayType(T.IntegerType()))])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = [Counter(words(text or "")) for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("label"), pa.array([list(one) for one in counts], pa.list_(pa.string())),
+                 pa.array([list(one.values()) for one in counts], pa.list_(pa.int32()))], schema.names)
+
+    found = rows.mapInArrow(count, schema).toArrow()
+    return [(dict(zip(held.as_py(), times.as_py())), one.as_py()) for one, held, times in zip(*found.columns)]

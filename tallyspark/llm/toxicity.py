@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyspark.llm.samples import held_out, training_rows
+from tallyspark.llm.samples import held_out, training_counts
 from tallyspark.llm.words import WordMemo, slices
 
 LENGTHS = (3, 4, 5)
@@ -35,6 +35,11 @@ def ngrams(word: str) -> list[str]:
     return [marked[at:at + n] for n in LENGTHS for at in range(len(marked) - n + 1)]
 
 
+def words_of(text: str) -> list[str]:
+    """Lower-cased words of a text."""
+    return text.lower().split()
+
+
 class ToxicityModel:
     """Weight of each n-gram in the difference of the two class scores, and the bias."""
 
@@ -42,8 +47,8 @@ class ToxicityModel:
         self.weights, self.bias = weights, bias
 
     @classmethod
-    def train(cls, rows: list[tuple[str, int]], toxic_share: float) -> ToxicityModel:
-        """Fit to (text, 0 or 1) rows; ``toxic_share`` is the share among all labelled rows.
+    def train(cls, rows: list[tuple[str | dict[str, int], int]], toxic_share: float) -> ToxicityModel:
+        """Fit to (text or its word counts, 0 or 1) rows; ``toxic_share`` is the share among all labelled rows.
 
         The n-grams are those whose document counts differ most between the
         classes.  Classes weigh alike in training, and the bias is then moved
@@ -60,7 +65,7 @@ class ToxicityModel:
         words, grams = {}, []
         counted = []
         for text, _ in texts:
-            times = Counter(text.lower().split())
+            times = Counter(words_of(text)) if isinstance(text, str) else text
             for word in filterfalse(words.__contains__, times):
                 words[word] = len(grams)
                 grams.append(np.array([numbers.setdefault(g, len(numbers)) for g in ngrams(word)], np.int32))
@@ -93,7 +98,7 @@ class ToxicityModel:
 
     def scores(self, texts: list[str | None], memo: WordMemo) -> list[float]:
         """Probability that each whole text is toxic; a text without words has that of the bias."""
-        split = [(text or "").lower().split() for text in texts]
+        split = [words_of(text or "") for text in texts]
         known = memo.load(chain.from_iterable(split))
         sums = [self.bias + sum(map(known.__getitem__, words)) / max(1, len(words)) for words in split]
         return [1 / (1 + exp(-min(max(value, -30.0), 30.0))) for value in sums]
@@ -128,12 +133,14 @@ def _fit(bags: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[np.
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: str = "doc_id",
-                   text_col: str = "text", rows_per_class: int = 2_000, max_bytes: int = 10_000) -> ToxicityModel:
+                   text_col: str = "text", rows_per_class: int = 2_000, max_bytes: int = 16_000_000) -> ToxicityModel:
     """Model of the labelled documents that are not held out, on a bounded sample of them.
 
-    Labels other than 0 and 1 are passed over.
+    The sample holds up to ``rows_per_class`` whole documents of each class and
+    about ``max_bytes`` of text in all.  Labels other than 0 and 1 are passed
+    over, and without documents of both classes every score is the toxic share.
     """
-    rows = training_rows(docs, labels, label_col, [0, 1], id_col, text_col, rows_per_class, max_bytes)
+    rows = training_counts(docs, labels, label_col, [0, 1], id_col, text_col, rows_per_class, max_bytes, words_of)
     share = labels.where(~held_out(id_col) & F.col(label_col).isin(0, 1)).agg(F.avg(label_col)).first()[0]
     return ToxicityModel.train(rows, share or 0.0)
 
@@ -156,7 +163,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text scores below ``threshold``, all columns as they are."""
+    """The rows of ``docs`` whose text scores below ``threshold``, all columns as they are.
+
+    Null and empty texts have the score of a text without evidence, repeated rows
+    stay or go together, and an empty table gives an empty result.
+    """
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         memo = WordMemo(model.word_weights)

@@ -19,19 +19,26 @@ from tallyspark.llm.tables import stored
 BLOCK = 256
 CHUNK = 8_192
 QUERIES = 1_024
+#: Score of no vector, below all others.
+NOTHING = -(2**63 - 1)
 
 
 def best_in_blocks(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
                    k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the k best vectors for each query, -inf where there are fewer.
+    """Ids and scores of the k best vectors for each query, ``NOTHING`` where there are fewer.
 
-    ``ids`` ascend; equal scores go to the smaller id, and a query never finds its own.
+    Components are whole numbers, and scores are exact.  ``ids`` ascend; equal
+    scores go to the smaller id, and a query never finds its own.
     """
+    largest = np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * vectors.shape[1]
+    kind = np.float64 if largest < 2**53 else np.int64  # doubles are faster and exact up to there
+    whole_queries, whole_vectors = queries.astype(kind), vectors.astype(kind)
     starts = np.arange(0, len(vectors), BLOCK)
     most, least = np.maximum.reduceat(vectors, starts), np.minimum.reduceat(vectors, starts)
     bounds = np.maximum(queries, 0) @ most.T + np.minimum(queries, 0) @ least.T
+    bounds += 1e-12 * (np.abs(queries) @ np.maximum(np.abs(most), np.abs(least)).T)  # rounding
     order = np.argsort(-bounds, axis=1, kind="stable")
-    top = np.full((len(queries), k), -np.inf)
+    top = np.full((len(queries), k), NOTHING)
     found = np.full((len(queries), k), np.iinfo(np.int64).max)
     for step in range(len(starts)):
         turn = order[:, step]
@@ -41,8 +48,8 @@ def best_in_blocks(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarr
         for block in np.unique(turn[open_ones]):
             asking = np.flatnonzero(open_ones & (turn == block))
             part = slice(starts[block], starts[block] + BLOCK)
-            scores = queries[asking] @ vectors[part].T
-            scores[query_ids[asking, None] == ids[None, part]] = -np.inf
+            scores = (whole_queries[asking] @ whole_vectors[part].T).astype(np.int64)
+            scores[query_ids[asking, None] == ids[None, part]] = NOTHING
             scores = np.hstack([top[asking], scores])
             named = np.hstack([found[asking], np.broadcast_to(ids[part], (len(asking), len(ids[part])))])
             best = np.lexsort((named, -scores), axis=1)[:, :k]
@@ -88,8 +95,8 @@ def nearest_vectors(vectors: DataFrame, queries: F.Column, k: int = 5, scale: in
         given = given.sort_by("id")
         query_ids = asked.column("id").to_numpy()
         found, scores = best_in_blocks(matrix(asked), query_ids, matrix(given), given.column("id").to_numpy(), k)
-        real = scores > -np.inf
-        return pa.table([np.repeat(query_ids, real.sum(axis=1)), found[real], scores[real].astype(np.int64)],
+        real = scores > NOTHING
+        return pa.table([np.repeat(query_ids, real.sum(axis=1)), found[real], scores[real]],
                         schema.names)
 
     keys = ["length", "group", "chunk"]

@@ -79,3 +79,11 @@ def test_nearest_vectors(spark):
         best = [n for n in np.lexsort((np.arange(700), -scores)) if n != query][:5]
         want |= {(query, rank, int(n), int(scores[n])) for rank, n in enumerate(best, 1)}
     assert {tuple(r) for r in found.collect()} == want
+
+
+def test_scores_of_large_components_are_exact(spark):
+    rows = [(n, [3_000_001.0 + n, -2_999_999.0, 1.0 + n]) for n in range(9)]
+    found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, k=8)
+    whole = [[int(256 * x) for x in vector] for _, vector in rows]
+    want = [(0, rank, n, sum(a * b for a, b in zip(whole[0], whole[n]))) for rank, n in enumerate(range(8, 0, -1), 1)]
+    assert sorted(map(tuple, found.collect())) == want

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import time
 import zlib
 
 import numpy as np
@@ -12,11 +14,11 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tallyspark.llm.languages import LanguageModel, predict_languages
-from tallyspark.llm.licenses import evaluate, scan_licenses
+from tallyspark.llm.languages import LanguageModel, predict_languages, train_languages
+from tallyspark.llm.licenses import PHRASES, evaluate, scan, scan_licenses
 from tallyspark.llm.packed_tokens import encodes_words_alone, pack, read_tokens, token_table, unpack
 from tallyspark.llm.pieces import codec, encode_pieces, read_model
-from tallyspark.llm.toxicity import ToxicityModel, score_toxicity
+from tallyspark.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 
 ODD = ["", None, " ", "  two  spaces ", "line\n\nbreaks\tand tabs", "▁", "日本語🙂 é", "x" * 700, "<s> <0x41>", "Don't. It's 12,5!"]
 
@@ -87,3 +89,46 @@ def test_toxicity_reaches_unseen_spellings(spark):
     scores = [r.score for r in score_toxicity(_docs(spark, ["we walk home grumboldy today", "we walk home today", None]),
                                               ToxicityModel.train(rows, 0.5)).orderBy("doc_id").collect()]
     assert scores[0] > 0.5 > scores[1] and 0 <= scores[2] <= 1
+
+
+@pytest.mark.parametrize(("size", "rows"), [(12_000, 60), (1_000_000, 24)])
+def test_models_learn_from_long_texts_that_are_not_held_out(spark, size, rows):
+    """Without the held-out documents, whose labels are wrong here, both classes are told apart."""
+    kinds = {0: "the calm garden lies behind our house ", 1: "der grumbold steht neben dem alten schloss "}
+    texts, labels = [], []
+    for n in range(rows * 2):
+        out = zlib.crc32(str(n).encode()) % 4 == 2
+        texts.append((kinds[n % 2] + f"own{n} ") * (size // 45))
+        labels.append((n, 1 - n % 2 if out else n % 2, "de" if (n % 2 == 1) != out else "en"))
+    docs = spark.createDataFrame([(n, text) for n, text in enumerate(texts)], "doc_id long, text string")
+    known = spark.createDataFrame(labels, "doc_id long, toxic int, lang string")
+    short = _docs(spark, ["the calm garden", "der alte grumbold", None])
+    scores = [r.score for r in score_toxicity(short, train_toxicity(docs, known)).orderBy("doc_id").collect()]
+    assert scores[0] < 0.2 and scores[1] > 0.8
+    model = train_languages(docs.join(known, "doc_id"))
+    assert [r.lang_pred for r in predict_languages(short, model).orderBy("doc_id").collect()] == ["en", "de", "und"]
+
+
+def test_texts_without_a_letter_have_no_language(spark):
+    model = LanguageModel.train([("the house", "en"), ("das schloss", "de")] * 3, ["de", "en"])
+    found = predict_languages(_docs(spark, ["½ ² ①", "12²", "", "x²"]), model).orderBy("doc_id").collect()
+    assert [r.lang_pred == "und" for r in found] == [True, True, True, False]
+
+
+def test_licence_scan_against_brute_force():
+    words = ["gnu", "general", "public", "license", "apache", "cc", "by", "mit", "x", "é", "lesser"]
+    draw = np.random.default_rng(6)
+    for _ in range(300):
+        text = "".join(draw.choice(words) + draw.choice([" ", ". ", "-", "\n"]) for _ in range(draw.integers(0, 60)))
+        found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text)
+        places = {at: label for phrase, label in PHRASES.items() for at in range(len(found))
+                  if found[at:at + phrase.count(" ") + 1] == phrase.split()}
+        assert scan(text.encode())[:5] == (len(found), len(places), min(places, default=None), max(places, default=None),
+                                           ",".join(sorted(set(places.values()))))
+
+
+def test_licence_scan_takes_linear_time():
+    start = time.process_time()
+    assert scan(b"cc by " * 800_000)[1:4] == (800_000, 0, 1_599_998)
+    assert scan(b"SPDX-License-Identifier: MIT OR GPL-2.0\n" * 120_000)[5] == "gpl,mit"
+    assert time.process_time() - start < 60
