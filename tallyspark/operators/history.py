@@ -28,15 +28,15 @@ def latest_changes(updates: DataFrame) -> DataFrame:
     return finish_changes(reduce_changes(updates))
 
 
-def reduce_changes(updates: DataFrame) -> DataFrame:
-    """Mergeable per-claim state: the latest change and latest non-null values.
+def reduce_changes(updates: DataFrame, *by: str) -> DataFrame:
+    """Mergeable state per claim (and per ``by``): the latest change and latest non-null values.
 
     Each field is the maximum of a struct led by ``(changed_at, update_id)``,
     so states of separate batches combine with ``merge_changes`` in any order
     and a re-delivered update leaves the state as it was.
     """
     status, benefit = F.col("new_claim_status"), F.col("new_benefit_amount")
-    return (updates.groupBy("claim_id")
+    return (updates.groupBy("claim_id", *by)
             .agg(F.max(F.struct("changed_at", "update_id", "change_type")).alias("_change"),
                  F.max(F.when(status.isNotNull(),
                               F.struct("changed_at", "update_id", status.alias("value"))))
@@ -85,8 +85,12 @@ def reconcile_after_updates(claims: DataFrame, updates: DataFrame,
 
 def reconcile_as_of(claims: DataFrame, updates: DataFrame, invoices: DataFrame,
                     as_of: dt.datetime = dt.datetime(2026, 1, 1)) -> DataFrame:
-    """Reconciliation using only invoices received and updates made by ``as_of``."""
-    t = F.lit(as_of).cast("timestamp")
+    """Reconciliation using only invoices received and updates made by ``as_of``.
+
+    The moment is read as wall-clock time, as the tables' timestamps are,
+    whatever the session's zone.
+    """
+    t = F.lit(as_of.isoformat(sep=" ")).cast("timestamp")
     rec = reconcile_after_updates(claims, updates.where(F.col("changed_at") <= t),
                                   invoices.where(F.col("received_at") <= t))
     return rec.withColumn("as_of", t)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators.hot_keys import join_per_key
 from tallyspark.sources.schemas import (
+    CLAIM_COLUMNS,
     CLAIMS,
     MONEY,
     RECONCILED_COLUMNS,
@@ -55,7 +56,7 @@ def claims_with_totals(claims: DataFrame, invoices: DataFrame,
     totals = invoice_totals(invoices.select(key, "transaction_value"), key=key)
     joined = claims.join(totals, on=key, how="left")
     return joined.select(
-        *[F.col(c) for c in claims.columns],
+        *[F.col(f"`{c}`") for c in claims.columns],
         F.coalesce(F.col("total_transaction_value"), zero())
         .alias("total_transaction_value"))
 
@@ -81,14 +82,17 @@ def classify(with_totals: DataFrame, total: str = "total_transaction_value",
 
 
 def reconcile(claims: DataFrame, invoices: DataFrame) -> DataFrame:
-    """One row per claims row: eight claim columns, total, variance, status.
+    """One row per claims row: its columns, then total, variance and status.
 
-    Claim columns are cast to their declared types, so a benefit passed as a
-    double is compared as an exact decimal too.
+    The eight claim columns are cast to their declared types, so a benefit
+    passed as a double is compared as an exact decimal too.  Further columns
+    follow them unchanged, apart from earlier results, which are replaced.
     """
-    typed_claims = claims.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
-                                   for f in CLAIMS.fields])
-    return classify(claims_with_totals(typed_claims, invoices)).select(*RECONCILED_COLUMNS)
+    further = [c for c in claims.columns if c not in RECONCILED_COLUMNS]
+    typed_claims = claims.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CLAIMS.fields],
+                                 *[F.col(f"`{c}`") for c in further])
+    results = [c for c in RECONCILED_COLUMNS if c not in CLAIM_COLUMNS]
+    return classify(claims_with_totals(typed_claims, invoices)).select(*[F.col(f"`{c}`") for c in typed_claims.columns + results])
 
 
 def overpaid(rec: DataFrame) -> DataFrame:

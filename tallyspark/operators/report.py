@@ -100,6 +100,24 @@ def html_rows(rec: DataFrame) -> DataFrame:
                         F.concat(F.lit("<tr>"), *cells, F.lit("</tr>")).alias("html"))
 
 
+def insight_rows(stats: DataFrame) -> DataFrame:
+    """The top providers and the insurer table of ``summary.statistics`` as text and as HTML rows.
+
+    ``position`` is the place in the section, from 1; providers have no average.
+    """
+    def part(section: str, column: str, name: str, average: F.Column) -> DataFrame:
+        rows = stats.select(F.posexplode(column).alias("_at", "_row"))
+        return rows.select(F.lit(section).alias("section"), (F.col("_at") + 1).alias("position"),
+                           text(F.col(f"_row.{name}")).alias("name"), count_text("_row.count").alias("claims"),
+                           money("_row.total_variance").alias("total_variance"), average.alias("average_variance"))
+
+    both = part("providers", "top_providers", "provider_name", F.lit(None).cast("string")).unionByName(
+        part("insurers", "insurance_stats", "insurance_company", money("_row.avg_variance")))
+    cells = [F.concat(F.lit("<td>"), escape_html(F.col(c)), F.lit("</td>"))
+             for c in ("name", "claims", "total_variance", "average_variance")]
+    return both.withColumn("html", F.concat(F.lit("<tr>"), *cells[:3], F.coalesce(cells[3], F.lit("")), F.lit("</tr>")))
+
+
 def claim_status_section(claims: DataFrame) -> DataFrame:
     """Three rows: Approved, Pending and Denied with their exact-match counts."""
     s = claim_status_summary(claims)

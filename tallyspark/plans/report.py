@@ -24,8 +24,15 @@ from tallyspark.sources.tables import Tables, table_path, typed
 SECTION_NAMES = ["summary", "claim_status", "top_providers", "insurers", "detail"]
 
 
-def report_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.detail(reconciled(spark, data_dir))
+def report_detail(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the detail table, sorted by claim_id with NULL last, and return it."""
+    ordered = reconciled(spark, data_dir).orderBy(F.col("claim_id").asc_nulls_last())
+    return replace_table(rp.detail(ordered), output_folder(spark, "report_detail", out_dir))
+
+
+def report_insight_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-provider and insurer tables as display text and HTML rows."""
+    return rp.insight_rows(sm.statistics(reconciled(spark, data_dir)))
 
 
 def report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +52,7 @@ def _load(spark: SparkSession, path: str, schema, fmt: str) -> DataFrame:
 
 
 def write_report(rec: DataFrame, claims: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write the five sections and the HTML rows under ``out_dir``; return paths."""
+    """Write the five sections, and the display rows as HTML, under ``out_dir``; return paths."""
     paths = {}
     ordered = rec.orderBy(F.col("claim_id").asc_nulls_last())
     for name, df in rp.sections(rec, claims).items():
@@ -57,6 +64,8 @@ def write_report(rec: DataFrame, claims: DataFrame, out_dir: str) -> dict[str, s
     html_path = f"{out_dir}/detail_html"
     rp.html_rows(ordered).select("html").write.mode("overwrite").text(html_path)
     paths["detail_html"] = html_path
+    paths["insights"] = f"{out_dir}/insights"
+    write_csv(rp.insight_rows(sm.statistics(rec)).orderBy(F.desc("section"), "position"), paths["insights"])
     return paths
 
 
