@@ -6,15 +6,13 @@ The ``*_SQL`` constants give each result in portable SQL over the tables.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyspark.operators import history as hs
 from tallyspark.operators import timeline as tl
-from tallyspark.plans import versions as vs
-from tallyspark.plans.storage import output_folder, replace_table
+from tallyspark.plans.buckets import BucketStore
+from tallyspark.plans.storage import output_folder
 from tallyspark.sources.schemas import CLAIM_COLUMNS, CLAIM_UPDATES
 from tallyspark.sources.tables import Tables
 
@@ -126,36 +124,23 @@ WHERE a.claim_id IS NULL
 
 def merge_updates(spark: SparkSession, claims: DataFrame, updates: DataFrame,
                   store: str) -> DataFrame:
-    """Merge a batch of updates into the claims table stored under ``store``.
-
-    The store keeps the claims as first loaded (``base``), the reduced change
-    state of every update merged so far and the merged claims table
-    (``claims``).  A batch's updates are reduced and merged into the latest
-    committed state, written as a new state version, committed by appending
-    it to ``changes_log``, and the claims table is rewritten from base and
-    state.  A run stopped before its commit leaves the committed state as it
-    was.  Because the state keeps each field's latest value by
-    ``(changed_at, update_id)``, batches may arrive in any order, a
-    re-delivered batch changes nothing, and a claim withdrawn and later
-    updated again comes back.
+    """Merge a batch of updates into the claims table stored under ``store``, and return the table.
+
+    The store keeps the claims as first loaded, the reduced changes of every
+    update merged so far, and the merged claims.  A batch reads and replaces
+    only the buckets of the claims it names.  Because the reduced changes hold
+    each field's latest value by ``(changed_at, update_id)``, batches may arrive
+    in any order, a re-delivered batch changes nothing, and a claim withdrawn
+    and later updated again comes back.
     """
-    if not vs.exists(spark, f"{store}/base"):
-        claims.select(*CLAIM_COLUMNS).write.mode("overwrite").parquet(f"{store}/base")
-    log_path = f"{store}/changes_log"
-    state = hs.reduce_changes(updates)
-    seq = 0
-    if vs.exists(spark, log_path):
-        last = spark.read.parquet(log_path).orderBy(F.col("seq").desc()).first()
-        seq = last["seq"]
-        state = hs.merge_changes(spark.read.parquet(f"{store}/changes/{last['version']}"),
-                                 state)
-    version = uuid.uuid4().hex
-    state.write.parquet(f"{store}/changes/{version}")
-    (spark.createDataFrame([(version, seq + 1)], "version string, seq bigint")
-     .write.mode("append").parquet(log_path))
-    base = spark.read.parquet(f"{store}/base")
-    current = spark.read.parquet(f"{store}/changes/{version}")
-    return replace_table(hs.apply_latest(base, hs.finish_changes(current)), f"{store}/claims")
+    table = BucketStore(spark, store)
+    changes = hs.reduce_changes(updates)
+    base, touched = table.begin(claims.select(*CLAIM_COLUMNS), updates)
+    if touched:
+        changes = table.write("changes", hs.merge_changes(table.read("changes", changes.schema, touched), changes))
+        table.write("claims", hs.apply_latest(base, hs.finish_changes(changes)))
+        table.commit(touched)
+    return table.read("claims", base.schema)
 
 
 def apply_claim_updates(spark: SparkSession, data_dir: str,
@@ -166,56 +151,25 @@ def apply_claim_updates(spark: SparkSession, data_dir: str,
     return merge_updates(spark, t.claims, t.claim_updates, out)
 
 
-def _committed(spark: SparkSession, log_path: str) -> DataFrame | None:
-    return spark.read.parquet(log_path) if vs.exists(spark, log_path) else None
-
-
 def append_history(spark: SparkSession, claims: DataFrame, updates: DataFrame,
                    store: str) -> DataFrame:
-    """Append a batch of updates to the version history stored under ``store``.
-
-    Only claims the batch touches get new rows: their histories are rebuilt
-    from the stored claim row and every update seen for them so far (so an
-    update arriving late still lands in its place, and the version it follows
-    is closed at its ``valid_from``), written as a new run and committed by
-    appending the run to ``history_log``.  The first batch also records every
-    single-row claim's version 0.  Re-delivered updates are recognised by
-    ``update_id`` and change nothing.
+    """Add a batch of updates to the version history stored under ``store``, and return the history.
+
+    The histories in the buckets that the batch touches are built again from
+    their claims rows and every update seen so far, so an update arriving late
+    still lands in its place, and the version it follows is closed at its
+    ``valid_from``.  The first batch also records every single-row claim's
+    version 0.  Re-delivered updates are recognised by ``update_id`` and change
+    nothing.
     """
-    log_path = f"{store}/history_log"
-    log = _committed(spark, log_path)
-    if not vs.exists(spark, f"{store}/base"):
-        hs.single_row_claims(claims).select(*CLAIM_COLUMNS).write.mode("overwrite").parquet(
-            f"{store}/base")
-    base = spark.read.parquet(f"{store}/base")
-    seq = 0 if log is None else log.agg(F.max("seq")).collect()[0][0]
-    run = uuid.uuid4().hex
+    table = BucketStore(spark, store)
     batch = updates.select(*[f.name for f in CLAIM_UPDATES.fields])
-    if log is None:
-        affected_claims = base
-        seen = batch
-    else:
-        stored = (spark.read.parquet(f"{store}/updates")
-                  .join(log.select("run"), on="run", how="left_semi").drop("run"))
-        touched = batch.select("claim_id").distinct()
-        affected_claims = base.join(touched, on="claim_id", how="left_semi")
-        seen = stored.join(touched, on="claim_id", how="left_semi").unionByName(batch)
-    seen = seen.dropDuplicates(["update_id"])
-    history = hs.claim_history_versions(affected_claims, seen).withColumn("seq", F.lit(seq + 1))
-    batch.write.parquet(f"{store}/updates/run={run}")
-    history.write.parquet(f"{store}/history/run={run}")
-    (spark.createDataFrame([(run, seq + 1)], "run string, seq bigint")
-     .write.mode("append").parquet(log_path))
-    return current_history(spark, store)
-
-
-def current_history(spark: SparkSession, store: str) -> DataFrame:
-    """Each claim's rows from the latest committed run that rebuilt it."""
-    log = _committed(spark, f"{store}/history_log")
-    rows = (spark.read.parquet(f"{store}/history")
-            .join(log.select("run"), on="run", how="left_semi").drop("run"))
-    latest = rows.groupBy("claim_id").agg(F.max("seq").alias("seq"))
-    return rows.join(latest, on=["claim_id", "seq"], how="left_semi").drop("seq")
+    base, touched = table.begin(hs.single_row_claims(claims).select(*CLAIM_COLUMNS), batch)
+    if touched:
+        seen = table.read("updates", batch.schema, touched).unionByName(batch).dropDuplicates(["update_id"])
+        table.write("history", hs.claim_history_versions(base, table.write("updates", seen)))
+        table.commit(touched)
+    return table.read("history", hs.claim_history_versions(base, batch).schema)
 
 
 def claim_history_versions(spark: SparkSession, data_dir: str,

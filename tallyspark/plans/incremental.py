@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators.reconcile import classify, zero
 from tallyspark.plans import versions as vs
+from tallyspark.plans.buckets import rows_at, touched_by, write_bucketed
 from tallyspark.plans.storage import output_folder
 from tallyspark.sources.schemas import CLAIM_COLUMNS, TOTAL
 from tallyspark.sources.tables import Tables
@@ -31,46 +32,35 @@ KEY = "batch_day"
 COMPACTIONS = "closed_day_compactions"
 
 
-def ledger(spark: SparkSession, state_dir: str) -> DataFrame | None:
+def ledger(spark: SparkSession, state_dir: str) -> DataFrame:
     """Every recorded day with the last run that processed it."""
-    path = f"{state_dir}/batches"
-    if not vs.exists(spark, path):
-        return None
-    # Entries written before days were processed again have no ``seq``.
-    seq = F.coalesce("seq", F.lit(0))
-    return (spark.read.schema(f"{KEY} date, run string, seq bigint").parquet(path)
-            .groupBy(KEY).agg(F.max_by("run", seq).alias("run"), F.max(seq).alias("seq")))
+    return (rows_at(spark, f"{state_dir}/batches", f"{KEY} date, run string, seq bigint")
+            .groupBy(KEY).agg(F.max_by("run", "seq").alias("run"), F.max("seq").alias("seq")))
 
 
 def processed_through(spark: SparkSession, state_dir: str) -> dt.date | None:
-    done = ledger(spark, state_dir)
-    return None if done is None else done.agg(F.max(KEY)).collect()[0][0]
+    return ledger(spark, state_dir).agg(F.max(KEY)).first()[0]
 
 
 def _compaction(spark: SparkSession, state_dir: str, upto: dt.date | None):
     """The latest compaction covering no day after ``upto``, or None."""
-    path = f"{state_dir}/{COMPACTIONS}"
-    if not vs.exists(spark, path):
-        return None
-    done = spark.read.parquet(path)
+    done = rows_at(spark, f"{state_dir}/{COMPACTIONS}", "run string, through date, seq bigint")
     if upto is not None:
         done = done.where(F.col("through") <= F.lit(upto))
     return done.orderBy(F.col("through").desc(), F.col("seq").desc()).first()
 
 
-def current(spark: SparkSession, state_dir: str, upto: dt.date | None = None) -> DataFrame:
+def current(spark: SparkSession, state_dir: str, upto: dt.date | None = None,
+            touched: list[int] | None = None) -> DataFrame:
     """The stored table after the last committed day (or after day ``upto``).
 
     Reading starts from the latest compaction at or before that day, so only
-    versions written since are read.
+    versions written since are read, and only from ``touched`` buckets if given.
     """
-    done = ledger(spark, state_dir)
-    if done is None:
-        return vs.current(spark, state_dir, KEY, upto)
-    comp = _compaction(spark, state_dir, upto)
+    done, comp = ledger(spark, state_dir), _compaction(spark, state_dir, upto)
     if comp is None:
-        return vs.current(spark, state_dir, KEY, upto, committed=done)
-    return vs.current(spark, state_dir, KEY, upto, committed=done,
+        return vs.current(spark, state_dir, KEY, upto, committed=done, touched=touched)
+    return vs.current(spark, state_dir, KEY, upto, committed=done, touched=touched,
                       base_path=f"{state_dir}/compacted/{comp['run']}", after=comp["through"])
 
 
@@ -86,7 +76,7 @@ def compact(spark: SparkSession, state_dir: str) -> None:
         return
     through = last - dt.timedelta(days=1)
     run = uuid.uuid4().hex
-    current(spark, state_dir, through).write.parquet(f"{state_dir}/compacted/{run}")
+    write_bucketed(current(spark, state_dir, through), f"{state_dir}/compacted/{run}", vs.buckets(spark, state_dir))
     last = _compaction(spark, state_dir, None)
     seq = 1 if last is None else last["seq"] + 1
     (spark.createDataFrame([(run, through, seq)], "run string, through date, seq bigint")
@@ -99,35 +89,30 @@ def process(spark: SparkSession, claims: DataFrame, invoices: DataFrame, state_d
 
     ``invoices`` holds all invoices of these days, also those of earlier runs.
     """
-    claims = claims.select(*CLAIM_COLUMNS)
-    if not vs.exists(spark, f"{state_dir}/base"):
-        start = claims.withColumn("total_transaction_value", zero())
-        vs.write_base(classify(start), state_dir)
-    batches = ledger(spark, state_dir)
-    done, seq = (None, None) if batches is None else batches.agg(F.max(KEY), F.max("seq")).first()
-    day = F.to_date("received_at")
-    pending = invoices.withColumn(KEY, day)
+    if vs.buckets(spark, state_dir) is None:
+        vs.write_base(classify(claims.select(*CLAIM_COLUMNS).withColumn("total_transaction_value", zero())), state_dir)
+    done, seq = ledger(spark, state_dir).agg(F.max(KEY), F.max("seq")).first()
+    pending = invoices.withColumn(KEY, F.to_date("received_at"))
     if done is not None:
         pending = pending.where(F.col(KEY) >= F.lit(done))
     if through is not None:
         pending = pending.where(F.col(KEY) <= F.lit(through))
-    keys = claims.select("claim_id").where(F.col("claim_id").isNotNull()).distinct()
-    deltas = (pending.where(F.col("claim_id").isNotNull())
-              .groupBy("claim_id", KEY)
-              .agg(F.coalesce(F.sum("transaction_value"), zero()).alias("_delta"))
-              .join(keys, on="claim_id", how="left_semi"))
-    before = (current(spark, state_dir, done and done - dt.timedelta(days=1))
+    deltas = (pending.where(F.col("claim_id").isNotNull()).groupBy("claim_id", KEY)
+              .agg(F.coalesce(F.sum("transaction_value"), zero()).alias("_delta"))).persist()
+    # Only the buckets of the claims that the pending invoices name are read.
+    touched = touched_by(deltas, vs.buckets(spark, state_dir))
+    known = vs.base_rows(spark, state_dir, touched).select(*CLAIM_COLUMNS)
+    before = (current(spark, state_dir, done and done - dt.timedelta(days=1), touched)
               .select("claim_id", "total_transaction_value").dropDuplicates(["claim_id"])
               .withColumnRenamed("total_transaction_value", "_before"))
     upto = (Window.partitionBy("claim_id").orderBy(KEY)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    totals = (deltas.join(before, on="claim_id", how="left")
-              .select("claim_id", KEY,
-                      (F.coalesce("_before", zero()) + F.sum("_delta").over(upto))
-                      .cast(TOTAL).alias("total_transaction_value")))
-    rows = classify(claims.join(totals, on="claim_id", how="inner"))
+    # Invoices that name no claim drop out here.
+    totals = (deltas.join(before, on="claim_id")
+              .select("claim_id", KEY, (F.col("_before") + F.sum("_delta").over(upto)).cast(TOTAL).alias("total_transaction_value")))
     run = uuid.uuid4().hex
-    vs.write_versions(rows, state_dir, KEY, run)
+    vs.write_versions(classify(known.join(totals, on="claim_id")), state_dir, KEY, run)
+    deltas.unpersist()
     (pending.select(KEY).distinct()
      .select(KEY, F.lit(run).alias("run"), F.lit((seq or 0) + 1).cast("bigint").alias("seq"))
      .write.mode("append").parquet(f"{state_dir}/batches"))

@@ -15,13 +15,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.operators.history import apply_latest, latest_changes
 from tallyspark.operators.reconcile import classify, zero
 from tallyspark.plans import versions as vs
-from tallyspark.sources.schemas import CLAIM_COLUMNS, TOTAL
+from tallyspark.plans.buckets import BucketStore, rows_at, touched_by, write_bucketed
+from tallyspark.plans.history import merge_updates
+from tallyspark.sources.schemas import CLAIM_COLUMNS, CLAIM_UPDATES, CLAIMS, TOTAL
 
 BATCH = "batch_id"
-BUCKETS = 64
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -59,9 +59,9 @@ def reconcile_stream(spark: SparkSession, claims: DataFrame, invoice_stream: Dat
     """
     use_rocksdb_state(spark)
     claims = claims.select(*CLAIM_COLUMNS)
-    if not vs.exists(spark, f"{out_dir}/base"):
-        vs.write_base(classify(claims.withColumn("total_transaction_value", zero())), out_dir,
-                      BUCKETS)
+    if vs.buckets(spark, out_dir) is None:
+        vs.write_base(classify(claims.withColumn("total_transaction_value", zero())), out_dir)
+    buckets = vs.buckets(spark, out_dir)
     # Unknown keys are dropped by the per-batch join with the claims, so the
     # stream needs no per-batch scan of the claim keys.
     totals = (invoice_stream.where(F.col("claim_id").isNotNull())
@@ -72,9 +72,7 @@ def reconcile_stream(spark: SparkSession, claims: DataFrame, invoice_stream: Dat
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         # The touched buckets (at most the bucket count) prune the claims read.
-        touched = [r[0] for r in batch.select(vs.bucket_of(F.col("claim_id"), BUCKETS))
-                   .distinct().collect()]
-        claim_rows = vs.base_rows(spark, out_dir, touched).select(*CLAIM_COLUMNS)
+        claim_rows = vs.base_rows(spark, out_dir, touched_by(batch, buckets)).select(*CLAIM_COLUMNS)
         rows = classify(claim_rows.join(batch, on="claim_id", how="inner"))
         vs.write_versions(rows.withColumn(BATCH, F.lit(batch_id)), out_dir, BATCH, batch_id)
         batch.unpersist()
@@ -84,10 +82,8 @@ def reconcile_stream(spark: SparkSession, claims: DataFrame, invoice_stream: Dat
 
 
 def _stream_compaction(spark: SparkSession, out_dir: str):
-    path = f"{out_dir}/compactions"
-    if not vs.exists(spark, path):
-        return None
-    return spark.read.parquet(path).orderBy(F.col("through").desc()).first()
+    return (rows_at(spark, f"{out_dir}/compactions", "run string, through bigint")
+            .orderBy(F.col("through").desc()).first())
 
 
 def current_reconciliation(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -106,11 +102,11 @@ def compact_reconciliation(spark: SparkSession, out_dir: str) -> None:
     per-batch claim reads keep using the bucketed original base, whose claim
     columns never change.
     """
-    if not vs.exists(spark, f"{out_dir}/versions"):
+    through = rows_at(spark, f"{out_dir}/versions", f"{BATCH} bigint").agg(F.max(BATCH)).first()[0]
+    if through is None:
         return
-    through = spark.read.parquet(f"{out_dir}/versions").agg(F.max(BATCH)).collect()[0][0]
     run = uuid.uuid4().hex
-    current_reconciliation(spark, out_dir).write.parquet(f"{out_dir}/compacted/{run}")
+    write_bucketed(current_reconciliation(spark, out_dir), f"{out_dir}/compacted/{run}", vs.buckets(spark, out_dir))
     (spark.createDataFrame([(run, int(through))], "run string, through bigint")
      .write.mode("append").parquet(f"{out_dir}/compactions"))
 
@@ -168,35 +164,22 @@ def watermarked_totals_stream(invoice_stream: DataFrame, out_dir: str,
 
 def update_merge_stream(spark: SparkSession, claims: DataFrame, update_stream: DataFrame,
                         out_dir: str, trigger_once: bool = True):
-    """Merge a stream of claim updates into the claims, in any arrival order.
+    """Merge a stream of claim updates into the stored claims table, in any arrival order.
 
-    The state per claim is the ``max_by`` reduction of all updates seen, so a
-    late, older update cannot override a newer one and a re-delivered update
-    changes nothing.  Each batch writes the touched claims' merged rows.
+    Every batch is merged by ``history.merge_updates``, which replaces the
+    buckets of the claims it names.  A late, older update cannot override a
+    newer one, and a batch that is replayed after a stop changes nothing.
     """
-    use_rocksdb_state(spark)
-    claims = claims.select(*CLAIM_COLUMNS)
-    if not vs.exists(spark, f"{out_dir}/claims_base"):
-        claims.write.mode("overwrite").parquet(f"{out_dir}/claims_base")
-    latest = latest_changes(update_stream)
+    if BucketStore(spark, out_dir).buckets is None:
+        merge_updates(spark, claims, spark.createDataFrame([], CLAIM_UPDATES), out_dir)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH)
-         .parquet(f"{out_dir}/changes"))
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_updates(spark, claims, batch, out_dir)
 
-    return _run(latest.writeStream.outputMode("update").foreachBatch(upsert),
+    return _run(update_stream.writeStream.outputMode("append").foreachBatch(merge),
                 f"{out_dir}/checkpoint", trigger_once)
 
 
 def merged_claims(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Claims with the latest reduced change of each claim applied."""
-    claims = spark.read.parquet(f"{out_dir}/claims_base")
-    if not vs.exists(spark, f"{out_dir}/changes"):
-        return claims
-    changes = spark.read.parquet(f"{out_dir}/changes")
-    newest = (changes.groupBy("claim_id").agg(F.max(BATCH).alias(BATCH)))
-    latest = changes.join(newest, on=["claim_id", BATCH], how="inner").drop(BATCH)
-    return apply_latest(claims, latest)
-
-
+    """The stored claims table with every update merged so far."""
+    return BucketStore(spark, out_dir).read("claims", CLAIMS)
