@@ -1,67 +1,59 @@
 """Forecast monthly net variance per insurance company.
 
-The history is the net variance per insurer and service month.  Each
-insurer's series gets a least-squares linear trend from the ``regr_*``
-aggregates (one distributed pass, whatever the length of the history), and
-the residual spread gives an approximate 95% interval.  Months without
-claims count as zero so the trend sees a regular monthly series.
+The history is the net variance per insurer and service month.  A single claim
+can move a month by more than all others together, so the trend is the median of
+the slopes between all pairs of months, the level the median of what the trend
+leaves, and the interval follows from the median distance to both.  Where the
+middle half of the slopes doesn't agree on a direction there is no trend, and the
+forecast is the median month.  An insurer's months are few, so its series is an
+array and needs no join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.operators.breakdowns import monthly_variance_trend
 
-
-def _month_index(month: F.Column) -> F.Column:
-    return (F.year(month) * 12 + F.month(month) - 1).cast("double")
+#: Turns the median distance into the standard deviation of normally spread months.
+SPREAD = 1.4826
 
 
 def monthly_history(rec: DataFrame) -> DataFrame:
-    """(insurance_company, month, total_variance) with gap months filled by 0."""
-    monthly = monthly_variance_trend(rec).select("insurance_company", "month",
-                                                 "total_variance")
-    spans = monthly.groupBy("insurance_company").agg(F.min("month").alias("lo"),
-                                                     F.max("month").alias("hi"))
-    months = spans.select("insurance_company", F.explode(
-        F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    known = monthly.select(F.col("insurance_company").alias("_ins"),
-                           F.col("month").alias("_month"), "total_variance")
-    cond = (F.col("insurance_company").eqNullSafe(F.col("_ins"))
-            & (F.col("month") == F.col("_month")))
-    return (months.join(known, on=cond, how="left")
-            .select("insurance_company", "month",
-                    F.coalesce(F.col("total_variance").cast("double"), F.lit(0.0))
-                    .alias("total_variance")))
+    """Per insurer the first ``month`` and the array ``totals``, a value for each month; 0 without claims."""
+    monthly = monthly_variance_trend(rec).where("month IS NOT NULL")
+    known = F.map_from_entries(F.collect_list(F.struct("month", F.col("total_variance").cast("double"))))
+    months = F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))
+    return (monthly.groupBy("insurance_company")
+            .agg(known.alias("known"), F.min("month").alias("first"), F.max("month").alias("last"))
+            .select("insurance_company", F.col("first").alias("month"),
+                    F.transform(months, lambda m: F.coalesce(F.try_element_at("known", m), F.lit(0.0))).alias("totals")))
+
+
+def quantile(values: Column, share: float) -> Column:
+    """Value below which ``share`` of an array's values lie, between two of them if need be."""
+    at = (F.size(values) - 1) * share
+    low, high = (F.get(F.sort_array(values), end(at).cast("int")) for end in (F.floor, F.ceil))
+    return low + (high - low) * (at - F.floor(at))
 
 
 def variance_forecast(rec: DataFrame, horizon: int = 3) -> DataFrame:
     """Next ``horizon`` months' net variance per insurer, with a 95% interval."""
-    hist = monthly_history(rec).withColumn("_x", _month_index(F.col("month")))
-    fit = hist.groupBy("insurance_company").agg(
-        F.regr_slope("total_variance", "_x").alias("_slope"),
-        F.regr_intercept("total_variance", "_x").alias("_icpt"),
-        F.avg("total_variance").alias("_mean"),
-        F.count(F.lit(1)).alias("history_months"),
-        F.max("month").alias("_last"))
-    fitted = fit.withColumnRenamed("insurance_company", "_ins")
-    # NULL is an insurer group of its own, so groups are matched null-safely.
-    same = F.col("insurance_company").eqNullSafe(F.col("_ins"))
-    resid = (hist.join(fitted, on=same).drop("_ins")
-             .withColumn("_pred", F.coalesce(F.col("_icpt") + F.col("_slope") * F.col("_x"),
-                                             F.col("_mean")))
-             .groupBy(F.col("insurance_company").alias("_ins"))
-             .agg(F.sqrt(F.avg(F.pow(F.col("total_variance") - F.col("_pred"), 2)))
-                  .alias("_rmse")))
-    ahead = (fit.join(resid, on=same).drop("_ins")
-             .select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")))
-    month = F.add_months("_last", F.col("step"))
-    point = F.coalesce(F.col("_icpt") + F.col("_slope") * _month_index(month), F.col("_mean"))
-    return ahead.select(
-        "insurance_company", month.alias("month"), "step",
-        F.round(point, 2).alias("forecast_variance"),
-        F.round(point - 1.96 * F.col("_rmse"), 2).alias("lower"),
-        F.round(point + 1.96 * F.col("_rmse"), 2).alias("upper"),
-        "history_months")
+    totals = F.col("totals")
+    slopes = F.flatten(F.transform(totals, lambda one, at: F.transform(
+        F.slice(totals, at + 2, F.size(totals)), lambda other, apart: (other - one) / (apart + 1))))
+    agreed = F.signum(quantile(F.col("slopes"), 0.25)) == F.signum(quantile(F.col("slopes"), 0.75))
+    fitted = (monthly_history(rec).withColumn("slopes", slopes)
+              .withColumn("slope", F.when(agreed, quantile(F.col("slopes"), 0.5)).otherwise(0.0))
+              .withColumn("rest", F.transform("totals", lambda total, at: total - F.col("slope") * at))
+              .withColumn("level", quantile(F.col("rest"), 0.5))
+              .withColumn("apart", F.transform("rest", lambda rest: F.abs(rest - F.col("level"))))
+              .withColumn("width", 1.96 * SPREAD * quantile(F.col("apart"), 0.5)))
+    ahead = fitted.select("*", F.size("totals").cast("bigint").alias("history_months"),
+                          F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
+    point = F.col("level") + F.col("slope") * (F.col("history_months") - 1 + F.col("step"))
+    return ahead.select("insurance_company", F.add_months("month", (F.col("history_months") - 1 + F.col("step")).cast("int")).alias("month"),
+                        "step", F.round(point, 2).alias("forecast_variance"),
+                        F.round(point - F.col("width"), 2).alias("lower"), F.round(point + F.col("width"), 2).alias("upper"),
+                        "history_months")

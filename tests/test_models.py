@@ -8,10 +8,10 @@ import decimal
 import numpy as np
 import pyarrow.parquet as pq
 
-from tallyspark.operators import anomalies
-from tallyspark.plans import core, models
+from tallyspark.operators import anomalies, forecast
+from tallyspark.plans import models
 from tallyspark.sources.schemas import CLAIMS, INVOICES
-from tests.conftest import data_dir, duck
+from tests.conftest import data_dir
 
 
 def test_planted_outliers_are_flagged(spark):
@@ -53,25 +53,35 @@ def test_anomalies_run_on_tables(spark):
     assert 0 < n < total * 0.2
 
 
-def test_forecast_matches_least_squares(spark):
-    folder = data_dir("sf0.01")
-    rec = duck(folder).execute(core.RECONCILED_CLAIMS_SQL).fetchall()
-    series = {}
-    for r in rec:
-        if r[2] is None or r[9] is None:
-            continue
-        m = (r[7], r[2].year * 12 + r[2].month - 1)
-        series[m] = series.get(m, 0.0) + float(r[9])
-    got = models.variance_forecast(spark, folder).collect()
-    insurers = {k[0] for k in series}
-    months_with_rows = {}
-    for (ins, x) in series:
-        months_with_rows.setdefault(ins, []).append(x)
-    for ins in insurers:
-        xs = range(min(months_with_rows[ins]), max(months_with_rows[ins]) + 1)
-        ys = [series.get((ins, x), 0.0) for x in xs]
-        slope, icpt = np.polyfit(list(xs), ys, 1)
-        nxt = max(xs) + 1
-        row = [g for g in got if g.insurance_company == ins and g.step == 1][0]
-        assert abs(row.forecast_variance - (icpt + slope * nxt)) < 0.05 * (1 + abs(icpt + slope * nxt))
-    assert len(got) == 3 * len(insurers)
+def _series(spark, series):
+    """Reconciled rows with one claim per insurer and month from January 2023 on; amounts are made up for the test."""
+    rows = [(name, dt.date(2023 + at // 12, at % 12 + 1, 9), decimal.Decimal(f"{value:.2f}"))
+            for name, values in series.items() for at, value in enumerate(values) if value is not None]
+    return spark.createDataFrame(rows, "insurance_company string, date_of_service date, variance decimal(29,2)")
+
+
+def test_forecast_is_the_median_of_pairwise_slopes(spark):
+    draw = np.random.default_rng(5)
+    series = {None: [5.0], "gap": [100.0, None, 300.0, 450.0, 500.0], "flat": [*draw.normal(0, 9, 24)],
+              "rising": [*(np.arange(20) * 7 + draw.normal(0, 9, 20))]}
+    for row in forecast.variance_forecast(_series(spark, series)).collect():
+        values = np.array([value or 0.0 for value in series[row.insurance_company]]).round(2)
+        slopes = [(values[b] - values[a]) / (b - a) for a in range(len(values)) for b in range(a + 1, len(values))]
+        low, slope, high = np.quantile(slopes, [0.25, 0.5, 0.75]) if slopes else (0, 0, 0)
+        slope = slope if low * high > 0 else 0.0
+        level = np.median(values - slope * np.arange(len(values)))
+        assert abs(row.forecast_variance - (level + slope * (len(values) - 1 + row.step))) < 0.02, row
+        assert row.history_months == len(values) and row.lower <= row.forecast_variance <= row.upper
+
+
+def test_forecast_beats_the_median_month_on_held_back_months(spark):
+    """The last three months are held back, and one extreme month is planted in each history."""
+    draw = np.random.default_rng(6)
+    series = {f"{slope}": slope * np.arange(27) + draw.normal(0, 300, 27) for slope in (-200, -50, 0, 80, 300)}
+    for values in series.values():
+        values[4] = 5_000_000
+    found = forecast.variance_forecast(_series(spark, {name: values[:24] for name, values in series.items()})).collect()
+    own = sum(abs(row.forecast_variance - series[row.insurance_company][23 + row.step]) for row in found)
+    median = sum(abs(np.median(values[:24]) - value) for values in series.values() for value in values[24:])
+    assert len(found) == 15 and own < 0.5 * median
+    assert all(row.upper - row.lower < 5_000 for row in found)
