@@ -32,7 +32,12 @@ def training_counts(docs: DataFrame, labels: DataFrame, label: str, classes: lis
     order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
     known = (labels.where(~held_out(id_col) & F.col(label).isin(classes))
              .select(F.col(id_col).alias("id"), F.col(label).alias("label")))
-    chosen = known.withColumn("row", F.row_number().over(order)).where(F.col("row") <= rows_per_class)
+    # Of a large class only ids with low hashes can be among the first, so a task gets a few times the rows it keeps.
+    low = F.lit(False)
+    for one, rows in known.groupBy("label").count().collect():
+        share = min(1.0, 4 * rows_per_class / rows)
+        low |= (F.col("label") == F.lit(one)) & (F.xxhash64("id") <= F.lit(min(2**63 - 1, int(share * 2**64) - 2**63)))
+    chosen = known.where(low).withColumn("row", F.row_number().over(order)).where(F.col("row") <= rows_per_class)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sizes = texts.join(F.broadcast(chosen.dropDuplicates(["id"])), "id").select("id", "label", F.octet_length("text").alias("size"))
     before = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1))
