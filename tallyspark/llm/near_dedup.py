@@ -10,16 +10,19 @@ held by one document alone are skipped.
 Within a posting the document whose pairs are the most common is the centre.
 Every other member is compared with it: first by counting agreeing
 coordinates, then on the full shingle sets.  A family of copies is connected
-by that alone.  Only postings that still span several components are compared
-in full, in blocks of bounded size, and only links that connect something are
-returned, so no group is gathered in one task or expanded into all its pairs.
+by that alone.  Postings that still span several components are compared in
+full if they fit one block.  The documents of larger ones, mostly pages that
+share a template, are posted again by the rarest shingles of their full sets;
+length and position there rule out pairs that cannot be similar.  Only links
+that connect something are returned, so no group is gathered in one task or
+expanded into all its pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
-from math import comb
+from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,8 @@ from tallyspark.operators.graphs import connected_components
 
 BLOCK_DOCS = 512
 BLOCK_SHINGLES = 250_000
+#: Counters of a table that tells frequent shingles from rare ones (8 MB).
+COUNTERS = 2**20
 
 
 def least_matches(coordinates: int, similarity: float, miss: float = 1e-6) -> int:
@@ -147,27 +152,30 @@ def _connecting(sets: list[np.ndarray], components: list, similarity: Fraction)
     return links
 
 
-def _block_links(postings: DataFrame, components: DataFrame, texts: DataFrame, width: int,
-                 similarity: Fraction) -> DataFrame:
-    """Links between components that meet in a posting, apart from those to its centre.
+def _open_postings(placed: DataFrame) -> DataFrame:
+    """Postings of several components, with the number of blocks each is cut into.
 
-    A posting is cut into blocks, and every two blocks are one group, so a
-    group holds about twice a block whatever the size of the posting.
-    Postings with the same members are compared once.
+    Of postings with the same members one is returned.
     """
     # Sums tell members apart also where ids repeat; each adds half of the hash, so that none overflows.
     member = F.xxhash64("id")
-    placed = (postings.join(components.toDF("id", "component"), "id", "left")
-              .withColumn("component", F.coalesce("component", "id")))
-    open_ones = (placed.groupBy("slot", "value")
-                 .agg(F.min("component").alias("least"), F.max("component").alias("most"),
-                      F.count(F.lit(1)).alias("docs"), F.sum("n_shingles").alias("shingles"),
-                      F.sum(F.shiftrightunsigned(member, 32)).alias("high"),
-                      F.sum(member.bitwiseAND(F.lit(0xFFFFFFFF))).alias("low"))
-                 .where("least <> most and docs > 2")
-                 .dropDuplicates(["high", "low", "docs", "shingles"])
-                 .select("slot", "value", F.greatest(F.ceil(F.col("docs") / BLOCK_DOCS),
-                                                     F.ceil(F.col("shingles") / BLOCK_SHINGLES)).alias("blocks")))
+    return (placed.groupBy("slot", "value")
+            .agg(F.min("component").alias("least"), F.max("component").alias("most"),
+                 F.count(F.lit(1)).alias("docs"), F.sum("n_shingles").alias("shingles"),
+                 F.sum(F.shiftrightunsigned(member, 32)).alias("high"),
+                 F.sum(member.bitwiseAND(F.lit(0xFFFFFFFF))).alias("low"))
+            .where("least <> most")
+            .dropDuplicates(["high", "low", "docs", "shingles"])
+            .select("slot", "value", "docs", F.greatest(F.ceil(F.col("docs") / BLOCK_DOCS),
+                                                        F.ceil(F.col("shingles") / BLOCK_SHINGLES)).alias("blocks")))
+
+
+def _links_in(placed: DataFrame, open_ones: DataFrame, texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:
+    """Links between components within the given postings.
+
+    A posting is cut into blocks, and every two blocks are one group, so a
+    group holds about twice a block whatever the size of the posting.
+    """
     block = F.pmod(F.xxhash64("id"), F.col("blocks"))
     grouped = (placed.join(open_ones, ["slot", "value"])
                .select("slot", "value", "id", "component", block.alias("own"),
@@ -190,6 +198,87 @@ def _block_links(postings: DataFrame, components: DataFrame, texts: DataFrame, w
     return grouped.groupBy("slot", "value", "low", "high").applyInArrow(compare, schema)
 
 
+def _shingle_counts(rows: DataFrame, width: int) -> np.ndarray:
+    """How many sets hold a shingle of each of ``COUNTERS`` remainders."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for text in batch.column("text"):
+                np.add.at(counts, shingle_set(text.as_py(), width) % np.uint64(COUNTERS), 1)
+        held = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts[held])], ["counter", "sets"])
+
+    counted = (rows.select("text").mapInArrow(count, "counter long, sets long")
+               .groupBy("counter").agg(F.sum("sets").alias("sets")).toArrow())
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[counted.column("counter").to_numpy()] = counted.column("sets").to_numpy()
+    return counts
+
+
+def _rare_postings(members: DataFrame, texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:
+    """Documents posted under the rarest shingles of their full sets, where those can still tell.
+
+    With all sets in one order, rare shingles first, two similar sets share a
+    shingle so early that enough others follow it in both.  A shared template
+    comes last in that order, and its postings fall away unread, unless so
+    little precedes it that the pages are similar.
+    """
+    rows = stored(members.join(texts.select("id", "text"), "id"), "near-dedup")
+    counts = _shingle_counts(rows, width)
+    whole, part = similarity.numerator + similarity.denominator, similarity.numerator
+    schema = T.StructType([rows.schema["id"], rows.schema["component"], T.StructField("n_shingles", T.LongType()),
+                           T.StructField("value", T.LongType()), T.StructField("following", T.LongType())])
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, following, sizes, posted = [], [], [], []
+            for text in batch.column("text"):
+                shingles = shingle_set(text.as_py(), width)
+                size = len(shingles)
+                held = counts[shingles % np.uint64(COUNTERS)]
+                early = np.lexsort((shingles, held))[:size + 1 - ceil(size * similarity)]
+                shared = np.flatnonzero(held[early] > 1)
+                values.append(shingles[early[shared]].view(np.int64))
+                following.append(size - shared)
+                sizes.append(size)
+                posted.append(len(shared))
+            own = np.repeat(np.arange(batch.num_rows), posted)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(pa.array(own)), batch.column("component").take(pa.array(own)),
+                 pa.array(np.array(sizes, np.int64)[own]), pa.array(np.concatenate(values)),
+                 pa.array(np.concatenate(following))], schema.names)
+
+    postings = stored(rows.mapInArrow(post, schema), "near-dedup")
+    # The smaller set of a similar pair needs the most shingles after the shared one.
+    smaller = F.col("following") * whole >= 2 * part * F.col("n_shingles")
+    useful = (postings.groupBy("value")
+              .agg(F.min(F.when(smaller, F.col("n_shingles"))).alias("smallest"),
+                   F.min("component").alias("least"), F.max("component").alias("most"))
+              .where("smallest is not null and least <> most").select("value", "smallest"))
+    return (postings.join(useful, "value")
+            .where(F.col("following") * whole >= part * (F.col("n_shingles") + F.col("smallest")))
+            .select(F.lit(0).alias("slot"), "value", "id", "n_shingles", "component"))
+
+
+def _block_links(postings: DataFrame, components: DataFrame, texts: DataFrame, width: int,
+                 similarity: Fraction) -> DataFrame:
+    """Links between components that meet in a posting, apart from those to its centre.
+
+    Postings of one block are compared in full.  The members of larger ones are
+    first posted again by their rarest shingles, so that pages which only share
+    a template don't meet.
+    """
+    placed = (postings.join(components.toDF("id", "component"), "id", "left")
+              .withColumn("component", F.coalesce("component", "id")))
+    open_ones = stored(_open_postings(placed).where("docs > 2"), "near-dedup")
+    crowded = (placed.join(open_ones.where("blocks > 1"), ["slot", "value"], "left_semi")
+               .select("id", "component").distinct())
+    rare = stored(_rare_postings(crowded, texts, width, similarity), "near-dedup")
+    return (_links_in(placed, open_ones.where("blocks = 1"), texts, width, similarity)
+            .unionByName(_links_in(rare, _open_postings(rare), texts, width, similarity)))
+
+
 def _text_key(text_col: str) -> F.Column:
     return F.xxhash64(F.col(text_col).cast("binary"))
 

@@ -9,6 +9,7 @@ from itertools import combinations
 
 import pytest
 
+from tallyspark.llm import near_dedup
 from tallyspark.llm.exact_dedup import drop_exact_copies, exact_copies
 from tallyspark.llm.near_dedup import _block_links, drop_near_duplicates, least_matches, near_duplicate_groups
 from tallyspark.operators.graphs import connected_components
@@ -65,6 +66,16 @@ def test_near_duplicate_groups(spark, width, percent):
     assert {tuple(r) for r in found.collect()} == _groups(TEXTS, width, percent)
 
 
+def test_pages_that_share_a_template(spark, monkeypatch):
+    """Some pages are similar, most only share 40 to 90 of their 100 words; larger postings than a block are posted again."""
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCS", 8)
+    pages = [f"{_words(0, 40 + n % 51)} {_words(1000 + 100 * (n // 3 if n % 7 < 2 else n), 60 - n % 51)}" for n in range(150)]
+    pages += [page.replace("w7 ", "other ") for page in pages[::5]] + ["", _words(0, 90)]
+    found = near_duplicate_groups(_docs(spark, pages))
+    want = _groups(pages, 5, 80)
+    assert {tuple(r) for r in found.collect()} == want and 10 < sum(kept for *_, kept in want) < 170
+
+
 def test_texts_that_share_an_id_are_dropped_one_by_one(spark):
     rows = [(1, _words(0, 60)), (5, _words(0, 60)), (5, _words(700, 60)), (None, _words(0, 60))]
     left = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
