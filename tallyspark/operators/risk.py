@@ -90,14 +90,17 @@ def held_out(claim_id: F.Column) -> F.Column:
     return F.substring(claim_id, -1, 1).isin("0", "1")
 
 
-def train(features: DataFrame, labelled: DataFrame, reg: float = 0.2) -> PipelineModel:
+def train(features: DataFrame, labelled: DataFrame, reg: float = 0.2) -> PipelineModel | None:
     """Standardised features, L2-regularised logistic regression.
 
     Audit labels are few and noisy; a strongly regularised linear model ranks
     held-out claims better than deeper models and trains with a handful of
-    distributed passes however many claims there are.
+    distributed passes however many claims there are.  Without labelled claims
+    there is no model.
     """
     data = features.join(labelled, on="claim_id").where(~held_out(F.col("claim_id")))
+    if data.isEmpty():
+        return None
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True),
@@ -107,7 +110,10 @@ def train(features: DataFrame, labelled: DataFrame, reg: float = 0.2) -> Pipelin
     return pipeline.fit(data)
 
 
-def score(model: PipelineModel, features: DataFrame) -> DataFrame:
+def score(model: PipelineModel | None, features: DataFrame) -> DataFrame:
+    """Each claim's probability of being overpaid; no rows without a model."""
+    if model is None:
+        return features.where(F.lit(False)).select("claim_id", F.lit(0.0).alias("score"))
     scored = model.transform(features)
     return scored.select("claim_id", vector_to_array("probability")[1].alias("score"))
 

@@ -56,7 +56,7 @@ def claims_nested_export(spark: SparkSession, data_dir: str,
     t = Tables(spark, data_dir)
     out = output_folder(spark, "claims_nested_export", out_dir)
     path = f"{out}/claims_nested"
-    (nested.claims_with_invoices(t.claims, t.invoices)
-     .withColumn("service_month", F.date_format("date_of_service", "yyyy-MM"))
-     .write.mode("overwrite").partitionBy("service_month").parquet(path))
-    return spark.read.parquet(path).drop("service_month")
+    records = (nested.claims_with_invoices(t.claims, t.invoices)
+               .withColumn("service_month", F.date_format("date_of_service", "yyyy-MM")))
+    records.write.mode("overwrite").partitionBy("service_month").parquet(path)
+    return spark.read.schema(records.schema).parquet(path).drop("service_month")

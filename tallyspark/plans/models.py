@@ -12,15 +12,20 @@ from tallyspark.sources.tables import Tables
 
 def overpayment_risk_model(spark: SparkSession, data_dir: str,
                            out_dir: str | None = None) -> DataFrame:
-    """Train on past audits, store the model, write and return scores for all claims."""
+    """Train on past audits, store the model, write and return scores for all claims.
+
+    Without audits to learn from there is no model and the scores are empty.
+    """
     t = Tables(spark, data_dir)
     out = output_folder(spark, "overpayment_risk_model", out_dir)
     features = risk.claim_features(t.claims, t.invoices).cache()
     model = risk.train(features, risk.labels(t.claims, t.claim_audits))
-    model.write().overwrite().save(f"{out}/model")
-    risk.score(model, features).write.mode("overwrite").parquet(f"{out}/scores")
+    if model is not None:
+        model.write().overwrite().save(f"{out}/model")
+    scores = risk.score(model, features)
+    scores.write.mode("overwrite").parquet(f"{out}/scores")
     features.unpersist()
-    return spark.read.parquet(f"{out}/scores")
+    return spark.read.schema(scores.schema).parquet(f"{out}/scores")
 
 
 def invoice_amount_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

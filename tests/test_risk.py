@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.operators import risk
-from tallyspark.plans import models
+from tallyspark.plans import insights, models
+from tallyspark.sources.schemas import TABLES
 from tallyspark.sources.tables import Tables
 from tests.conftest import data_dir
 
@@ -28,3 +29,12 @@ def test_audit_columns_are_not_features(spark):
     t = Tables(spark, data_dir("odd"))
     cols = set(risk.claim_features(t.claims, t.invoices).columns)
     assert not cols & {"finding", "auditor", "audited_on", "note", "audit_id"}
+
+
+def test_jobs_on_empty_tables(spark, tmp_path):
+    for name, schema in TABLES.items():
+        spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    scores = models.overpayment_risk_model(spark, str(tmp_path))
+    records = insights.claims_nested_export(spark, str(tmp_path))
+    assert scores.columns == ["claim_id", "score"] and records.columns[-1] == "invoices"
+    assert scores.count() == records.count() == 0
