@@ -36,6 +36,8 @@ SCHEMAS = {"claims": CLAIMS, "invoices": INVOICES}
 _FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 _AMOUNT = r"^-?[0-9]+(\.[0-9]+)?\z"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# A dollar sign before the first digit; commas between all groups of three digits or none.
+_WRITTEN_AMOUNT = r"^-?[$]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?\z"
 
 
 def kind_of(file_name: Column) -> Column:
@@ -82,6 +84,17 @@ def _date_ok(v: Column) -> Column:
     return v.isNull() | (t.rlike(_DATE) & F.try_to_date(t, "yyyy-MM-dd").isNotNull())
 
 
+def _plain_amount(v: Column) -> Column:
+    """An amount without its dollar sign and thousands commas; other text as it is."""
+    return F.when(F.trim(v).rlike(_WRITTEN_AMOUNT), F.translate(v, "$,", "")).otherwise(v)
+
+
+def _iso_date(v: Column) -> Column:
+    """mm/dd/yyyy and yyyymmdd as yyyy-mm-dd; other text as it is."""
+    american = F.regexp_replace(F.trim(v), r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z", "$3-$1-$2")
+    return F.regexp_replace(american, r"^([0-9]{4})([0-9]{2})([0-9]{2})\z", "$1-$2-$3")
+
+
 def _missing_column(kind: Column, header: Column) -> Column:
     checks = []
     for k, cols in LAYOUTS.items():
@@ -184,6 +197,38 @@ class ParsedLines:
             cols.append(v.cast(f.dataType).alias(f.name))
         return parsed.select(*cols, "file_name", F.col("line_no").cast("int").alias("line_no"))
 
+    def salvaged_rows(self, kind: str) -> DataFrame:
+        """Typed rows of every line of ``kind`` that has its header's number of fields.
+
+        Amounts may carry a dollar sign and thousands commas, and dates may be
+        mm/dd/yyyy or yyyymmdd.  What still can't be read is NULL and listed in
+        ``unreadable`` with its column and text.
+        """
+        mine = self.checked.where((F.col("kind") == kind) & ~F.col("header_missing")
+                                  & (F.size("fields") == F.size("header")))
+        cols, unreadable = [], []
+        for f in SCHEMAS[kind].fields:
+            if f.name == "received_at":
+                continue
+            raw = v = _field(F.col("header"), F.col("fields"), f.name)
+            if f.name in AMOUNT_COLUMNS[kind]:
+                readable, v = _amount_ok(_plain_amount(raw)), _to_money(_plain_amount(raw))
+            elif f.name in DATE_COLUMNS[kind]:
+                readable, v = _date_ok(_iso_date(raw)), F.try_to_date(_iso_date(raw), "yyyy-MM-dd")
+            if v is not raw:
+                v = F.when(readable, v)
+                unreadable.append(F.when(~readable, F.struct(F.lit(f.name).alias("field"), raw.alias("value"))))
+            cols.append(v.cast(f.dataType).alias(f.name))
+        return mine.select(*cols, "file_name", F.col("line_no").cast("int").alias("line_no"),
+                           F.array_compact(F.array(*unreadable)).alias("unreadable"))
+
+    def unbound_lines(self) -> DataFrame:
+        """Data lines that can't be bound to a complete header, with the reason and their text."""
+        reason = (F.when(F.col("header_missing"), F.lit("missing_column"))
+                  .when(F.size("fields") != F.size("header"), F.lit("field_count")))
+        return (self.checked.select("file_name", "line_no", reason.alias("reason"), F.col("line").alias("value"))
+                .where(F.col("reason").isNotNull()))
+
 
 def checked_lines(lines: DataFrame) -> DataFrame:
     return ParsedLines(lines).checked

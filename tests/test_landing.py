@@ -194,3 +194,111 @@ def test_delivery_of_only_bad_files_runs_twice(spark, scratch):
     lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
     for _ in range(2):
         assert lp.load_delivered(spark, lines, "claims", f"{scratch}/only-bad").count() == 0
+
+
+WRITTEN_AMOUNT = re.compile(r"(-?)\$?([0-9]+|[0-9]{1,3}(?:,[0-9]{3})+)(\.[0-9]+)?")
+
+
+def _written_amount(text):
+    match = WRITTEN_AMOUNT.fullmatch(text.strip(" "))
+    return _amount("".join(part or "" for part in match.groups()).replace(",", "")) if match else (text == "", None)
+
+
+def _written_date(text):
+    for form in ("%Y-%m-%d", "%m/%d/%Y", "%Y%m%d"):
+        try:
+            day = dt.datetime.strptime(text.strip(" "), form).date()
+        except ValueError:
+            continue
+        if day.strftime(form) == text.strip(" "):
+            return True, day
+    return text == "", None
+
+
+def brute_salvage(folder):
+    files = defaultdict(dict)
+    for r in pq.read_table(f"{folder}/landing_lines.parquet").to_pylist():
+        files[r["file_name"]][r["line_no"]] = r["line"].removesuffix("\r")
+    rows, faults = {"claims": [], "invoices": []}, Counter()
+    for name, by_no in files.items():
+        kind = next((k for k in LAYOUTS if name.startswith(f"incoming/{k}_")), None)
+        if kind is None:
+            continue
+        header = _fields(by_no[1]) if 1 in by_no else []
+        for n, text in by_no.items():
+            if n == 1 or text == "":
+                continue
+            values = _fields(text)
+            if not set(LAYOUTS[kind]) <= set(header):
+                faults[name, n, "missing_column"] += 1
+            elif len(values) != len(header):
+                faults[name, n, "field_count"] += 1
+            else:
+                row = {"file_name": name, "line_no": n, "bad": []}
+                for c in LAYOUTS[kind]:
+                    text = values[header.index(c)]
+                    read = (_written_amount if c in AMOUNT_COLUMNS[kind] else
+                            _written_date if c in DATE_COLUMNS[kind] else lambda t: (True, t or None))
+                    good, row[c] = read(text)
+                    if not good:
+                        row["bad"].append(c)
+                        faults[name, n, c] += 1
+                rows[kind].append(row)
+    totals, lacking = defaultdict(decimal.Decimal), Counter()
+    for r in rows["invoices"]:
+        totals[r["claim_id"]] += r["transaction_value"] or 0
+        lacking[r["claim_id"]] += "transaction_value" in r["bad"]
+    want = Counter()
+    for r in rows["claims"]:
+        known, benefit = r["claim_id"] is not None, r["benefit_amount"]
+        total = totals[r["claim_id"]] if known else decimal.Decimal(0)
+        variance = None if benefit is None else total - benefit
+        status = "UNDERPAID" if variance is None or variance < 0 else "OVERPAID" if variance else "BALANCED"
+        want[(*[r[c] for c in LAYOUTS["claims"]], total, variance, status, r["file_name"], r["line_no"],
+              lacking[r["claim_id"]] if known else 0)] += 1
+    return want, faults
+
+
+def check_salvage(spark, folder, out):
+    want, faults = brute_salvage(folder)
+    for _ in range(2):  # the second run finds every file loaded
+        assert Counter(tuple(r) for r in lp.salvage_landing_files(spark, folder, out).collect()) == want
+    found = Counter()
+    for kind in LAYOUTS:
+        columns = "file_name string, line_no int, reason string, value string"
+        for r in spark.read.schema(columns).parquet(f"{out}/state/salvage_quarantine_{kind}").collect():
+            found[r.file_name, r.line_no, r.reason] += 1
+    assert found == faults
+    return want
+
+
+def test_salvage_equals_plain_reading(spark, case, tmp_path):
+    assert check_salvage(spark, case[0], str(tmp_path / "out"))
+
+
+def test_salvage_repairs_fields_and_isolates_lines(spark, tmp_path):
+    # Made-up delivered lines with one fault each.
+    claims = [",".join(LAYOUTS["claims"]), 'C1,P1,01/31/2024,"$1,234.50","-$1,000",Approved,X,Y',
+              'C2,P2,20240229,"1234,567","1,234,5",Approved,X,Y', "C3,P3,2024-02-30,$-1,12.5.1,Approved,X,Y",
+              "C4,P4,13/01/2024, 7 ,,Approved,X,Y", "C5,too,few", ",P6,2024-01-01,1,0,Approved,X,Y"]
+    invoices = [",".join(LAYOUTS["invoices"])]
+    amount = LAYOUTS["invoices"].index("transaction_value")
+    for claim, value in (("C1", '"$2,000.005"'), ("C1", "abc"), ("C1", ""), ("C4", "7"), ("", "x")):
+        fields = [claim if c == "claim_id" else "" for c in LAYOUTS["invoices"]]
+        fields[amount] = value
+        invoices.append(",".join(fields))
+    rows = [(name, i + 1, line) for name, lines in
+            (("incoming/claims_a.csv", claims), ("incoming/invoices_a.csv", invoices),
+             ("incoming/claims_b.csv", ["claim_id", "C7"]), ("incoming/claims_c.csv", ["claim_id"]))
+            for i, line in enumerate(lines)]
+    folder = tmp_path / "made_up"
+    folder.mkdir()
+    (spark.createDataFrame(rows, "file_name string, line_no int, line string").coalesce(1)
+     .write.parquet(str(folder / "landing_lines.parquet")))
+    want = check_salvage(spark, str(folder), str(tmp_path / "out"))
+    by_claim = {r[0]: r for r in want}
+    assert set(by_claim) == {"C1", "C2", "C3", "C4", None}
+    assert by_claim["C1"][2:5] == (dt.date(2024, 1, 31), decimal.Decimal("1234.50"), decimal.Decimal(-1000))
+    assert by_claim["C1"][8] == decimal.Decimal("2000.01") and by_claim["C1"][-1] == 1
+    assert by_claim["C2"][2:5] == (dt.date(2024, 2, 29), None, None)
+    assert by_claim["C3"][2:5] == (None, None, None)
