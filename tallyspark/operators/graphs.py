@@ -3,9 +3,9 @@
 Components are found by iterative minimum-label propagation with pointer
 jumping: each round every node takes the smallest label among itself and its
 neighbours, then jumps to its label's label.  Each round is two equi-joins
-and a grouped minimum (hub nodes are split by adaptive skew-join handling and
-partial aggregation), and the labels are checkpointed to the shared
-checkpoint folder so lineage stays one round long.  The loop ends when a
+and a grouped minimum.  The edges of a hub node and the members of a large
+component stay in the tasks that read them, and the labels are checkpointed to
+the shared checkpoint folder so lineage stays one step long.  The loop ends when a
 round changes no label, so the result is exact for any graph.
 """
 
@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.operators.hot_keys import join_per_key
 from tallyspark.session import ensure_checkpoint_dir
 
 
@@ -28,14 +29,13 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     labels = (und.groupBy("a").agg(F.min("b").alias("_m"))
               .select(F.col("a").alias("node"), F.least("a", "_m").alias("label"))).checkpoint()
     while True:
-        seen = (und.join(labels.withColumnRenamed("node", "b"), on="b", how="inner")
+        seen = (join_per_key(und, labels.withColumnRenamed("node", "b"), "b")
                 .groupBy("a").agg(F.min("label").alias("_nb")))
         moved = (labels.join(seen.withColumnRenamed("a", "node"), on="node", how="left")
-                 .select("node", F.least("label", F.coalesce("_nb", "label")).alias("label")))
+                 .select("node", F.least("label", F.coalesce("_nb", "label")).alias("label"))).checkpoint()
         parent = moved.select(F.col("node").alias("label"), F.col("label").alias("_up"))
-        jumped = (moved.join(parent, on="label", how="left")
-                  .select("node", F.least("label", F.coalesce("_up", "label")).alias("label")))
-        jumped = jumped.checkpoint()
+        jumped = (join_per_key(moved, parent, "label")
+                  .select("node", F.least("label", F.coalesce("_up", "label")).alias("label"))).checkpoint()
         changed = (jumped.join(labels.withColumnRenamed("label", "_old"), on="node")
                    .where(F.col("label") != F.col("_old")).limit(1).count())
         labels = jumped
@@ -85,7 +85,7 @@ def duplicate_claim_groups(claims: DataFrame, max_days: int = 3) -> DataFrame:
     """Claim ids in linked groups of two or more, with group id and size."""
     comp = connected_components(duplicate_claim_links(claims, max_days))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    return (comp.join(sizes, on="component")
+    return (join_per_key(comp, sizes, "component")
             .select(F.col("node").alias("claim_id"), F.col("component").alias("group_id"),
                     "group_size"))
 
@@ -108,7 +108,7 @@ def provider_patient_components(claims: DataFrame) -> DataFrame:
     sizes = comp.groupBy("component").agg(
         F.count(F.when(is_provider, F.lit(1))).alias("providers"),
         F.count(F.when(~is_provider, F.lit(1))).alias("patients"))
-    return (comp.where(is_provider).join(sizes, on="component")
+    return (join_per_key(comp.where(is_provider), sizes, "component")
             .select(F.expr("substring(node, 2)").alias("provider_name"),
                     F.expr("substring(component, 2)").alias("component"),
                     "providers", "patients"))
