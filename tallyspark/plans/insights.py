@@ -52,11 +52,16 @@ def patient_360(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claims_nested_export(spark: SparkSession, data_dir: str,
                          out_dir: str | None = None) -> DataFrame:
-    """Write each claim with its invoices, partitioned by service month."""
+    """Write each claim with its invoices, partitioned by service month.
+
+    Claims are gathered by month first, large months in several parts, so that
+    a month has few files.
+    """
     t = Tables(spark, data_dir)
     out = output_folder(spark, "claims_nested_export", out_dir)
     path = f"{out}/claims_nested"
     records = (nested.claims_with_invoices(t.claims, t.invoices)
                .withColumn("service_month", F.date_format("date_of_service", "yyyy-MM")))
-    records.write.mode("overwrite").partitionBy("service_month").parquet(path)
+    (records.hint("rebalance", F.col("service_month"))
+     .write.mode("overwrite").partitionBy("service_month").parquet(path))
     return spark.read.schema(records.schema).parquet(path).drop("service_month")
