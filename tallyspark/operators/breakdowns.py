@@ -68,35 +68,22 @@ def state_plan_variance(rec: DataFrame, patients: DataFrame) -> DataFrame:
 def provider_insurer_rollup(rec: DataFrame) -> DataFrame:
     """Counts and net variance at four levels: pair, provider, insurer, all.
 
-    The finest level is aggregated once; the coarser levels are re-aggregated
-    from it (a few rows per provider and insurer), and the 'all' row comes
-    from a global aggregate so it exists even for empty input.
+    The finest level is aggregated once and the coarser ones from it, so the
+    reconciliation is read once.  An added row without claims makes the 'all'
+    row appear for empty input too.
     """
     pair = (rec.groupBy("provider_name", "insurance_company")
             .agg(_n().alias("claims"), F.sum("variance").alias("_v")))
-    levels = [
-        pair.select(F.lit("provider_insurer").alias("level"), "provider_name",
-                    "insurance_company", "claims", "_v"),
-        pair.groupBy("provider_name").agg(F.sum("claims").alias("claims"),
-                                          F.sum("_v").alias("_v"))
-        .select(F.lit("provider").alias("level"), "provider_name",
-                F.lit(None).cast("string").alias("insurance_company"), "claims", "_v"),
-        pair.groupBy("insurance_company").agg(F.sum("claims").alias("claims"),
-                                              F.sum("_v").alias("_v"))
-        .select(F.lit("insurer").alias("level"),
-                F.lit(None).cast("string").alias("provider_name"), "insurance_company",
-                "claims", "_v"),
-        rec.agg(_n().alias("claims"), F.sum("variance").alias("_v"))
-        .select(F.lit("all").alias("level"), F.lit(None).cast("string").alias("provider_name"),
-                F.lit(None).cast("string").alias("insurance_company"), "claims", "_v"),
-    ]
-    out = levels[0]
-    for df in levels[1:]:
-        out = out.unionByName(df)
-    return out.select("level", "provider_name", "insurance_company",
-                      F.col("claims").cast("bigint").alias("claims"),
-                      F.coalesce(F.col("_v"), zero(SUM_OF_TOTALS)).cast(SUM_OF_TOTALS)
-                      .alias("total_variance"))
+    no_claims = rec.sparkSession.range(1).select(
+        *[F.lit(None).cast(pair.schema[c].dataType).alias(c) for c in ("provider_name", "insurance_company", "_v")],
+        F.lit(0).cast("bigint").alias("claims"))
+    levels = (pair.unionByName(no_claims).cube("provider_name", "insurance_company")
+              .agg(F.sum("claims").alias("claims"), _sum0("_v").alias("total_variance"),
+                   F.grouping_id().alias("_summed")))
+    names = F.array(*[F.lit(name) for name in ("provider_insurer", "provider", "insurer", "all")])
+    return (levels.where((F.col("claims") > 0) | (F.col("_summed") == 3))
+            .select(names[F.col("_summed").cast("int")].alias("level"), "provider_name", "insurance_company",
+                    "claims", "total_variance"))
 
 
 def claim_status_crosstab(rec: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.operators.reconcile import BALANCED, OVERPAID, UNDERPAID, zero
+from tallyspark.session import ensure_checkpoint_dir
 from tallyspark.sources.schemas import SUM_OF_TOTALS
 
 DOCUMENTED_CLAIM_STATUSES = ("Approved", "Pending", "Denied")
@@ -135,13 +136,15 @@ def statistics(rec: DataFrame) -> DataFrame:
     (maps cannot hold a NULL key), the top five providers and the full insurer
     table as arrays of structs in rank order.  The reconciliation is read
     once into a small pre-aggregate by (provider, insurer, status, claim
-    status); every part is derived from that, so the join runs once.
+    status), which is checkpointed; every part is derived from that, so the
+    join runs once.
     """
+    ensure_checkpoint_dir(rec.sparkSession)
     status = F.col("reconciliation_status")
     cube = rec.groupBy("provider_name", "insurance_company", "reconciliation_status",
                        "claim_status").agg(F.count(F.lit(1)).alias("_n"),
                                            F.sum("variance").alias("_v"),
-                                           F.count("variance").alias("_nv"))
+                                           F.count("variance").alias("_nv")).checkpoint()
     total = F.sum("_n")
     counts = cube.agg(
         total.alias("total_claims"),

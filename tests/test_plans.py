@@ -44,3 +44,9 @@ def test_reconcile_reads_only_needed_invoice_columns(spark):
     df = core.reconciled(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<claim_id:string,transaction_value:decimal(18,2)>" in plan
+
+
+@pytest.mark.parametrize("module,name", [(core, "reconciliation_statistics"), (breakdowns, "provider_insurer_rollup")])
+def test_claims_meet_invoices_once_at_most(spark, module, name):
+    plan = getattr(module, name)(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Join") <= 1  # the statistics start from a checkpoint of the joined counts
