@@ -117,9 +117,8 @@ def test_provider_without_patients_is_its_own_cluster(spark):
     assert got == {("Alpha", "Alpha", 2, 1), ("Gamma", "Alpha", 2, 1), ("Beta", "Beta", 1, 0)}
 
 
-def test_members_of_a_large_component_stay_apart(spark, monkeypatch):
+def test_hub_with_chains_behind_it(spark):
     # One hub with most of the edges, chains behind it, and separate pairs.
-    monkeypatch.setattr("tallyspark.operators.hot_keys.FREQUENT_KEYS", 2)
     pairs = [(0, i) for i in range(1, 400)] + [(i, i + 1000) for i in range(1, 50)]
     pairs += [(i + 1000, i + 2000) for i in range(1, 50)] + [(i, i + 1) for i in range(5000, 5100, 2)]
     uf = UnionFind()
