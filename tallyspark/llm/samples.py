@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
+from sys import intern
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -55,4 +56,5 @@ def training_counts(docs: DataFrame, labels: DataFrame, label: str, classes: lis
                  pa.array([list(one.values()) for one in counts], pa.list_(pa.int32()))], schema.names)
 
     found = rows.mapInArrow(count, schema).toArrow()
-    return [(dict(zip(held.as_py(), times.as_py())), one.as_py()) for one, held, times in zip(*found.columns)]
+    # Documents share one copy of each word, which keeps the sample small.
+    return [(dict(zip(map(intern, held.as_py()), times.as_py())), one.as_py()) for one, held, times in zip(*found.columns)]
