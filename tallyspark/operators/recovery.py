@@ -55,9 +55,11 @@ def _lowest_from_here(claims: DataFrame, invoices: DataFrame) -> DataFrame:
     onward = Window.partitionBy(*block).orderBy(F.desc("_at"))
     running = running.withColumn("_low", F.min("_sum").over(onward.rowsBetween(Window.unboundedPreceding, 0)))
     by_claim = Window.partitionBy("claim_id").orderBy("_day", "_undated", "_hour")
+    # A frame that ends at the last row is computed anew for each row; from the last block backwards it only grows.
+    backwards = Window.partitionBy("claim_id").orderBy(F.desc("_day"), F.desc("_undated"), F.desc("_hour"))
     blocks = (running.groupBy(*block).agg(F.sum("_value").alias("_total"), F.min("_sum").alias("_lowest"))
               .withColumn("_start", F.coalesce(F.sum("_total").over(by_claim.rowsBetween(Window.unboundedPreceding, -1)), zero()))
-              .withColumn("_later", F.min(F.col("_start") + F.col("_lowest")).over(by_claim.rowsBetween(1, Window.unboundedFollowing)))
+              .withColumn("_later", F.min(F.col("_start") + F.col("_lowest")).over(backwards.rowsBetween(Window.unboundedPreceding, -1)))
               # The claim's benefits join the small table, so a hot claim's transactions stay in their blocks.
               .join(claims, "claim_id"))
     return (running.where("_value > 0").join(blocks.select(*block, "benefit_amount", "_start", "_later"), block)

@@ -40,6 +40,14 @@ def test_queue_without_a_cause(spark):
                              (2, "A", 10, "I4"): 2, (4, None, -1, None): 1})
 
 
+def test_queue_reads_a_long_claim_once(spark):
+    """A frame that ends at the last row costs the square of a claim's transactions."""
+    t = Tables(spark, data_dir("sf0.001"))
+    entries = recovery.ranked_entries(rc.reconcile(t.claims, t.invoices), 3)
+    plan = recovery.overpaying_transactions(entries, t.invoices)._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_month_ends_equal_reconciliations_as_of(spark, folder):
     t = Tables(spark, data_dir(folder))
