@@ -97,10 +97,13 @@ def reconcile_as_of(claims: DataFrame, updates: DataFrame, invoices: DataFrame,
 
 
 def single_row_claims(claims: DataFrame) -> DataFrame:
-    """Claims rows whose claim_id occurs in exactly one row."""
-    counts = (claims.where(F.col("claim_id").isNotNull()).groupBy("claim_id")
-              .agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") == 1))
-    return claims.join(counts.select("claim_id"), on="claim_id", how="left_semi")
+    """Claims rows whose claim_id occurs in exactly one row.
+
+    Rows are counted where they are gathered, so the claims are shuffled once
+    and not joined with themselves.
+    """
+    rows = F.count(F.lit(1)).over(Window.partitionBy("claim_id"))
+    return claims.where(F.col("claim_id").isNotNull()).withColumn("_rows", rows).where("_rows = 1").drop("_rows")
 
 
 def reconciliation_diff(claims: DataFrame, updates: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -140,29 +143,21 @@ def claim_history_versions(claims: DataFrame, updates: DataFrame) -> DataFrame:
 
     Values carry forward (``last(..., ignorenulls)``) along each claim's
     ordered updates; only single-row claims have a well-defined history.  A
-    claim's versions are cut into blocks by day of change, so a claim with a
+    claim's updates are cut into blocks by day of change, so a claim with a
     large share of the feed is spread over many window partitions; a window
     over the small per-claim block table supplies each block's starting
     version number, the next block's first change and the values carried in
-    from earlier blocks.
+    from earlier blocks.  Only the updates pass through windows.  The claims
+    meet them in one join, where a claim's first update also gives version 0.
     """
-    single = single_row_claims(claims).select("claim_id", "claim_status", "benefit_amount")
+    single = single_row_claims(claims.select("claim_id", "claim_status", "benefit_amount"))
     is_update = F.col("change_type") == "UPDATE"
-    origin = F.to_date(F.lit("0001-01-01"))
-    base = single.select(
-        "claim_id", F.lit(0).alias("_ord"), origin.alias("_day"),
-        F.lit(None).cast("timestamp").alias("valid_from"),
-        F.lit(None).cast("bigint").alias("update_id"),
-        F.col("claim_status").alias("_status"), F.col("benefit_amount").alias("_benefit"),
-        F.lit(False).alias("is_deleted"))
-    ups = (updates.join(single.select("claim_id"), on="claim_id", how="left_semi")
-           .select("claim_id", F.lit(1).alias("_ord"), F.to_date("changed_at").alias("_day"),
-                   F.col("changed_at").alias("valid_from"), "update_id",
-                   F.when(is_update, F.col("new_claim_status")).alias("_status"),
-                   F.when(is_update, F.col("new_benefit_amount")).alias("_benefit"),
-                   (F.col("change_type") == "DELETE").alias("is_deleted")))
-    rows = base.unionByName(ups)
-    block = ["claim_id", "_ord", "_day"]
+    rows = updates.select(
+        "claim_id", F.to_date("changed_at").alias("_day"), F.col("changed_at").alias("valid_from"), "update_id",
+        F.when(is_update, F.col("new_claim_status")).alias("_status"),
+        F.when(is_update, F.col("new_benefit_amount")).alias("_benefit"),
+        (F.col("change_type") == "DELETE").alias("is_deleted"))
+    block = ["claim_id", "_day"]
     w_in = Window.partitionBy(*block).orderBy("valid_from", "update_id")
     upto = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inner = rows.select(
@@ -174,10 +169,10 @@ def claim_history_versions(claims: DataFrame, updates: DataFrame) -> DataFrame:
     order = F.struct("valid_from", "update_id")
     blocks = rows.groupBy(*block).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.min(order)["valid_from"].alias("_first_from"),
+        F.min("valid_from").alias("_first_from"),
         F.max_by("_status", F.when(F.col("_status").isNotNull(), order)).alias("_last_status"),
         F.max_by("_benefit", F.when(F.col("_benefit").isNotNull(), order)).alias("_last_benefit"))
-    w_b = Window.partitionBy("claim_id").orderBy("_ord", "_day")
+    w_b = Window.partitionBy("claim_id").orderBy("_day")
     before = w_b.rowsBetween(Window.unboundedPreceding, -1)
     stitched = blocks.select(
         *block,
@@ -185,15 +180,21 @@ def claim_history_versions(claims: DataFrame, updates: DataFrame) -> DataFrame:
         F.lead("_first_from").over(w_b).alias("_next_block"),
         F.last("_last_status", ignorenulls=True).over(before).alias("_status_before"),
         F.last("_last_benefit", ignorenulls=True).over(before).alias("_benefit_before"))
-    return inner.join(stitched, on=block).select(
-        "claim_id",
-        (F.col("_offset") + F.col("_rn") - 1).cast("int").alias("version"),
-        "valid_from",
-        F.when(F.col("_next_in").isNotNull(), F.col("_next_in"))
-        .otherwise(F.col("_next_block")).alias("valid_to"),
-        F.coalesce("_status_in", "_status_before").alias("claim_status"),
-        F.coalesce("_benefit_in", "_benefit_before").alias("benefit_amount"),
-        "is_deleted")
+    changes = inner.join(stitched, on=block).select(
+        "claim_id", (F.col("_offset") + F.col("_rn")).cast("int").alias("_version"), "valid_from",
+        F.coalesce("_next_in", "_next_block").alias("_valid_to"),
+        F.coalesce("_status_in", "_status_before").alias("_status"),
+        F.coalesce("_benefit_in", "_benefit_before").alias("_benefit"), "is_deleted")
+    original = F.struct(
+        F.lit(0).alias("version"), F.lit(None).cast("timestamp").alias("valid_from"), F.col("valid_from").alias("valid_to"),
+        "claim_status", "benefit_amount", F.lit(False).alias("is_deleted"))
+    changed = F.struct(
+        F.col("_version").alias("version"), "valid_from", F.col("_valid_to").alias("valid_to"),
+        F.coalesce("_status", "claim_status").alias("claim_status"),
+        F.coalesce("_benefit", "benefit_amount").alias("benefit_amount"), "is_deleted")
+    versions = (F.when(F.col("_version").isNull(), F.array(original))
+                .when(F.col("_version") == 1, F.array(original, changed)).otherwise(F.array(changed)))
+    return single.join(changes, on="claim_id", how="left").select("claim_id", F.inline(versions))
 
 
 def status_transitions(updates: DataFrame) -> DataFrame:

@@ -164,7 +164,8 @@ def append_history(spark: SparkSession, claims: DataFrame, updates: DataFrame,
     """
     table = BucketStore(spark, store)
     batch = updates.select(*[f.name for f in CLAIM_UPDATES.fields])
-    base, touched = table.begin(hs.single_row_claims(claims).select(*CLAIM_COLUMNS), batch)
+    single = hs.single_row_claims(claims.select("claim_id", "claim_status", "benefit_amount"))
+    base, touched = table.begin(single, batch)
     if touched:
         seen = table.read("updates", batch.schema, touched).unionByName(batch).dropDuplicates(["update_id"])
         table.write("history", hs.claim_history_versions(base, table.write("updates", seen)))

@@ -70,3 +70,11 @@ def test_history_appends_batches_in_any_order(spark, tmp_path):
     got = hp.append_history(spark, t.claims, earlier.limit(20), store)
     want = hs.claim_history_versions(t.claims, t.claim_updates)
     assert Counter(rows_of_spark(got)) == Counter(rows_of_spark(want))
+
+def test_history_reads_each_claim_once(spark):
+    """Claims joined with themselves and copied into each window take many times the memory."""
+    from tallyspark.operators import history as hs
+    from tallyspark.sources.tables import Tables
+    t = Tables(spark, data_dir("sf0.001"))
+    plan = hs.claim_history_versions(t.claims, t.claim_updates)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation [" in line and "provider_name" in line for line in plan.splitlines()) == 1
