@@ -22,6 +22,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,19 +87,26 @@ class WordEncoder:
                  zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False))}
         for word in words:
             yield (found[word] if word in found else
-                   array("I", [token.id for token in tokenize(word.translate(self.level))]).tobytes())
+                   array("I", [token.id for token in tokenize(word if word.isascii() else word.translate(self.level))]).tobytes())
 
     def _lookup(self, words: list[str]) -> Iterator[bytes]:
         parts = [(m[1].lower(), m[2]) if (m := PLAIN.fullmatch(word)) else (word, "") for word in words]
         known = self.stems.load(chain.from_iterable(parts))
         return (known[stem] + known[stop] for stem, stop in parts)
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """Ids of each text as little-endian 32-bit integers; null counts as empty."""
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        known = self.words.load(chain.from_iterable(split))
-        for words in split:
-            yield b"".join(map(known.__getitem__, words))
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, each with ``end_id`` after it, and how many each has; null counts as empty."""
+        split = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        # Each distinct word is looked up once, and Arrow puts the ids of the texts together.
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = self.words.load(distinct)
+        held = pa.array([*map(known.__getitem__, distinct), np.array([end_id], "<u4").tobytes()], pa.large_binary())
+        ends = np.cumsum(pc.list_value_length(split).to_numpy())
+        joined = held.take(pa.array(np.insert(words.indices.to_numpy(), ends, len(distinct))))
+        offsets = np.frombuffer(joined.buffers()[1], np.int64)[:len(joined) + 1] // 4
+        lengths = np.diff(offsets[ends + np.arange(1, len(ends) + 1)], prepend=0)
+        return np.frombuffer(joined.buffers()[2], "<u4", offsets[-1]), lengths
 
 
 class TextEncoder:
@@ -109,10 +117,11 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """Ids of each text as little-endian 32-bit integers; null counts as empty."""
-        for encoding in self.tokenizer.encode_batch_fast([text or "" for text in texts], add_special_tokens=False):
-            yield array("I", encoding.ids).tobytes()
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, each with ``end_id`` after it, and how many each has; null counts as empty."""
+        found = self.tokenizer.encode_batch_fast(pc.fill_null(texts, "").to_pylist(), add_special_tokens=False)
+        ids = [np.array([*encoding.ids, end_id], "<u4") for encoding in found]
+        return np.concatenate(ids), np.array([len(one) for one in ids])
 
 
 def encodes_words_alone(definition: str) -> bool:
@@ -146,20 +155,17 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str | None = None,
         T.StructField("ids", T.LongType()), T.StructField("bits", T.IntegerType()),
         T.StructField("doc_ids", T.ArrayType(docs.schema[id_col].dataType)),
         T.StructField("lengths", T.ArrayType(T.IntegerType())), T.StructField("packed", T.BinaryType())])
-    end = np.array([end_id], "<u4").tobytes()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, part, first = encoder(definition), TaskContext.get().partitionId(), 0
         for rows in (rows for batch in batches for rows in slices(batch, "text")):
-            encoded = [ids + end for ids in own.encode(rows.column("text").to_pylist())]
-            lengths = [len(ids) // 4 for ids in encoded]
-            packed = pack(np.frombuffer(b"".join(encoded), "<u4"), bits)
+            ids, lengths = own.encode(rows.column("text"), end_id)
             doc_ids = pa.ListArray.from_arrays(pa.array([0, rows.num_rows], pa.int32()), rows.column("id"))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([part], pa.int32()), pa.array([first], pa.int64()), pa.array([sum(lengths)], pa.int64()),
+                [pa.array([part], pa.int32()), pa.array([first], pa.int64()), pa.array([len(ids)], pa.int64()),
                  pa.array([bits], pa.int32()), doc_ids, pa.array([lengths], pa.list_(pa.int32())),
-                 pa.array([packed], pa.binary())], schema.names)
-            first += sum(lengths)
+                 pa.array([pack(ids, bits)], pa.binary())], schema.names)
+            first += len(ids)
 
     (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
      .repartitionByRange("id").sortWithinPartitions("id").mapInArrow(blocks, schema).write.parquet(path))
